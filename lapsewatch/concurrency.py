@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,3 +23,8 @@ def map_concurrently(
     with ThreadPoolExecutor(parallelism) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """The results of several different actions, in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

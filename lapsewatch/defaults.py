@@ -4,15 +4,18 @@ from datetime import date
 
 CUSTOMER = "customer_id"
 LABEL = "churned"
+PROBABILITY = "probability"
+PREDICTION = "prediction"
 
 # What the source system writes for a missing value, and the code that stands for it.
 MISSING_TOKEN = "NA"
 UNKNOWN_CODE = 0
 
-# The modelling calendar: each snapshot is labelled with the state of affairs on the next day listed.
+# The modelling calendar: each snapshot is labelled with who had lapsed on the next day listed.
 TRAIN_DAY = date(2018, 2, 2)
 VALIDATION_DAY = date(2018, 8, 2)
 EXTRACT_DAY = date(2019, 2, 2)
 HORIZON_MONTHS = 6
+SPLITS = {"train": TRAIN_DAY, "validation": VALIDATION_DAY}
 
 SEED = 7

@@ -1,4 +1,8 @@
-"""Aggregate expressions. They combine map-side, so any number of them costs one shuffle."""
+"""Aggregate expressions. They combine map-side, so any number of them costs one shuffle.
+
+They are SQL text. A profile has dozens of them, and text reaches the JVM in one call where a
+column built operator by operator takes about fifty. Text can also be declared without a session.
+"""
 
 from collections.abc import Iterable, Mapping
 
@@ -6,54 +10,76 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lapsewatch.defaults import UNKNOWN_CODE
-from lapsewatch.functions.temporal import days_between, duration_days
+from lapsewatch.functions.temporal import SECONDS_PER_DAY
+
+Measures = Mapping[str, Column | str]
+
+
+def named(expressions: Measures) -> list[Column]:
+    """Columns or SQL expressions, aliased by their keys, for ``select`` and ``agg``."""
+    return [
+        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
+        for name, value in expressions.items()
+    ]
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The expressions aliased by their keys, for ``select`` and ``agg``."""
-    return [column.alias(name) for name, column in columns.items()]
+def sums(*columns: str) -> list[Column]:
+    """Each column's sum under its own name, for adding up subtotals."""
+    return named({name: f"sum({name})" for name in columns})
 
 
-def sum_or_zero(value: Column | str) -> Column:
+def group_totals(column: str) -> dict[str, str]:
+    """``<column>_total`` and ``<column>_mean``. Both skip nulls and are null without values."""
+    return {f"{column}_total": f"sum({column})", f"{column}_mean": f"avg({column})"}
+
+
+def sum_or_zero(value: str) -> str:
     """The sum, or 0 where there is nothing to add up."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return f"coalesce(sum({value}), 0)"
 
 
-def sum_if(condition: Column, value: Column) -> Column:
+def sum_if(condition: str, value: str) -> str:
     """The sum over the rows that meet the condition, or 0 if none does."""
-    return sum_or_zero(F.when(condition, value))
+    return sum_or_zero(f"CASE WHEN {condition} THEN {value} END")
 
 
-def exact_mean(money: Column | str) -> Column:
+def exact_mean(money: str) -> str:
     """The mean of a decimal column as a double: summed exactly and divided once."""
-    return F.try_divide(F.sum(money).cast("double"), F.count(money))
+    return f"try_divide(double(sum({money})), count({money}))"
 
 
-def activity_span(start: Column | str, end: Column | str) -> Column:
+def activity_span(start: str, end: str) -> str:
     """Days from the earliest start to the latest end, gaps included."""
-    return duration_days(F.min(start), F.max(end))
+    return f"datediff(max({end}), min({start}))"
+
+
+def conditional_counts(**conditions: str) -> dict[str, str]:
+    """The rows that meet each condition. A null meets neither a condition nor its opposite."""
+    return {name: f"count_if({condition})" for name, condition in conditions.items()}
 
 
-def conditional_share(condition: Column, identifier: Column | str) -> Column:
+def conditional_share(condition: str, identifier: str) -> str:
     """The rows that meet the condition, as a share of the rows with an identifier."""
-    return F.try_divide(F.count_if(condition), F.count(identifier))
+    return f"try_divide(count_if({condition}), count({identifier}))"
 
 
-def event_rate(identifier: Column | str, time: Column | str, period_days: float = 1) -> Column:
-    """Events per period between the first and the last.
+def event_rate(identifier: str, time: str, period_days: float = 1) -> str:
+    """Events per period, over the whole seconds between the first and the last.
 
     A single event gives 0. Several events with no time between them give null.
     """
-    events = F.count(identifier)
-    span = days_between(F.min(time), F.max(time))
-    return F.when(events > 1, F.try_divide(events * period_days, span)).otherwise(0.0)
+    seconds = f"bigint(to_timestamp_ntz(max({time})) - to_timestamp_ntz(min({time})))"
+    rate = f"try_divide(count({identifier}) * double({period_days}), {seconds} / {SECONDS_PER_DAY})"
+    return f"CASE WHEN count({identifier}) > 1 THEN {rate} ELSE 0 END"
 
 
-def category_counts(code: Column, codes: Iterable[int], prefix: str) -> dict[str, Column]:
+def category_counts(code: str, codes: Iterable[int], prefix: str) -> dict[str, str]:
     """A count ``<prefix>_<code>`` per listed code, then ``<prefix>_unknown``.
 
     Null and unlisted codes are counted nowhere. Unlike a pivot, this needs no pass of its own
     and gives 0 rather than null for a code that does not occur.
     """
-    counts = {f"{prefix}_{value}": F.count_if(code == value) for value in codes}
-    return counts | {f"{prefix}_unknown": F.count_if(code == UNKNOWN_CODE)}
+    suffixes = {value: value for value in codes} | {"unknown": UNKNOWN_CODE}
+    return conditional_counts(
+        **{f"{prefix}_{suffix}": f"{code} = {value}" for suffix, value in suffixes.items()}
+    )

@@ -12,7 +12,8 @@ from lapsewatch.defaults import MISSING_TOKEN
 MONEY = "decimal(18,2)"
 
 WHOLE_NUMBER = r"[+-]?[0-9]++"
-DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+# Exponents have at most four digits, since rescaling a number like 1e-999999999 stalls a task.
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?"
 DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_OF_DAY = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 

@@ -1,5 +1,6 @@
 """Calendar arithmetic on dates and wall-clock times, free of the session's time zone."""
 
+from calendar import monthrange
 from collections.abc import Sequence
 from datetime import date
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+MICROS_PER_SECOND = 1_000_000
 EPOCH = date(1970, 1, 1)
 
 
@@ -18,6 +20,17 @@ def epoch_seconds(time: Column) -> Column:
     return midnight + F.hour(moment) * SECONDS_PER_HOUR + F.minute(moment) * 60 + F.second(moment)
 
 
+def epoch_micros(time: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a date or wall-clock time."""
+    elapsed = time.cast("timestamp_ntz") - F.lit(EPOCH).cast("timestamp_ntz")
+    return (elapsed.cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
+
+
+def time_slot(time: Column, hours: int) -> Column:
+    """The number of the period that holds the time, with periods of so many hours since 1970."""
+    return F.floor(epoch_seconds(time) / (hours * SECONDS_PER_HOUR))
+
+
 def to_epoch_days(time: Column) -> Column:
     """Days since 1970, with the time of day as the fraction."""
     return epoch_seconds(time) / SECONDS_PER_DAY
@@ -33,11 +46,6 @@ def from_epoch_days(days: Column) -> Column:
     return F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
-def days_between(earlier: Column, later: Column) -> Column:
-    """The whole seconds between two times, in days."""
-    return (epoch_seconds(later) - epoch_seconds(earlier)) / SECONDS_PER_DAY
-
-
 def duration_days(start: Column, end: Column) -> Column:
     """End date minus start date: 0 for the same day, negative if the end comes first."""
     return F.datediff(end, start)
@@ -48,6 +56,12 @@ def rate_per_day(quantity: Column, days: Column) -> Column:
     return quantity / F.when(days == 0, 1).otherwise(days)
 
 
+def add_months(day: date, months: int) -> date:
+    """The same day some calendar months on, or that month's last day, as Spark counts them."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
+
+
 def month_number(day: Column) -> Column:
     """Calendar months since January 1970, so that neighbouring months differ by one."""
     return (F.year(day) - EPOCH.year) * 12 + F.month(day) - 1

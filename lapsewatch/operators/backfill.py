@@ -45,17 +45,16 @@ def snapshot_history(
         .groupBy(CUSTOMER, "first_seen")
         .agg(*named(measures), F.count("complaint_id").alias("complaint_count"))
     )
-    as_of = F.col(AS_OF)
-    seen = F.col("first_seen") <= as_of
-    last_end = F.max(F.when(seen, F.col("last_end")))
+    seen = f"first_seen <= {AS_OF}"
+    last_end = F.expr(f"max(CASE WHEN {seen} THEN last_end END)")
     totals = {
-        "subscription_count": sum_if(seen, F.col("subscription_count")),
-        "paid_count": sum_if(seen, F.col("paid_count")),
-        "price_total": sum_if(seen, F.col("price_total")).cast("decimal(28,2)"),
+        "subscription_count": sum_if(seen, "subscription_count"),
+        "paid_count": sum_if(seen, "paid_count"),
+        "price_total": F.expr(sum_if(seen, "price_total")).cast("decimal(28,2)"),
         "last_end": last_end,
-        "inactive_now": inactive_on(last_end, as_of),
-        "complaint_count": sum_if(seen, F.col("complaint_count")),
-        LABEL: inactive_on(F.max("last_end"), F.add_months(as_of, horizon_months)),
+        "inactive_now": inactive_on(last_end, F.col(AS_OF)),
+        "complaint_count": sum_if(seen, "complaint_count"),
+        LABEL: inactive_on(F.max("last_end"), F.add_months(AS_OF, horizon_months)),
     }
     return (
         for_each_day(subtotals.repartition(CUSTOMER), days)

@@ -1,7 +1,5 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,34 +12,27 @@ BROADCAST_ROWS = 1_000_000
 _SALT = "_salt"
 
 
-def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot_values: Sequence | None = None,
-) -> DataFrame:
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join facts to a lookup table, spreading hot and null keys over all shuffle partitions.
 
-    ``hot_values`` are values of the first key. By default a sketch of the facts finds them; for a
-    stream they must be given. Only their lookup rows are repeated, once per partition. The salt
-    is the fact's input partition, which spreads identical rows too and is stable under retries.
+    A sketch of the facts finds the hot keys, and only their lookup rows are repeated, once per
+    partition. The salt is the fact's input partition, which spreads identical rows too and is
+    stable under retries.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    key = F.col(keys[0])
-    is_hot = key.isin(frequent_values(facts, keys[0]) if hot_values is None else list(hot_values))
+    is_hot = F.col(key).isin(frequent_values(facts, key))
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own_salt = F.when(key.isNull() | is_hot, F.spark_partition_id() % salts).otherwise(0)
+    own_salt = F.when(F.isnull(key) | is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     repeated = lookup.withColumn(_SALT, every_salt)
-    return facts.withColumn(_SALT, own_salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
+    return facts.withColumn(_SALT, own_salt).join(repeated, [key, _SALT], how).drop(_SALT)
 
 
 def measured_join(
     facts: DataFrame,
     lookup: DataFrame,
-    keys: Sequence[str],
+    key: str,
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
@@ -52,10 +43,15 @@ def measured_join(
     """
     lookup = materialize(lookup)
     if lookup.count() <= broadcast_rows:
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+        return facts.join(F.broadcast(lookup), key, how)
+    return salted_join(facts, lookup, key, how)
 
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs in ``wanted``."""
-    return measured_join(table, wanted.select(key).distinct(), [key], "left_semi")
+    return measured_join(table, wanted.select(key).distinct(), key, "left_semi")
+
+
+def rows_without_keys(table: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key is null or does not occur in ``known``."""
+    return measured_join(table, known.select(key).distinct(), key, "left_anti")

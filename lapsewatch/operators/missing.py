@@ -92,7 +92,7 @@ def impute_group_mean(
         column: _number_or(column, mean, token),
         "imputed": is_missing(F.col(column), token) & mean.isNotNull(),
     }
-    with_means = measured_join(frame, means, [by], "left")
+    with_means = measured_join(frame, means, by, "left")
     return with_means.withColumns(filled).select(*frame.columns, "imputed")
 
 

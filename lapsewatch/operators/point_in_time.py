@@ -1,13 +1,13 @@
 """Look at facts as they stood on a past day, and at what became of the customers afterwards."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.defaults import CUSTOMER, HORIZON_MONTHS, LABEL
-from lapsewatch.functions.aggregates import named
+from lapsewatch.functions.aggregates import Measures, named
 from lapsewatch.functions.temporal import inactive_on
 
 AS_OF = "as_of"
@@ -25,7 +25,7 @@ def as_of_filter(facts: DataFrame, time: str, as_of: date) -> DataFrame:
 
 def with_customer(facts: DataFrame) -> DataFrame:
     """The facts that belong to a customer."""
-    return facts.where(F.col(CUSTOMER).isNotNull())
+    return facts.where(F.isnotnull(CUSTOMER))
 
 
 def for_each_day(frame: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -38,7 +38,7 @@ def for_each_day(frame: DataFrame, days: Sequence[date]) -> DataFrame:
 def labelled_subscribers(
     subscriptions: DataFrame,
     days: Sequence[date],
-    measures: Mapping[str, Column] | None = None,
+    measures: Measures | None = None,
     horizon_months: int = HORIZON_MONTHS,
 ) -> DataFrame:
     """One row per day and customer who had subscribed by then, with measures and churn labels.
@@ -50,21 +50,36 @@ def labelled_subscribers(
     Measures and labels come from one scan and one shuffle. To the measures, a subscription that
     had not started is a row of nulls, so they must count a column rather than ``*``.
     """
-    start, end, as_of = F.col("_start"), F.col("_end"), F.col(AS_OF)
-    started = start <= as_of
-    horizon = F.add_months(as_of, horizon_months)
-    known = {name: F.when(started, F.col(name)) for name in subscriptions.columns}
-    del known[CUSTOMER]
+    started = f"_start <= {AS_OF}"
+    horizon = F.add_months(AS_OF, horizon_months)
+    known = {
+        name: F.expr(f"CASE WHEN {started} THEN `{name}` END")
+        for name in subscriptions.columns
+        if name != CUSTOMER
+    }
+    bounded_end = F.when(F.col("_start") <= horizon, F.col("_end"))
     labels = {
-        LABEL: inactive_on(F.max(end), horizon),
-        BOUNDED_LABEL: inactive_on(F.max(F.when(start <= horizon, end)), horizon),
+        "_subscribed": f"bool_or({started})",
+        LABEL: inactive_on(F.max("_end"), horizon),
+        BOUNDED_LABEL: inactive_on(F.max(bounded_end), horizon),
     }
     return (
         for_each_day(with_customer(subscriptions), days)
-        .withColumns({"_start": F.col("start_date"), "_end": F.col("end_date")})
+        .selectExpr("*", "start_date AS _start", "end_date AS _end")
         .withColumns(known)
         .groupBy(AS_OF, CUSTOMER)
-        .agg(F.bool_or(started).alias("_subscribed"), *named(measures or {}), *named(labels))
+        .agg(*named(measures or {}), *named(labels))
         .where("_subscribed")
         .drop("_subscribed")
     )
+
+
+def running_subscribers(
+    subscriptions: DataFrame, as_of: date, measures: Measures | None = None
+) -> DataFrame:
+    """The :func:`labelled_subscribers` with a subscription running on the day, measured over those.
+
+    A subscription that had ended can be neither running nor reach the horizon, so the scan skips
+    all of them.
+    """
+    return labelled_subscribers(subscriptions.where(F.col("end_date") > as_of), [as_of], measures)

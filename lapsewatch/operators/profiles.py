@@ -2,68 +2,69 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.defaults import CUSTOMER, MISSING_TOKEN
-from lapsewatch.functions import aggregates
-from lapsewatch.functions.aggregates import named, sum_if
+from lapsewatch.functions.aggregates import (
+    activity_span,
+    category_counts,
+    conditional_counts,
+    conditional_share,
+    event_rate,
+    exact_mean,
+    group_totals,
+    named,
+    sum_if,
+)
 from lapsewatch.operators.point_in_time import as_of_filter, with_customer
 
 # The statuses, product and codes that have a feature of their own.
-PAID = "Paid"
-NOT_PAID = "Not Paid"
-CUSTOM_EVENTS = "Custom Events"
+IS_PAID = "payment_status = 'Paid'"
+IS_UNPAID = "payment_status = 'Not Paid'"
+IS_CUSTOM_EVENT = "product_name = 'Custom Events'"
 PRODUCT_CODES = range(1, 9)
 COMPLAINT_TYPE_CODES = range(1, 10)
 SOLUTION_TYPE_CODES = range(1, 5)
 
-
-def subscription_features(*names: str) -> dict[str, Column]:
-    """The aggregates over cleaned subscriptions with these names, or all 22.
-
-    Their order is the order of precedence when correlated features are pruned.
-    """
-    status, product = F.col("payment_status"), F.col("product_name")
-    features = {
-        "meals_regular_total": F.sum("meals_regular"),
-        "meals_regular_mean": F.avg("meals_regular"),
-        "meals_exceptional_total": F.sum("meals_exceptional"),
-        "meals_exceptional_mean": F.avg("meals_exceptional"),
-        "first_start": F.min("start_date"),
-        "last_end": F.max("end_date"),
-        "tenure_days": aggregates.activity_span("start_date", "end_date"),
-        "subscription_count": F.count("subscription_id"),
-        "paid_count": F.count_if(status == PAID),
-        "unpaid_count": F.count_if(status == NOT_PAID),
-        "paid_share": aggregates.conditional_share(status == PAID, "subscription_id"),
-        "meal_price_mean": aggregates.exact_mean("meal_price"),
-        "product_discount_total": F.sum("product_discount"),
-        "plan_discount_total": F.sum("plan_discount"),
-        "discount_total": F.sum("total_discount"),
-        "price_total": F.sum("total_price"),
-        "credit_total": F.sum("total_credit"),
-        "subscribed_days": F.sum("duration_days"),
-        "duration_mean": F.avg("duration_days"),
-        "meals_per_day_mean": F.avg("meals_per_day"),
-        "custom_event_count": F.count_if(product == CUSTOM_EVENTS),
-        "other_product_count": F.count_if(product != CUSTOM_EVENTS),
-    }
-    return {name: features[name] for name in names or features}
-
-
-def complaint_features() -> dict[str, Column]:
-    """The 28 aggregates over cleaned complaints, in order of precedence."""
-    counts = aggregates.category_counts
-    return {
-        "complaint_count": F.count("complaint_id"),
-        "last_complaint": F.max("complaint_date"),
-        "first_complaint": F.min("complaint_date"),
-        "complaints_per_day": aggregates.event_rate("complaint_id", "complaint_date"),
-        **counts(F.col("product_id"), PRODUCT_CODES, "product"),
-        **counts(F.col("complaint_type_id"), COMPLAINT_TYPE_CODES, "complaint_type"),
-        **counts(F.col("solution_type_id"), SOLUTION_TYPE_CODES, "solution_type"),
-    }
+# The order of the features is their order of precedence when correlated ones are pruned.
+SUBSCRIPTION_FEATURES = {
+    **group_totals("meals_regular"),
+    **group_totals("meals_exceptional"),
+    "first_start": "min(start_date)",
+    "last_end": "max(end_date)",
+    "tenure_days": activity_span("start_date", "end_date"),
+    "subscription_count": "count(subscription_id)",
+    **conditional_counts(paid_count=IS_PAID, unpaid_count=IS_UNPAID),
+    "paid_share": conditional_share(IS_PAID, "subscription_id"),
+    "meal_price_mean": exact_mean("meal_price"),
+    "product_discount_total": "sum(product_discount)",
+    "plan_discount_total": "sum(plan_discount)",
+    "discount_total": "sum(total_discount)",
+    "price_total": "sum(total_price)",
+    "credit_total": "sum(total_credit)",
+    "subscribed_days": "sum(duration_days)",
+    "duration_mean": "avg(duration_days)",
+    "meals_per_day_mean": "avg(meals_per_day)",
+    **conditional_counts(
+        custom_event_count=IS_CUSTOM_EVENT, other_product_count=f"NOT {IS_CUSTOM_EVENT}"
+    ),
+}
+COMPLAINT_FEATURES = {
+    "complaint_count": "count(complaint_id)",
+    "last_complaint": "max(complaint_date)",
+    "first_complaint": "min(complaint_date)",
+    "complaints_per_day": event_rate("complaint_id", "complaint_date"),
+    **category_counts("product_id", PRODUCT_CODES, "product"),
+    **category_counts("complaint_type_id", COMPLAINT_TYPE_CODES, "complaint_type"),
+    **category_counts("solution_type_id", SOLUTION_TYPE_CODES, "solution_type"),
+}
+DATE_FEATURES = ("first_start", "last_end", "last_complaint", "first_complaint")
+
+
+def subscription_features(*names: str) -> dict[str, str]:
+    """The subscription features with these names, or all 22."""
+    return {name: SUBSCRIPTION_FEATURES[name] for name in names or SUBSCRIPTION_FEATURES}
 
 
 def subscription_profile(
@@ -76,10 +77,10 @@ def subscription_profile(
 
 
 def complaint_profile(complaints: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Each customer's :func:`complaint_features`, over all history or up to a day."""
+    """Each customer's 28 complaint features, over all history or up to a day."""
     if as_of:
         complaints = as_of_filter(complaints, "complaint_date", as_of)
-    return with_customer(complaints).groupBy(CUSTOMER).agg(*named(complaint_features()))
+    return with_customer(complaints).groupBy(CUSTOMER).agg(*named(COMPLAINT_FEATURES))
 
 
 def with_complaint_count(
@@ -92,6 +93,11 @@ def with_complaint_count(
     return profile.join(counts, CUSTOMER, "left").fillna(0, subset=["complaint_count"])
 
 
+def with_address(profile: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``region`` and ``street_id`` to a table of customers: null and 0 where unknown."""
+    return profile.join(customers, CUSTOMER, "left").fillna(0, subset=["street_id"])
+
+
 def subscription_owners(subscriptions: DataFrame) -> DataFrame:
     """One row per subscription that has a customer, with that customer."""
     return with_customer(subscriptions).select("subscription_id", CUSTOMER).distinct()
@@ -103,30 +109,32 @@ def delivery_profile(deliveries: DataFrame, subscriptions: DataFrame) -> DataFra
     Deliveries are reduced to one row per subscription and class before they meet their owners.
     ``main_class`` is the most frequent class; ties go to the first in code point order.
     """
-    drops, kind = F.col("delivery_count"), F.col("delivery_class")
-    first_class = F.row_number().over(Window.partitionBy("subscription_id").orderBy(kind)) == 1
-    per_subscription = (
-        deliveries.where(F.col("subscription_id").isNotNull())
-        .select("delivery_id", "subscription_id", "delivery_date", kind)
+    drops = {
+        "delivery_count": "count(*)",
+        "first_delivery": "min(delivery_date)",
+        "last_delivery": "max(delivery_date)",
+    }
+    totals = {
+        "delivery_count": "sum(delivery_count)",
+        "subscription_count": "sum(subscription_count)",
+        "first_delivery": "min(first_delivery)",
+        "last_delivery": "max(last_delivery)",
+    }
+    classes = {
+        "unclassed_count": sum_if(f"delivery_class = '{MISSING_TOKEN}'", "delivery_count"),
+        "main_class": "min_by(delivery_class, struct(-delivery_count, delivery_class))",
+    }
+    class_no = F.row_number().over(Window.partitionBy("subscription_id").orderBy("delivery_class"))
+    return (
+        deliveries.where("subscription_id IS NOT NULL")
+        .select("delivery_id", "subscription_id", "delivery_date", "delivery_class")
         .distinct()
-        .groupBy("subscription_id", kind)
-        .agg(
-            F.count("*").alias("delivery_count"),
-            F.min("delivery_date").alias("first_delivery"),
-            F.max("delivery_date").alias("last_delivery"),
-        )
-        .withColumn("subscription_count", first_class.cast("int"))
-    )
-    totals = [
-        F.sum(drops).alias("delivery_count"),
-        F.sum("subscription_count").alias("subscription_count"),
-        F.min("first_delivery").alias("first_delivery"),
-        F.max("last_delivery").alias("last_delivery"),
-    ]
-    owned = per_subscription.join(subscription_owners(subscriptions), "subscription_id")
-    per_class = owned.groupBy(CUSTOMER, kind).agg(*totals)
-    return per_class.groupBy(CUSTOMER).agg(
-        *totals,
-        sum_if(kind == MISSING_TOKEN, drops).alias("unclassed_count"),
-        F.min_by(kind, F.struct(-drops, kind)).alias("main_class"),
+        .groupBy("subscription_id", "delivery_class")
+        .agg(*named(drops))
+        .withColumn("subscription_count", (class_no == 1).cast("int"))
+        .join(subscription_owners(subscriptions), "subscription_id")
+        .groupBy(CUSTOMER, "delivery_class")
+        .agg(*named(totals))
+        .groupBy(CUSTOMER)
+        .agg(*named(totals | classes))
     )

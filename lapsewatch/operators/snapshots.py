@@ -20,9 +20,19 @@ from lapsewatch.operators.point_in_time import (
     labelled_subscribers,
     with_customer,
 )
+from lapsewatch.operators.profiles import COMPLAINT_FEATURES, DATE_FEATURES, SUBSCRIPTION_FEATURES
 
 SPLIT = "split_name"
 
+# The columns of a snapshot that a model can use.
+CATEGORICAL_FEATURES = ("region", "street_id")
+FLAGS = ("inactive_12m", "inactive_6m", "inactive_now")
+NUMERIC_FEATURES = tuple(
+    name
+    for name in (*SUBSCRIPTION_FEATURES, *FLAGS, *COMPLAINT_FEATURES)
+    if name not in DATE_FEATURES
+)
+
 
 def customer_base_table(tables: CustomerTables, today: date) -> DataFrame:
     """Every customer found in any table, with all features over all history.
@@ -36,20 +46,6 @@ def customer_base_table(tables: CustomerTables, today: date) -> DataFrame:
     return fill_null_numeric(known.join(subscribers, CUSTOMER, "full"))
 
 
-def subscriber_snapshots(
-    subscriptions: DataFrame,
-    days: Sequence[date],
-    horizon_months: int = HORIZON_MONTHS,
-    bounded: bool = False,
-) -> DataFrame:
-    """The subscription half of :func:`snapshots`: 22 features, three flags and the label."""
-    features = profiles.subscription_features()
-    flags = inactivity_flags(F.col("last_end"), F.col(AS_OF), months=(12, 6, 0))
-    label = F.col(BOUNDED_LABEL if bounded else LABEL).alias(LABEL)
-    subscribers = labelled_subscribers(subscriptions, days, features, horizon_months)
-    return subscribers.select(AS_OF, CUSTOMER, *features, *named(flags), label)
-
-
 def snapshots(
     tables: CustomerTables,
     days: Sequence[date],
@@ -67,24 +63,32 @@ def snapshots(
     attributes beforehand.
     """
     keys = [AS_OF, CUSTOMER]
-    subscribers = subscriber_snapshots(tables.subscriptions, days, horizon_months, bounded)
+    flags = inactivity_flags(F.col("last_end"), F.col(AS_OF))
+    subscribers = labelled_subscribers(
+        tables.subscriptions, days, SUBSCRIPTION_FEATURES, horizon_months
+    ).withColumns(flags | {LABEL: F.col(BOUNDED_LABEL if bounded else LABEL)})
     complaints = as_of_filter(with_customer(tables.complaints), "complaint_date", max(days))
     complainers = (
         for_each_day(complaints, days)
-        .where(F.col("complaint_date").cast("date") <= F.col(AS_OF))
+        .where(f"date(complaint_date) <= {AS_OF}")
         .groupBy(*keys)
-        .agg(*named(profiles.complaint_features()))
+        .agg(*named(COMPLAINT_FEATURES))
     )
     customers = for_each_day(tables.customers, days)
     left = subscribers.join(customers, keys, "left").alias("subscriber")
     right = complainers.join(customers, keys, "left").alias("complainer")
     attributes = [
-        F.coalesce(f"subscriber.{name}", f"complainer.{name}").alias(name)
+        f"coalesce(subscriber.{name}, complainer.{name}) AS {name}"
         for name in tables.customers.columns
         if name != CUSTOMER
     ]
-    features = [name for name in subscribers.columns + complainers.columns if name not in keys]
-    return fill_null_numeric(left.join(right, keys, "full").select(*keys, *attributes, *features))
+    columns = [*keys, *attributes, *SUBSCRIPTION_FEATURES, *FLAGS, LABEL, *COMPLAINT_FEATURES]
+    return fill_null_numeric(left.join(right, keys, "full").selectExpr(*columns))
+
+
+def snapshot(tables: CustomerTables, as_of: date, bounded: bool = False) -> DataFrame:
+    """The :func:`snapshots` of a single day."""
+    return snapshots(tables, [as_of], bounded=bounded).drop(AS_OF)
 
 
 def out_of_time_split(
@@ -95,11 +99,15 @@ def out_of_time_split(
     A model learns from an earlier day and is judged on a later one. Nothing is sampled, so the
     same customers appear in both.
     """
-    if len(set(splits.values())) < len(splits):
-        raise ValueError("each split needs a day of its own")
-    names = F.create_map(*[F.lit(part) for name, day in splits.items() for part in (day, name)])
-    labelled = snapshots(tables, list(splits.values()), bounded=bounded)
-    return labelled.select(names[F.col(AS_OF)].alias(SPLIT), "*").drop(AS_OF)
+    return _name_splits(snapshots(tables, list(splits.values()), bounded=bounded), splits)
+
+
+def split_members(tables: CustomerTables, splits: Mapping[str, date]) -> DataFrame:
+    """The customers of each split and where they live, without building their features."""
+    customers = _milestones(tables.subscriptions, tables.complaints).select(CUSTOMER, "first_fact")
+    located = profiles.with_address(customers, tables.customers)
+    members = for_each_day(located, list(splits.values())).where(f"first_fact <= {AS_OF}")
+    return _name_splits(members.drop("first_fact"), splits)
 
 
 def split_counts(
@@ -109,17 +117,6 @@ def split_counts(
     horizon_months: int = HORIZON_MONTHS,
 ) -> DataFrame:
     """Size, class balance and overlap of the splits, without building their features."""
-    subscribed = subscriptions.select(CUSTOMER, "start_date", "end_date")
-    complained = complaints.select(CUSTOMER, F.col("complaint_date").cast("date"))
-    customers = (
-        with_customer(subscribed.unionByName(complained, allowMissingColumns=True))
-        .groupBy(CUSTOMER)
-        .agg(
-            F.min("start_date").alias("first_start"),
-            F.min(F.least("start_date", "complaint_date")).alias("first_fact"),
-            F.max("end_date").alias("last_end"),
-        )
-    )
     in_every_split = F.col("first_fact") <= min(splits.values())
 
     def counts(name: str, day: date) -> Column:
@@ -137,4 +134,24 @@ def split_counts(
         )
 
     per_split = F.array(*[counts(name, day) for name, day in splits.items()])
+    customers = _milestones(subscriptions, complaints)
     return customers.agg(per_split.alias("splits")).select(F.inline("splits"))
+
+
+def _milestones(subscriptions: DataFrame, complaints: DataFrame) -> DataFrame:
+    subscribed = subscriptions.select(CUSTOMER, "start_date", "end_date")
+    complained = complaints.selectExpr(CUSTOMER, "date(complaint_date) AS complaint_day")
+    milestones = {
+        "first_start": "min(start_date)",
+        "first_fact": "min(least(start_date, complaint_day))",
+        "last_end": "max(end_date)",
+    }
+    facts = with_customer(subscribed.unionByName(complained, allowMissingColumns=True))
+    return facts.groupBy(CUSTOMER).agg(*named(milestones))
+
+
+def _name_splits(dated: DataFrame, splits: Mapping[str, date]) -> DataFrame:
+    if len(set(splits.values())) < len(splits):
+        raise ValueError("each split needs a day of its own")
+    names = F.create_map(*[F.lit(part) for name, day in splits.items() for part in (day, name)])
+    return dated.select(names[F.col(AS_OF)].alias(SPLIT), "*").drop(AS_OF)

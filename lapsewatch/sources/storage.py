@@ -5,8 +5,10 @@ Paths go through Hadoop's file system layer, so any store that Spark can write t
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,6 +56,12 @@ def replace_partitions(frame: DataFrame, path: str, *partition_by: str) -> DataF
     return _read_back(frame, path)
 
 
+def replace_partition(frame: DataFrame, path: str, column: str, value: object) -> DataFrame:
+    """Write the rows as the partition ``column=value``, keep the others, and return these rows."""
+    table = replace_partitions(frame.withColumn(column, F.lit(value)), path, column)
+    return table.where(F.col(column) == value).drop(column)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -74,8 +82,23 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new UTF-8 file. A path that already exists is an error."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def _read_back(frame: DataFrame, path: str) -> DataFrame:
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored if stored.columns == frame.columns else stored.select(*frame.columns)
 
 
 def _locate(spark: SparkSession, path: str):
