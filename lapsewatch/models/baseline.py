@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -26,15 +27,26 @@ def logistic_coefficients(
     terms = []
     if tuple(patterns.agg(F.min(LABEL), F.max(LABEL)).first()) == (0, 1):
         learner = LogisticRegression(
-            labelCol=LABEL,
-            weightCol="count",
-            regParam=2 * penalty,
-            standardization=False,
-            tol=1e-15,
-            maxIter=500,
+            labelCol=LABEL, weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-12
         )
         assembler = VectorAssembler(inputCols=list(inputs), outputCol=FEATURES)
         model = learner.fit(assembler.transform(patterns))
-        weights = zip(inputs, model.coefficients.toArray().tolist(), strict=True)
-        terms = [("intercept", model.intercept), *weights]
+        nearly = np.array([model.intercept, *model.coefficients.toArray()])
+        exactly = nearly - _newton_step(patterns, inputs, nearly, penalty)
+        terms = zip(["intercept", *inputs], exactly.tolist(), strict=True)
     return small_table(labelled.sparkSession, terms, "term string, coefficient double")
+
+
+def _newton_step(
+    patterns: DataFrame, inputs: Sequence[str], coefficients: np.ndarray, penalty: float
+) -> np.ndarray:
+    """The last stretch to the minimum, where the loss is too flat for a line search to see."""
+    terms = ["1", *inputs]
+    margin = " + ".join(f"{c!r}D * {x}" for c, x in zip(coefficients.tolist(), terms, strict=True))
+    slopes = [f"(p - {LABEL}) * {x}" for x in terms]
+    curvatures = [f"p * (1 - p) * {x} * {y}" for x in terms for y in terms]
+    means = [f"sum(count * {value}) / sum(count)" for value in slopes + curvatures]
+    measured = patterns.selectExpr("*", f"1 / (1 + exp(-({margin}))) AS p").selectExpr(*means)
+    gradient, *hessian = np.reshape(measured.first(), (-1, len(terms)))
+    ridge = np.diag([0] + [2 * penalty] * len(inputs))
+    return np.linalg.solve(hessian + ridge, gradient + ridge @ coefficients)

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +22,12 @@ def segment_customers(
     Logarithms keep a few very large accounts from each claiming a segment of their own.
     """
     customers = materialize(customers)
-    if customers.isEmpty():
+    logs = [F.log1p(name) for name in measures]
+    spreads = customers.agg(*map(F.stddev_pop, logs)).first()
+    # Distances do not depend on the means, nor on a measure that is the same for everyone.
+    axes = [log / spread for log, spread in zip(logs, spreads, strict=True) if spread]
+    if not axes:
         return customers.withColumn(SEGMENT, F.lit(0))
-    logs = customers.withColumn("_logs", array_to_vector(F.array(*map(F.log1p, measures))))
-    scaler = StandardScaler(inputCol="_logs", outputCol=FEATURES, withMean=True)
-    points = scaler.fit(logs).transform(logs)
+    points = customers.withColumn(FEATURES, array_to_vector(F.array(*axes)))
     clusters = KMeans(predictionCol=SEGMENT, k=segments, maxIter=100, tol=0.005, seed=seed)
     return clusters.fit(points).transform(points).select(*customers.columns, SEGMENT)
