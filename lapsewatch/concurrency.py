@@ -1,16 +1,16 @@
-"""Submit independent Spark jobs side by side, so that one's idle cores serve another."""
+"""Keep all cores busy: run independent jobs side by side, and spread out costly rows."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-PARALLEL_JOBS = 5
+PARALLEL_JOBS = 8
 
 
 def map_concurrently(
@@ -28,3 +28,24 @@ def map_concurrently(
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """The results of several different actions, in order."""
     return map_concurrently(spark, lambda action: action(), actions)
+
+
+def fits_at_once(stored: DataFrame) -> int:
+    """How many models to fit side by side to a materialized table.
+
+    Each fit caches its own copy of the rows, so a table that fills the cores gets only two.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return min(max(2 * cores // max(stored.rdd.getNumPartitions(), 1), 2), PARALLEL_JOBS)
+
+
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """Give every core some rows of a materialized table, in a repeatable order.
+
+    Spark sizes partitions by their bytes, which leaves cores idle when each row meets hundreds of
+    trees. A table that has enough partitions is not shuffled.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if stored.rdd.getNumPartitions() >= cores:
+        return stored
+    return stored.repartition(cores, key).sortWithinPartitions(key)

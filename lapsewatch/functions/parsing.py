@@ -31,7 +31,9 @@ def whole_number(text: Column, data_type: str = "int") -> Column:
 
 def amount(text: Column, data_type: str = MONEY) -> Column:
     """A number with an optional decimal point and exponent; halves round away from zero."""
-    return F.when(matches(text, DECIMAL_NUMBER, padded=True), text.try_cast(data_type))
+    # Nearly all values pass the first pattern, which takes half the time; the cast checks the rest.
+    plausible = matches(text, r"[-.0-9]++") | matches(text, DECIMAL_NUMBER, padded=True)
+    return F.when(plausible, text.try_cast(data_type))
 
 
 def calendar_date(text: Column) -> Column:

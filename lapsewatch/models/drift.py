@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.aggregates import named, sums
+from lapsewatch.functions.aggregates import conditional_counts, named
 from lapsewatch.operators.ordering import SLICE, sum_before, with_slices
 from lapsewatch.operators.snapshots import SPLIT
 from lapsewatch.sources.tables import small_table
@@ -14,52 +14,50 @@ from lapsewatch.sources.tables import small_table
 DECIMALS = 6
 
 
-def feature_drift(
-    splits: DataFrame, features: Sequence[str], earlier: str = "train", later: str = "validation"
-) -> DataFrame:
-    """Per feature, its mean in two splits and their exact Kolmogorov-Smirnov distance ``max_gap``.
+def feature_drift(splits: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature, its mean in the ``train`` and ``validation`` splits and their ``max_gap``.
 
-    The distance is the widest gap between the splits' shares of rows at or below any value. Each
-    range of a feature's values finds its own highest and lowest gap, and the ranges before it only
-    shift those. ``splits`` is read twice.
+    That is the exact Kolmogorov-Smirnov distance: the widest gap between the splits' shares of
+    rows at or below any value. Each range of a feature's values finds its own highest and lowest
+    gap, and the ranges before it only shift those. ``splits`` is read twice.
     """
-    sides = (earlier, later)
-    sizes = dict(splits.groupBy(SPLIT).count().collect())
-    names = small_table(splits.sparkSession, enumerate(features), "feature_no int, feature string")
-
-    def share(total: str, side: str) -> str:
-        return f"try_divide({total}, {sizes.get(side, 0)})"
+    summary = named({"_rows": "count(*)"} | {name: f"avg(double({name}))" for name in features})
+    by_split = {row[SPLIT]: row.asDict() for row in splits.groupBy(SPLIT).agg(*summary).collect()}
+    train, validation = by_split.get("train", {}), by_split.get("validation", {})
+    means = small_table(
+        splits.sparkSession,
+        [(no, name, train.get(name), validation.get(name)) for no, name in enumerate(features)],
+        "feature_no int, feature string, train_mean double, validation_mean double",
+    )
 
     def gap(over: str = "") -> str:
-        return " - ".join(share(f"sum({side}_rows) {over}", side) for side in sides)
+        return f"""try_divide(sum(earlier) {over}, {train.get("_rows", 0)})
+                   - try_divide(sum(later) {over}, {validation.get("_rows", 0)})"""
 
-    subtotals = {f"{side}_rows": f"count_if({SPLIT} = '{side}')" for side in sides}
-    subtotals |= {f"{side}_sum": f"sum(IF({SPLIT} = '{side}', value, 0))" for side in sides}
-    extremes = {"highest": "max(gap)", "lowest": "min(gap)", "closing": gap()}
-    result = {f"{side}_mean": share(f"sum({side}_sum)", side) for side in sides}
-    result["max_gap"] = "max(greatest(abs(shift + highest), abs(shift + lowest)))"
-    values = _long_form(splits, features).groupBy("feature_no", "level").agg(*named(subtotals))
     slices = Window.partitionBy("feature_no").orderBy(SLICE)
-    drift = (
-        with_slices(values, ["feature_no"], ["level"])
-        .withColumn("gap", F.expr(gap(f"OVER (PARTITION BY feature_no, {SLICE} ORDER BY level)")))
+    widest = "max(greatest(abs(shift + highest), abs(shift + lowest)))"
+    gaps = (
+        with_slices(_value_counts(splits, features), ["feature_no"], ["value"])
+        .withColumn("gap", F.expr(gap(f"OVER (PARTITION BY feature_no, {SLICE} ORDER BY value)")))
         .groupBy("feature_no", SLICE)
-        .agg(*named(extremes), *sums(*[f"{side}_sum" for side in sides]))
+        .agg(*named({"highest": "max(gap)", "lowest": "min(gap)", "closing": gap()}))
         .withColumn("shift", sum_before(F.col("closing"), slices))
         .groupBy("feature_no")
-        .agg(*named(result))
-        .withColumn("max_gap", F.expr("IF(max_gap > 1, 1, max_gap)"))
+        .agg(*named({"max_gap": f"IF({widest} > 1, 1, {widest})"}))
     )
-    return names.join(drift, "feature_no", "left").drop("feature_no")
+    return means.join(gaps, "feature_no", "left").drop("feature_no")
 
 
-def _long_form(splits: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per feature and input row, with its ``value`` and the ``level`` it is compared at."""
+def _value_counts(splits: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How often each feature has each value, in the ``earlier`` and in the ``later`` split."""
     types = dict(splits.dtypes)
-    cells = []
-    for number, name in enumerate(features):
-        level = f"round({name}, {DECIMALS})" if types[name] == "double" else f"double({name})"
-        cells.append(f"{number}, double({name}), {level}")
-    return splits.selectExpr(
-        SPLIT, f"stack({len(cells)}, {', '.join(cells)}) AS (feature_no, value, level)"
+    values = ", ".join(
+        f"round({name}, {DECIMALS})" if types[name] == "double" else f"double({name})"
+        for name in features
+    )
+    return (
+        splits.selectExpr(f"{SPLIT} = 'train' AS is_train", f"array({values}) AS all_values")
+        .selectExpr("is_train", "posexplode_outer(all_values) AS (feature_no, value)")
+        .groupBy("feature_no", "value")
+        .agg(*named(conditional_counts(earlier="is_train", later="NOT is_train")))
     )

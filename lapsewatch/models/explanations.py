@@ -5,6 +5,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.concurrency import spread
 from lapsewatch.defaults import CUSTOMER, LABEL, PROBABILITY, SEED
 from lapsewatch.models import learners, tree_paths
 from lapsewatch.models.churn_model import ChurnModel
@@ -33,8 +34,9 @@ def permutation_importance(model: ChurnModel, labelled: DataFrame, seed: int = S
     ]
     unchanged = len(features)
     variants = (
-        shuffled.alias("own")
-        .join(donors.alias("donor"), "place")
+        spread(shuffled, "place")
+        .alias("own")
+        .join(donors.hint("merge").alias("donor"), "place")
         .withColumn("variant", F.expr(f"explode(sequence(0, {unchanged}))"))
         .selectExpr("variant", f"own.{LABEL}", *values)
     )

@@ -50,8 +50,3 @@ def measured_join(
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs in ``wanted``."""
     return measured_join(table, wanted.select(key).distinct(), key, "left_semi")
-
-
-def rows_without_keys(table: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose key is null or does not occur in ``known``."""
-    return measured_join(table, known.select(key).distinct(), key, "left_anti")

@@ -57,17 +57,6 @@ def group_sum(value: Column) -> Scan:
     )
 
 
-def max_before(value: Column) -> Scan:
-    """The greatest non-null value among the earlier rows."""
-    return Scan(
-        summary=F.max(value),
-        carry=lambda summary, slices: F.max(summary).over(slices.rowsBetween(*_BEFORE)),
-        finish=lambda carried, rows: F.greatest(
-            carried, F.max(value).over(rows.rowsBetween(*_BEFORE))
-        ),
-    )
-
-
 def next_value(rising: Column) -> Scan:
     """The next row's value of the column by which the rows are in rising order."""
     return Scan(
