@@ -35,8 +35,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lapsewatch", description="Customer-retention jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         _, folder, *options = inspect.signature(job).parameters.values()
         command.add_argument(folder.name, help="folder of raw tables")
@@ -61,7 +61,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     flag = "--" + option.name.replace("_", "-")
-    if option.annotation is bool:
+    if option.default is option.empty:
+        command.add_argument(flag, required=True)
+    elif option.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
     else:
         reader = _READERS.get(option.annotation, str)

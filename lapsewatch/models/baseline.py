@@ -27,7 +27,11 @@ def logistic_coefficients(
     terms = []
     if tuple(patterns.agg(F.min(LABEL), F.max(LABEL)).first()) == (0, 1):
         learner = LogisticRegression(
-            labelCol=LABEL, weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-12
+            labelCol=LABEL,
+            weightCol="count",
+            regParam=2 * penalty,
+            standardization=False,
+            tol=1e-12,
         )
         assembler = VectorAssembler(inputCols=list(inputs), outputCol=FEATURES)
         model = learner.fit(assembler.transform(patterns))

@@ -21,7 +21,6 @@ from lapsewatch.models.encoding import FEATURES, FeatureLayout
 from lapsewatch.operators.cleaning import CustomerTables
 from lapsewatch.operators.snapshots import SPLIT, out_of_time_split
 from lapsewatch.sources import storage
-from lapsewatch.sources.tables import small_table
 
 DECISION_THRESHOLD = 0.5
 
@@ -71,14 +70,8 @@ class ChurnModel:
 
     def importances(self, spark: SparkSession, top: int | None = None) -> DataFrame:
         """A tree model's slots by falling share of its impurity decrease: all, or the ``top``."""
-        shares = self.classifier.featureImportances.toArray().tolist()
-        slots = self.layout.slots
-        ranked = sorted(range(len(slots)), key=lambda slot: -shares[slot])[:top]
-        return small_table(
-            spark,
-            [(rank, slot, slots[slot].name, shares[slot]) for rank, slot in enumerate(ranked, 1)],
-            "importance_rank int, slot int, slot_name string, importance double",
-        )
+        names = [slot.name for slot in self.layout.slots]
+        return learners.rank_importances(spark, self.classifier, names, top)
 
 
 class Experiment:

@@ -150,10 +150,10 @@ class FeatureLayout:
 def encode_by_formula(train: DataFrame, frame: DataFrame, terms: str) -> DataFrame:
     """Add ``features`` to a frame from R-style terms such as ``. - customer_id`` or ``a + b:c``.
 
-    Text columns become dummies, learned from ``train``.
+    Text columns become dummies, learned from ``train``. Null, empty and unseen text sets none.
     """
     formula = RFormula(formula=f"{LABEL} ~ {terms}", labelCol=LABEL, handleInvalid="keep")
-    return formula.fit(train).transform(frame)
+    return formula.fit(train.replace("", None)).transform(frame)
 
 
 def slot_names(frame: DataFrame, column: str = FEATURES) -> list[str]:

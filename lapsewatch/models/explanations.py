@@ -24,7 +24,8 @@ def permutation_importance(model: ChurnModel, labelled: DataFrame, seed: int = S
     """
     features = model.layout.features
     rows = labelled.select(CUSTOMER, LABEL, *features)
-    shuffled = materialize(row_numbers(rows, "place", [F.xxhash64(F.lit(seed), CUSTOMER), CUSTOMER]))
+    at_random = [F.xxhash64(F.lit(seed), CUSTOMER), CUSTOMER]
+    shuffled = materialize(row_numbers(rows, "place", at_random))
     customers = max(shuffled.count(), 1)
     distance = random.Random(seed).randint(1, max(customers - 1, 1))
     donors = shuffled.withColumn("place", (F.col("place") - 1 + distance) % customers + 1)
@@ -42,7 +43,7 @@ def permutation_importance(model: ChurnModel, labelled: DataFrame, seed: int = S
     )
     measured = roc_auc(model.score(variants), by=["variant"]).collect()
     aucs = {row.variant: row.roc_auc for row in measured}
-    results = [(name, aucs.get(unchanged), aucs.get(number)) for number, name in enumerate(features)]
+    results = [(name, aucs.get(unchanged), aucs.get(no)) for no, name in enumerate(features)]
     schema = "feature string, base_auc double, shuffled_auc double"
     table = small_table(labelled.sparkSession, results, schema)
     return table.withColumn("auc_drop", F.expr("base_auc - shuffled_auc"))

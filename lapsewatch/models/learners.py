@@ -1,5 +1,7 @@
 """The Spark ML classifiers in use, set up for the churn label, and how to fit and apply one."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     GBTClassifier,
@@ -10,10 +12,11 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.defaults import LABEL, PROBABILITY, SEED
 from lapsewatch.models.encoding import FEATURES
+from lapsewatch.sources.tables import small_table
 
 NUM_TREES = 150
 MAX_DEPTH = 3
@@ -68,3 +71,19 @@ def predict(classifier: ProbabilisticClassificationModel, vectors: DataFrame) ->
     churn = vector_to_array(classifier.getProbabilityCol())[1]
     scored = classifier.transform(vectors).withColumn(PROBABILITY, churn)
     return scored.drop(classifier.getRawPredictionCol(), classifier.getPredictionCol())
+
+
+def rank_importances(
+    spark: SparkSession,
+    trees: ProbabilisticClassificationModel,
+    slot_names: Sequence[str],
+    top: int | None = None,
+) -> DataFrame:
+    """A tree model's slots by falling share of its impurity decrease, ties by position."""
+    shares = trees.featureImportances.toArray().tolist()
+    ranked = sorted(range(len(shares)), key=lambda slot: -shares[slot])[:top]
+    return small_table(
+        spark,
+        [(rank, slot, slot_names[slot], shares[slot]) for rank, slot in enumerate(ranked, start=1)],
+        "importance_rank int, slot int, slot_name string, importance double",
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapsewatch.defaults import CUSTOMER, LABEL, PREDICTION, PROBABILITY
 from lapsewatch.functions.aggregates import conditional_counts, named, sum_or_zero, sums
 from lapsewatch.operators import ordering
-from lapsewatch.operators.sketches import QUANTILE_ACCURACY
+from lapsewatch.operators.sketches import quantiles
 
 _CLASS_SIZES = conditional_counts(churners=f"{LABEL} = 1", stayers=f"{LABEL} = 0")
 _AUC = "try_divide(sum(won_pairs), double(sum(churners)) * sum(stayers))"
@@ -46,19 +46,15 @@ def approx_roc_auc(
     Each class is represented by evenly spaced quantiles from a sketch. The area between those is
     off by at most ``1 / points`` plus twice the sketch's rank error.
     """
-    shares = ", ".join(f"{(point + 0.5) / points}D" for point in range(points))
-    quantiles = {
-        name: f"percentile_approx(double({score}), array({shares}), {QUANTILE_ACCURACY})"
-        f" FILTER (WHERE {LABEL} = {label})"
-        for name, label in (("churner_scores", 1), ("stayer_scores", 0))
-    }
+    shares = [(point + 0.5) / points for point in range(points)]
+    classes = [f"{quantiles(score, shares)} FILTER (WHERE {LABEL} = {label})" for label in (1, 0)]
     sizes = F.struct(*named(_CLASS_SIZES)).alias("sizes")
     stand_ins = conditional_counts(churners=f"place < {points}", stayers=f"place >= {points}")
     return (
         scored.where(F.isnotnull(score))
         .groupBy(*by)
-        .agg(sizes, *named(quantiles))
-        .selectExpr(*by, "sizes", "posexplode_outer(churner_scores || stayer_scores) AS (place, at)")
+        .agg(sizes, *named({"points": " || ".join(classes)}))
+        .selectExpr(*by, "sizes", "posexplode_outer(points) AS (place, at)")
         .groupBy(*by, "sizes", "at")
         .agg(*named(stand_ins))
         .withColumn("won_pairs", _won_pairs(Window.partitionBy(*by).orderBy("at")))

@@ -77,5 +77,5 @@ def screen_features(
 
 
 def prune(frame: DataFrame, screenings: Sequence[Screening]) -> DataFrame:
-    """The table without its dropped features. Keys, categories and the label stay beside the rest."""
+    """The table without its dropped features. Keys, categories and the label stay."""
     return frame.drop(*[screening.feature for screening in screenings if not screening.kept])

@@ -75,7 +75,7 @@ def rolling_counts(complaints: DataFrame, days: int = 30) -> DataFrame:
 
 
 def complaint_slots(complaints: DataFrame, hours: int) -> DataFrame:
-    """The ``first``, ``last`` and number of a customer's complaints in each slot of so many hours."""
+    """The ``first``, ``last`` and number of a customer's complaints per slot of so many hours."""
     summary = {
         "first": "min(complaint_date)",
         "last": "max(complaint_date)",

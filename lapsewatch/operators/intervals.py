@@ -57,66 +57,28 @@ def spells(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def covering_subscriptions(days: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """For each customer and ``day`` that is covered: by how many subscriptions, and the latest.
+def match_complaints(complaints: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Give each distinct complaint the subscriptions that cover its day.
 
-    The latest is the one with the latest start, then the highest id. Subscriptions are cut at the
-    borders of fixed blocks of days, and equal pieces are combined. That turns the range condition
-    into an equi-join in which both sides have a fixed maximum of rows per customer and block.
+    ``covering_count`` counts them. ``subscription_id`` and ``days_left`` are those of the one with
+    the latest start, then the highest id.
     """
-    earliest, latest = days.agg(F.min("day"), F.max("day")).first()
-    first = F.unix_date(F.greatest("start_date", F.lit(earliest)))
-    last = F.unix_date(F.least("end_date", F.lit(latest)))
-    block_start = F.col("block") * BLOCK_DAYS
-    piece = {
-        "first": F.greatest(first, block_start),
-        "last": F.least(last, block_start + (BLOCK_DAYS - 1)),
-    }
-    cover = {
-        "covering_count": "count(*)",
-        "latest": "max(struct(start_date, subscription_id, end_date))",
-    }
-    pieces = (
-        valid_terms(with_customer(subscriptions))
-        .where((F.col("end_date") >= earliest) & (F.col("start_date") <= latest))
-        .select("subscription_id", CUSTOMER, "start_date", "end_date")
-        .distinct()
-        .withColumn("block", F.explode(F.sequence(_block(first), _block(last))))
-        .groupBy(CUSTOMER, "block", *named(piece))
-        .agg(*named(cover))
-    )
-    wanted = days.groupBy(CUSTOMER, _block(F.unix_date("day")).alias("block")).agg(
-        F.collect_set("day").alias("days")
-    )
-    return (
-        pieces.join(wanted, [CUSTOMER, "block"])
-        .withColumn("day", F.explode("days"))
-        .where("unix_date(day) BETWEEN first AND last")
-        .groupBy(CUSTOMER, "day")
-        .agg(*sums("covering_count"), F.max("latest").alias("latest"))
-        .select(CUSTOMER, "day", "covering_count", "latest.subscription_id", "latest.end_date")
-    )
-
-
-def match_complaints(complaints: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Give each distinct complaint the subscription that was running, and the days it had left."""
-    events = complaints.selectExpr("complaint_id", CUSTOMER, "date(complaint_date) AS day")
-    covered = covering_subscriptions(events, subscriptions)
+    events = complaints.selectExpr("complaint_id", CUSTOMER, "unix_date(date(complaint_date)) day")
     return (
         events.distinct()
-        .join(covered, [CUSTOMER, "day"], "left")
+        .join(_cover(events, subscriptions), [CUSTOMER, "day"], "left")
         .selectExpr(
             "complaint_id",
             CUSTOMER,
             "coalesce(covering_count, 0) AS covering_count",
-            "subscription_id",
-            "datediff(end_date, day) AS days_left",
+            "latest.subscription_id",
+            "latest.end_day - day AS days_left",
         )
     )
 
 
 def earned_by_month(subscriptions: DataFrame) -> DataFrame:
-    """Spread each cleaned subscription's price and meals evenly over its days, by month and product.
+    """Spread cleaned subscriptions' prices and meals evenly over their days, by month and product.
 
     Subscriptions with the same product and dates are added up before they are spread.
     """
@@ -142,5 +104,43 @@ def earned_by_month(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def _block(day_number: Column) -> Column:
-    return F.floor(day_number / BLOCK_DAYS).cast("int")
+def _cover(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """For each covered ``day`` of a customer's events, the ``covering_count`` and the ``latest``.
+
+    Subscriptions are cut at the borders of fixed blocks of days, and equal pieces are combined.
+    That turns the range condition into an equi-join in which both sides have a fixed maximum of
+    rows per customer and block. Only the period of the events is cut up, so an end date in the far
+    future costs nothing.
+    """
+    since, until = events.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), 0)").first()
+    first, last = f"greatest(start_day, {since})", f"least(end_day, {until})"
+    piece = {
+        "first": f"greatest(start_day, block * {BLOCK_DAYS})",
+        "last": f"least(end_day, (block + 1) * {BLOCK_DAYS} - 1)",
+    }
+    cover = {
+        "covering_count": "count(*)",
+        "latest": "max(struct(start_day, subscription_id, end_day))",
+    }
+    pieces = (
+        valid_terms(with_customer(subscriptions))
+        .withColumns({"start_day": F.unix_date("start_date"), "end_day": F.unix_date("end_date")})
+        .where(f"{first} <= {last}")
+        .select("subscription_id", CUSTOMER, "start_day", "end_day")
+        .distinct()
+        .selectExpr("*", f"explode(sequence({_block(first)}, {_block(last)})) AS block")
+        .groupBy(CUSTOMER, "block", *named(piece))
+        .agg(*named(cover))
+    )
+    wanted = events.groupBy(CUSTOMER, *named({"block": _block("day")}))
+    return (
+        pieces.join(wanted.agg(F.collect_set("day").alias("days")), [CUSTOMER, "block"])
+        .withColumn("day", F.explode("days"))
+        .where("day BETWEEN first AND last")
+        .groupBy(CUSTOMER, "day")
+        .agg(*sums("covering_count"), F.max("latest").alias("latest"))
+    )
+
+
+def _block(day: str) -> str:
+    return f"int(floor({day} / {BLOCK_DAYS}))"

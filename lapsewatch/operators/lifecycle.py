@@ -1,4 +1,4 @@
-"""How the customer base moves over time: monthly flows, cohorts, survival and a forecast."""
+"""How the customer base moves over time: flows, cohorts, survival, returns and a forecast."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.defaults import CUSTOMER, HORIZON_MONTHS
 from lapsewatch.functions.aggregates import conditional_counts, named, sum_if
 from lapsewatch.functions.temporal import add_months, month_number, month_start
-from lapsewatch.operators.intervals import merge_intervals, valid_terms
+from lapsewatch.operators.intervals import merge_intervals, spells, valid_terms
 from lapsewatch.operators.point_in_time import as_of_filter, with_customer
 from lapsewatch.sources.tables import small_table
 
@@ -67,6 +67,29 @@ def survival_curve(customers: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def win_back_rates(
+    subscriptions: DataFrame, today: date, waits: Sequence[int] = (30, 90, 180, 365)
+) -> DataFrame:
+    """Per quarter in which spells ended, the share that was followed by another within some days.
+
+    A lapse counts for a wait only once that wait is over, so recent quarters are not understated.
+    """
+    next_start = F.lead("spell_start").over(Window.partitionBy(CUSTOMER).orderBy("spell_no"))
+    counts = {
+        "lapse_count": "count(*)",
+        "returned_count": "count_if(days_away <= within_days)",
+    }
+    return (
+        spells(as_of_filter(subscriptions, "start_date", today))
+        .withColumn("days_away", F.datediff(next_start, "spell_end"))
+        .withColumn("within_days", F.explode(F.lit(list(waits))))
+        .where(F.date_add("spell_end", "within_days") <= today)
+        .groupBy(F.trunc("spell_end", "quarter").alias("quarter_start"), "within_days")
+        .agg(*named(counts))
+        .withColumn("win_back_rate", F.expr("returned_count / lapse_count"))
+    )
+
+
 def state_moves(subscriptions: DataFrame, days: Sequence[date]) -> DataFrame:
     """How many customers were in each ``state`` on one of the days and ``next_state`` on the next.
 

@@ -120,3 +120,8 @@ def top_k(
     else:
         numbered = row_numbers(frame, name, order_by, by)
     return numbered.where(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))
+
+
+def preview(frame: DataFrame, rows: int = 10, order_by: Sequence[Column | str] = ()) -> DataFrame:
+    """The first rows in an order, or any rows. Each partition hands on at most that many."""
+    return (frame.orderBy(*order_by) if order_by else frame).limit(rows)

@@ -100,7 +100,8 @@ def with_address(profile: DataFrame, customers: DataFrame) -> DataFrame:
 
 def subscription_owners(subscriptions: DataFrame) -> DataFrame:
     """One row per subscription that has a customer, with that customer."""
-    return with_customer(subscriptions).select("subscription_id", CUSTOMER).distinct()
+    owned = with_customer(subscriptions).select("subscription_id", CUSTOMER)
+    return owned.dropDuplicates(["subscription_id"])
 
 
 def delivery_profile(deliveries: DataFrame, subscriptions: DataFrame) -> DataFrame:

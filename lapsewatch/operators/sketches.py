@@ -1,6 +1,6 @@
 """Summaries of fixed size: frequent keys, distinct counts and quantiles."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,15 +60,17 @@ def distinct_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
+def quantiles(value: str, shares: Iterable[float]) -> str:
+    """An aggregate for the array of values that lie at about these shares of the rows."""
+    listed = ", ".join(f"{share}D" for share in shares)
+    return f"percentile_approx(double({value}), array({listed}), {QUANTILE_ACCURACY})"
+
+
 def quantile_cuts(frame: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
     """The ``bins - 1`` values that divide each feature into about equally filled bins."""
     shares = [cut / bins for cut in range(1, bins)]
     sketches = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(name).alias("row_count"),
-            F.percentile_approx(F.col(name).cast("double"), shares, QUANTILE_ACCURACY).alias("cuts"),
-        )
+        F.expr(f"struct('{name}' feature, count({name}) row_count, {quantiles(name, shares)} cuts)")
         for name in features
     ]
     return (

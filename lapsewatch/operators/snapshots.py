@@ -138,6 +138,43 @@ def split_counts(
     return customers.agg(per_split.alias("splits")).select(F.inline("splits"))
 
 
+def late_arrivals(
+    subscriptions: DataFrame, complaints: DataFrame, splits: Mapping[str, date]
+) -> DataFrame:
+    """How much each split owes to facts that were dated by its day but loaded only after it.
+
+    A model in use never sees such facts. ``unseen_count`` customers would have had no row on the
+    day, and ``seemed_inactive_count`` active ones would have shown no running subscription.
+    """
+    subscribed = subscriptions.selectExpr(CUSTOMER, "start_date AS day", "end_date", "loaded_on")
+    complained = complaints.selectExpr(CUSTOMER, "date(complaint_date) AS day", "loaded_on")
+    is_late = f"loaded_on > {AS_OF}"
+    per_customer = {
+        "facts": "count(*)",
+        "late_facts": f"count_if({is_late})",
+        "running": f"count_if(end_date > {AS_OF})",
+        "late_running": f"count_if(end_date > {AS_OF} AND {is_late})",
+    }
+    per_split = {
+        "fact_count": "sum(facts)",
+        "late_fact_count": "sum(late_facts)",
+        "customer_count": "count(*)",
+        "affected_count": "count_if(late_facts > 0)",
+        "unseen_count": "count_if(late_facts = facts)",
+        "seemed_inactive_count": "count_if(running > 0 AND late_running = running)",
+    }
+    facts = with_customer(subscribed.unionByName(complained, allowMissingColumns=True))
+    counts = (
+        for_each_day(facts, list(splits.values()))
+        .where(f"day <= {AS_OF}")
+        .groupBy(AS_OF, CUSTOMER)
+        .agg(*named(per_customer))
+        .groupBy(AS_OF)
+        .agg(*named(per_split))
+    )
+    return _name_splits(counts, splits)
+
+
 def _milestones(subscriptions: DataFrame, complaints: DataFrame) -> DataFrame:
     subscribed = subscriptions.select(CUSTOMER, "start_date", "end_date")
     complained = complaints.selectExpr(CUSTOMER, "date(complaint_date) AS complaint_day")

@@ -84,5 +84,7 @@ def churn_logistic_baseline(
 
 
 def _with_complaints(spark: SparkSession, data_dir: str, as_of: date, measures: dict) -> DataFrame:
-    customers = labelled_subscribers(read_table(spark, data_dir, "subscriptions"), [as_of], measures)
-    return profiles.with_complaint_count(customers, read_table(spark, data_dir, "complaints"), as_of)
+    subscriptions = read_table(spark, data_dir, "subscriptions")
+    complaints = read_table(spark, data_dir, "complaints")
+    customers = labelled_subscribers(subscriptions, [as_of], measures)
+    return profiles.with_complaint_count(customers, complaints, as_of)

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.defaults import CUSTOMER, LABEL, TRAIN_DAY, VALIDATION_DAY
 from lapsewatch.models import drift, encoding, learners, selection
@@ -61,9 +62,9 @@ def eliminate_features_stepwise(
     trials = eliminate_features(train, layout, learners.forest(num_trees), tolerance=tolerance)
     chosen = [trial for trial in trials if trial.quality_held][-1]
     rows = [
-        (step, len(trial.importances), trial.mean_auc, trial.quality_held, trial is chosen, *feature)
+        (step, len(trial.importances), trial.mean_auc, trial.quality_held, trial is chosen, *entry)
         for step, trial in enumerate(trials, start=1)
-        for feature in trial.importances.items()
+        for entry in trial.importances.items()
     ]
     schema = """step_no int, feature_count int, mean_auc double, quality_held boolean,
                 selected boolean, feature string, importance double"""
@@ -82,7 +83,7 @@ def one_hot_categories(
     train_day: date = TRAIN_DAY,
     validation_day: date = VALIDATION_DAY,
 ) -> DataFrame:
-    """Learn the dummies of region and street on training customers, and apply them to both splits."""
+    """Learn region and street dummies on the training customers, and apply them to both splits."""
     members = materialize(_members(spark, data_dir, train=train_day, validation=validation_day))
     dummies = encoding.learn_dummies(members.where(f"{SPLIT} = 'train'"), CATEGORICAL_FEATURES)
     coded = FeatureLayout((), dummies).dummy_slots(members)
@@ -115,7 +116,7 @@ def feature_vectors(
     store(vectors, output or new_folder(spark, "vectors"))
     return (
         layout.nonzero_slots(experiment.splits, SPLIT, CUSTOMER, LABEL)
-        .join(_slot_table(spark, layout), "slot")
+        .join(F.broadcast(_slot_table(spark, layout)), "slot")
         .select(SPLIT, CUSTOMER, "slot", "slot_name", "slot_value", LABEL)
     )
 
@@ -148,5 +149,6 @@ def _members(spark: SparkSession, data_dir: str, **days: date) -> DataFrame:
 
 
 def _slot_table(spark: SparkSession, layout: FeatureLayout) -> DataFrame:
+    """One row per slot. Learning a layout has checked that they are few enough to broadcast."""
     rows = [(number, slot.name, slot.kind) for number, slot in enumerate(layout.slots)]
     return small_table(spark, rows, "slot int, slot_name string, kind string")

@@ -38,7 +38,7 @@ def infer_source_schemas(
 def ingest_complaint_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the good lines of the complaint files, quarantine the bad, and list what each became."""
+    """Store the complaint files' good lines, quarantine the bad, and list what each became."""
     lines = read_table(spark, data_dir, "complaint_file_lines")
     loaded = complaint_files.load_lines(lines, output or new_folder(spark, "complaint-lines"))
     return union_all(loaded).select(

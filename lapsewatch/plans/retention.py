@@ -61,6 +61,11 @@ def customer_survival_curve(
     return lifecycle.survival_curve(located, ["region"])
 
 
+def win_back_rates(spark: SparkSession, data_dir: str, today: date = EXTRACT_DAY) -> DataFrame:
+    """How many lapses of each quarter ended by themselves: what a win-back campaign must beat."""
+    return lifecycle.win_back_rates(read_table(spark, data_dir, "subscriptions"), today)
+
+
 def subscriber_state_forecast(
     spark: SparkSession, data_dir: str, today: date = EXTRACT_DAY, months_ahead: int = 24
 ) -> DataFrame:

@@ -70,6 +70,20 @@ def out_of_time_split_counts(
     )
 
 
+def snapshot_late_arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    train_day: date = TRAIN_DAY,
+    validation_day: date = VALIDATION_DAY,
+) -> DataFrame:
+    """How far each snapshot rests on hindsight: rows that had not been loaded on its day."""
+    return snapshots.late_arrivals(
+        read_table(spark, data_dir, "subscriptions"),
+        read_table(spark, data_dir, "complaints"),
+        {"train": train_day, "validation": validation_day},
+    )
+
+
 def snapshot_backfill(
     spark: SparkSession,
     data_dir: str,

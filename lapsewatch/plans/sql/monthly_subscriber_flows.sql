@@ -1,5 +1,6 @@
 WITH active AS (
-    SELECT month_start, lag(month_start) OVER (PARTITION BY customer_id ORDER BY month_start) AS before
+    SELECT month_start,
+           lag(month_start) OVER (PARTITION BY customer_id ORDER BY month_start) AS before
     FROM $active_months
 ), calendar AS (
     SELECT unnest(generate_series(min(month_start), DATE '2019-01-01', INTERVAL 1 MONTH))::DATE

@@ -48,7 +48,8 @@ def stream_daily_complaints(
     """Count arriving complaints by region and by the day on which they were made."""
     folder = output or new_folder(spark, "daily-complaints")
     feed = replay_table(spark, data_dir, "complaints", folder)
-    return complaints.daily_counts(feed, read_table(spark, data_dir, "customers"), folder).catch_up()
+    regions = read_table(spark, data_dir, "customers")
+    return complaints.daily_counts(feed, regions, folder).catch_up()
 
 
 def stream_complaint_bursts(
@@ -65,9 +66,8 @@ def stream_disputed_deliveries(
 ) -> DataFrame:
     """Match two streams to find the deliveries that were followed by a complaint."""
     folder = output or new_folder(spark, "disputed-deliveries")
-    feeds = map_concurrently(
-        spark, lambda name: replay_table(spark, data_dir, name, folder), ("deliveries", "complaints")
-    )
+    names = ("deliveries", "complaints")
+    feeds = map_concurrently(spark, lambda name: replay_table(spark, data_dir, name, folder), names)
     subscriptions = read_table(spark, data_dir, "subscriptions")
     return complaints.disputed_deliveries(*feeds, subscriptions, folder).catch_up()
 

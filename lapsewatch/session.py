@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SETTINGS = {
     # Recording where each column expression was written costs a dozen calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -11,12 +14,28 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a skewed join even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Delete a checkpoint once no DataFrame reads from it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. ``settings`` override the defaults above."""
+def open_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session, or return the running one. ``settings`` override the defaults above.
+
+    On a cluster, streams keep their state in RocksDB unless another store was chosen, because that
+    state grows with the customers and need not fit in memory.
+    """
     builder = SparkSession.builder.appName("lapsewatch").config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not is_local(spark) and spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -44,11 +44,11 @@ def daily_counts(
         if batch_id < table.version:
             return
         per_customer = batch.groupBy(CUSTOMER, "complaint_day").agg(*named(counts))
-        parts = [per_customer.join(customers, CUSTOMER, "left").withColumn("is_new", F.lit(True))]
+        parts = [per_customer.join(customers, CUSTOMER, "left").withColumn("news", F.lit(1))]
         if batch_id:
             parts.append(table.read())
-        totals = union_all(parts).groupBy(*keys).agg(*sums(*counts), F.max("is_new").alias("is_new"))
-        table.upsert(totals.where("is_new").drop("is_new"))
+        totals = union_all(parts).groupBy(*keys).agg(*sums(*counts, "news"))
+        table.upsert(totals.where("news > 0").drop("news"))
 
     dated = complaints.where("complaint_date IS NOT NULL").selectExpr(
         CUSTOMER, "date(complaint_date) AS complaint_day", "solution_type_id", "loaded_on"

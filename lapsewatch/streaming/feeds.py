@@ -1,5 +1,6 @@
 """Streams of raw rows from folders of Parquet files."""
 
+import uuid
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,19 @@ def replay_table(
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     if len(table.inputFiles()) < batches:
-        folder = f"{work_dir}/feeds/{name}"
-        if not storage.exists(spark, f"{folder}/_SUCCESS"):
-            rows_per_file = ceil(table.count() / batches)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        folder = _copy_in_parts(table, f"{work_dir}/feeds/{name}", batches)
         table = spark.read.schema(table.schema).parquet(folder)
     files = len(table.inputFiles())
     return read_feed(spark, name, folder, min(max(files // batches, 1), MAX_FILES_PER_BATCH))
+
+
+def _copy_in_parts(table: DataFrame, root: str, parts: int) -> str:
+    """The folder of a finished copy. One that was cut short has no marker and is not used."""
+    spark = table.sparkSession
+    finished = storage.list_names(spark, f"{root}/finished")
+    if finished:
+        return f"{root}/{finished[0]}"
+    copy = uuid.uuid4().hex
+    table.write.option("maxRecordsPerFile", ceil(table.count() / parts)).parquet(f"{root}/{copy}")
+    storage.touch(spark, f"{root}/finished/{copy}")
+    return f"{root}/{copy}"

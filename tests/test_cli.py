@@ -10,8 +10,8 @@ from tests.support import rows
 
 def test_options_come_from_the_jobs_parameters():
     line = "train_snapshot tables --as-of 2017-08-02 --bounded"
-    arguments = cli.build_parser().parse_args(line.split())
-    assert (arguments.data_dir, arguments.as_of, arguments.bounded) == ("tables", date(2017, 8, 2), True)
+    parsed = cli.build_parser().parse_args(line.split())
+    assert (parsed.data_dir, parsed.as_of, parsed.bounded) == ("tables", date(2017, 8, 2), True)
 
 
 def test_help_lists_every_job(capsys):
@@ -22,6 +22,6 @@ def test_help_lists_every_job(capsys):
 
 def test_an_analysts_query_is_shown_and_saved(spark, awkward_dir, tmp_path, capsys):
     query = "SELECT DISTINCT renewed AS was_renewed FROM clean_subscriptions"
-    cli.main(["sql_over_clean_views", awkward_dir, "--query", query, "--save", f"{tmp_path}/answer"])
+    cli.main(["sql_over_clean_views", awkward_dir, "--query", query, "--save", f"{tmp_path}/out"])
     assert "was_renewed" in capsys.readouterr().out
-    assert rows(spark.read.parquet(f"{tmp_path}/answer")) == [(0,), (1,)]
+    assert rows(spark.read.parquet(f"{tmp_path}/out")) == [(0,), (1,)]

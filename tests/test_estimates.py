@@ -1,6 +1,7 @@
 """Sketches must stay within their error bounds of the exact answers."""
 
 import pytest
+from pytest import approx
 
 from lapsewatch.models import metrics
 from lapsewatch.operators import sketches
@@ -17,13 +18,12 @@ def data_dir(request):
 def test_distinct_subscribers(spark, data_dir):
     exact = """
         SELECT period, count(*), count(DISTINCT customer_id)
-        FROM (SELECT customer_id,
-                     unnest([strftime(start_date, '%Y-%m'), strftime(start_date, '%Y'), 'all']) period
+        FROM (SELECT customer_id, strftime(start_date, unnest(['%Y-%m', '%Y', 'all'])) AS period
               FROM subscriptions WHERE customer_id IS NOT NULL AND start_date IS NOT NULL)
         GROUP BY period
     """
     assert rows(retention.approx_distinct_subscribers(spark, data_dir)) == [
-        (period, row_count, pytest.approx(customers, rel=0.03, abs=1))
+        (period, row_count, approx(customers, rel=0.03, abs=1))
         for period, row_count, customers in rows(query_duckdb(data_dir, exact))
     ]
 
@@ -46,7 +46,7 @@ def test_regional_auc(spark, data_dir):
         WHERE subscription_count > 0 GROUP BY region
     """
     assert rows(baselines.approx_roc_auc_by_region(spark, data_dir)) == [
-        (region, sum(labels), labels.count(0), pytest.approx(pairwise_auc(scores, labels), abs=0.003))
+        (region, sum(labels), labels.count(0), approx(pairwise_auc(scores, labels), abs=0.003))
         for region, scores, labels in rows(query_duckdb(data_dir, scored))
     ]
 
@@ -60,7 +60,7 @@ def test_auc_estimate_with_many_rows_heavy_ties_and_a_missing_class(spark, scatt
     exact = rows(metrics.roc_auc(scored, "score", ["region"]))
     assert exact[2] == (2, 100_000, 0, None)
     assert rows(metrics.approx_roc_auc(scored, "score", ["region"])) == [
-        (*counts, pytest.approx(auc, abs=0.003)) for *counts, auc in exact
+        (*counts, approx(auc, abs=0.003)) for *counts, auc in exact
     ]
 
 

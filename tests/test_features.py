@@ -23,7 +23,7 @@ def people(spark, *regions):
 
 
 def vectors(encoded):
-    return [vector for _, vector in rows(encoded.select("customer_id", vector_to_array("features")))]
+    return [row[1] for row in rows(encoded.select("customer_id", vector_to_array("features")))]
 
 
 def test_dropped_features_still_drop_later_ones(correlated):
@@ -78,8 +78,8 @@ def test_a_formula_names_its_slots(spark):
 
 
 def test_stored_vectors_hold_the_listed_slots(spark, awkward_dir, tmp_path):
-    listed = features.feature_vectors(spark, awkward_dir, f"{tmp_path}/vectors")
-    stored = spark.read.parquet(f"{tmp_path}/vectors").withColumn("all", vector_to_array("features"))
+    listed = features.feature_vectors(spark, awkward_dir, f"{tmp_path}/out")
+    stored = spark.read.parquet(f"{tmp_path}/out").withColumn("all", vector_to_array("features"))
     cells = stored.selectExpr("*", "posexplode(all) AS (slot, slot_value)").where("slot_value != 0")
     assert stored.selectExpr("size(all)").distinct().count() == 1
     assert_same_rows(cells.select(*listed.drop("slot_name").columns), listed.drop("slot_name"))

@@ -8,6 +8,7 @@ import pytest
 
 from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.plans import baselines, campaigns, features, modelling
+from lapsewatch.plans.sql import statement
 from tests.support import pairwise_auc, query_duckdb, rows, stated
 
 LABELS = ["customer_id", "churned"]
@@ -46,9 +47,12 @@ def test_end_to_end(spark, sample_dir, tmp_path, train, validation):
     assert ChurnModel.is_saved(spark, f"{tmp_path}/model")
 
 
-def test_the_stored_forest_and_its_evaluation(spark, sample_dir, train, validation):
-    scores = dict(list(modelling.train_churn_forest(spark, sample_dir).toPandas().groupby("split_name")))
+def test_the_stored_forest_and_its_evaluation(spark, sample_dir, tmp_path, train, validation):
+    both = modelling.train_churn_forest(spark, sample_dir, str(tmp_path)).toPandas()
+    scores = dict(list(both.groupby("split_name")))
     later = scores["validation"]
+    again = modelling.score_with_stored_model(spark, sample_dir, str(tmp_path), date(2018, 8, 2))
+    assert_covers(later, again, again.columns)
     quality = modelling.evaluate_churn_forest(spark, sample_dir).first()
     assert_covers(scores["train"], train)
     assert_covers(later, validation)
@@ -88,6 +92,21 @@ def test_top_importances(spark, sample_dir):
     assert 0.5 < top.importance.sum() <= 1
 
 
+def test_a_formula_chooses_the_inputs(spark, awkward_dir):
+    def ranking(**options):
+        ranked = modelling.formula_feature_importances(spark, awkward_dir, **options).toPandas()
+        assert ranked.importance.sum() == pytest.approx(1)
+        return set(ranked.slot_name)
+
+    terms = ["inactive_now", "paid_share:tenure_days"]
+    assert ranking(terms=" + ".join(terms)) == set(terms)
+    assert ranking() & {"customer_id", "churned", "region_north", "street_id_3", "price_total"} == {
+        "region_north",
+        "street_id_3",
+        "price_total",
+    }
+
+
 def test_compared_models(spark, sample_dir, validation):
     models = modelling.compare_churn_models(spark, sample_dir).toPandas().groupby("model_name")
     assert set(models.groups) == {"forest", "boosted", "logistic"}
@@ -151,6 +170,20 @@ def test_call_lists_are_ranked_and_stored_by_date(spark, sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == len(earlier) + len(calls)
 
 
+def test_revenue_at_risk_weighs_earnings_by_the_call_lists_scores(spark, awkward_dir):
+    earnings = f"""
+        SELECT customer_id, coalesce(sum(total_price / (duration_days + 1)), 0) AS earns
+        FROM (SELECT DISTINCT * FROM ({statement("clean_subscriptions")}))
+        WHERE start_date <= '2019-02-02' AND end_date > '2019-02-02' GROUP BY ALL
+    """
+    calls = campaigns.score_current_customers(spark, awkward_dir).toPandas()
+    calls = calls.merge(query_duckdb(awkward_dir, earnings).to_pandas())
+    calls = calls.assign(one=1, at_risk=calls.earns * calls.probability)
+    totals = calls.groupby("region", dropna=False)[["one", "probability", "earns", "at_risk"]].sum()
+    regions = campaigns.revenue_at_risk(spark, awkward_dir).toPandas()
+    np.testing.assert_allclose(regions.set_index("region").sort_index(), totals)
+
+
 def test_backtest(spark, sample_dir, tmp_path):
     scores = campaigns.backtest_active_churn(spark, sample_dir, str(tmp_path)).toPandas()
     active = """

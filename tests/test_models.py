@@ -92,10 +92,11 @@ def test_the_first_trees_score_like_a_smaller_forest(spark, planted, model):
     steps = tree_paths.read_steps(spark, model.classifier)
     nested = tuning.nested_scores(vectors, steps, [5, 12], [3])
     trees = model.classifier.trees
-    expected = [
-        (row.customer_id, size, np.mean([t.predictProbability(row.features)[1] for t in trees[:size]]))
-        for row, size in product(vectors.collect(), (5, 12))
-    ]
+    votes = {
+        row.customer_id: [tree.predictProbability(row.features)[1] for tree in trees]
+        for row in vectors.collect()
+    }
+    expected = [(key, size, np.mean(votes[key][:size])) for key, size in product(votes, (5, 12))]
     actual = rows(nested.select("customer_id", "num_trees", "probability"))
     np.testing.assert_allclose(actual, sorted(expected))
 
@@ -127,7 +128,8 @@ def test_scrambling_hurts_only_the_features_that_matter(scattered, planted, mode
     measured = explanations.permutation_importance(model, planted)
     drops = dict(rows(measured.select("feature", "auc_drop")))
     scored = model.score(planted).toPandas()
-    assert measured.first().base_auc == pytest.approx(pairwise_auc(scored.probability, scored.churned))
+    base_auc = pairwise_auc(scored.probability, scored.churned)
+    assert measured.first().base_auc == pytest.approx(base_auc)
     assert drops["idle"] > 0.2 > drops["region"] > abs(drops["noise"])
     assert drops["constant"] == 0
 

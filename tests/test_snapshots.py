@@ -28,21 +28,20 @@ COMPLAINTS = [
     (4, 2, datetime(2017, 6, 1)),
     (5, 6, datetime(2018, 2, 2, 23, 59, 59)),
 ]
+TERM = "subscription_id customer_id start_date end_date"
+RAW = {
+    "customers": ("customer_id region street_id", CUSTOMERS),
+    "subscriptions": (f"{TERM} meals_regular meals_exceptional renewal_date", SUBSCRIPTIONS),
+    "complaints": ("complaint_id customer_id complaint_date", COMPLAINTS),
+}
 
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    def table(name, columns, values):
-        return raw_table(spark, name, *[dict(zip(columns.split(), row)) for row in values])
-
-    term = "subscription_id customer_id start_date end_date"
     return clean_customer_tables(
         {
-            "customers": table("customers", "customer_id region street_id", CUSTOMERS),
-            "subscriptions": table(
-                "subscriptions", f"{term} meals_regular meals_exceptional renewal_date", SUBSCRIPTIONS
-            ),
-            "complaints": table("complaints", "complaint_id customer_id complaint_date", COMPLAINTS),
+            name: raw_table(spark, name, *[dict(zip(columns.split(), row)) for row in values])
+            for name, (columns, values) in RAW.items()
         }
     )
 

@@ -37,7 +37,7 @@ def test_storing_never_overwrites(spark, tmp_path):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.text(',"\\\n\r\t #NA\x00﻿é🍲', min_size=1), min_size=30, max_size=100))
+@given(st.lists(st.text(',"\\\n\r\t #NA\x00\ufeffé🍲', min_size=1), min_size=30, max_size=100))
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     schema = "before string, place int, after string"
     written = small_table(spark, [(text, place, text) for place, text in enumerate(texts)], schema)
@@ -65,7 +65,7 @@ def test_bad_lines_are_quarantined_with_their_text(spark, tmp_path):
     # Made up for the test, and damaged on purpose.
     good = '1,2,2019-02-03 10:00:00,NA,Soup,3,NA,NA,1,"said ""no"", twice"'
     texts = [good, '2,2,"open quote', good.replace("02-03", "02-30"), "", "complaint_id,header"]
-    lines = [{"line_id": n, "file_name": "a.csv", "line_text": text} for n, text in enumerate(texts)]
+    lines = [{"line_id": n, "file_name": "a.csv", "line_text": t} for n, t in enumerate(texts)]
     loaded = complaint_files.load_lines(
         raw_table(spark, "complaint_file_lines", *lines), f"{tmp_path}/lines"
     )
@@ -86,14 +86,14 @@ def test_offending_ids_are_stored_with_their_rule(spark, awkward_dir, tmp_path):
 
 
 def test_archiving_a_month_again_replaces_only_that_month(spark, tmp_path):
-    def complaints(**times):
-        records = [{"complaint_id": int(key[1:]), "complaint_date": at} for key, at in times.items()]
+    def complaints(times):
+        records = [{"complaint_id": key, "complaint_date": at} for key, at in times.items()]
         return raw_table(spark, "complaints", *records)
 
     archive = FactArchive(spark, str(tmp_path))
     july, evening = datetime(2018, 7, 1), datetime(2018, 8, 2, 23, 59, 59)
-    archive.write("complaints", complaints(c1=july, c2=evening, c3=None))
-    archive.write("complaints", complaints(c4=evening, c5=datetime(2018, 8, 3), c3=None))
+    archive.write("complaints", complaints({1: july, 2: evening, 3: None}))
+    archive.write("complaints", complaints({3: None, 4: evening, 5: datetime(2018, 8, 3)}))
     everything = spark.read.parquet(f"{tmp_path}/complaints")
     assert rows(everything.select("complaint_id")) == [(1,), (3,), (4,), (5,)]
     assert rows(archive.read("complaints", date(2018, 8, 2)).select("complaint_id")) == [(1,), (4,)]

@@ -51,7 +51,7 @@ def one_crash(monkeypatch):
         (streams.stream_disputed_deliveries, "disputed_deliveries"),
     ],
 )
-def test_a_batch_that_runs_twice_counts_once(spark, awkward_dir, tmp_path, one_crash, job, statement):
+def test_a_repeated_batch_counts_once(spark, awkward_dir, tmp_path, one_crash, job, statement):
     with pytest.raises(StreamingQueryException, match="power cut"):
         job(spark, awkward_dir, str(tmp_path))
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), stated(awkward_dir, statement))
@@ -115,8 +115,8 @@ def test_either_side_of_a_dispute_may_arrive_first(spark, tmp_path, first):
     found = []
     for name in sorted(arrivals, key=lambda name: name != first):
         deliver(tmp_path / name, name, *arrivals[name])
-        disputed = complaints.disputed_deliveries(*feeds, subscriptions, f"{tmp_path}/job").catch_up()
-        found.append(rows(disputed.select("delivery_id")))
+        job = complaints.disputed_deliveries(*feeds, subscriptions, f"{tmp_path}/job")
+        found.append(rows(job.catch_up().select("delivery_id")))
     assert found == [[], [(1,), (2,)]]
 
 
