@@ -3,6 +3,7 @@
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, RFormula, StringIndexerModel, VectorAssembler
@@ -134,14 +135,19 @@ class FeatureLayout:
     def _indexes(self) -> dict[str, str]:
         return {name: f"_{name}_index" for name, values in self.dummies.items() if values}
 
-    def _index(self, frame: DataFrame) -> DataFrame:
-        """Number the listed values. All others share the next number, which gets no dummy.
+    @cached_property
+    def _indexers(self) -> dict[str, StringIndexerModel]:
+        """Values go by their slot names, because Spark ML does not accept empty text as a label."""
+        return {
+            name: StringIndexerModel.from_labels(
+                [slot.name for slot in self.slots if slot.feature == name], "_label", index, "keep"
+            )
+            for name, index in self._indexes.items()
+        }
 
-        Values go by their slot names, because Spark ML does not accept empty text as a label.
-        """
-        for name, index in self._indexes.items():
-            labels = [slot.name for slot in self.slots if slot.feature == name]
-            indexer = StringIndexerModel.from_labels(labels, "_label", index, handleInvalid="keep")
+    def _index(self, frame: DataFrame) -> DataFrame:
+        """Number the listed values. All others share the next number, which gets no dummy."""
+        for name, indexer in self._indexers.items():
             labelled = frame.selectExpr("*", f"'{name}=' || string(`{name}`) AS _label")
             frame = indexer.transform(labelled).drop("_label")
         return frame

@@ -10,7 +10,7 @@ from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.plans import _inputs
 from lapsewatch.sources.storage import new_folder
 from lapsewatch.sources.tables import read_table
-from lapsewatch.streaming import complaints, customers
+from lapsewatch.streaming import complaints, customers, disputes
 from lapsewatch.streaming.feeds import replay_table
 
 
@@ -69,7 +69,7 @@ def stream_disputed_deliveries(
     names = ("deliveries", "complaints")
     feeds = map_concurrently(spark, lambda name: replay_table(spark, data_dir, name, folder), names)
     subscriptions = read_table(spark, data_dir, "subscriptions")
-    return complaints.disputed_deliveries(*feeds, subscriptions, folder).catch_up()
+    return disputes.disputed_deliveries(*feeds, subscriptions, folder).catch_up()
 
 
 def stream_churn_scores(

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.concurrency import run_concurrently
 from lapsewatch.defaults import CUSTOMER, MISSING_TOKEN
 from lapsewatch.functions.aggregates import named, sums
 from lapsewatch.operators import events
 from lapsewatch.operators.cleaning import clean_complaints
-from lapsewatch.operators.profiles import subscription_owners
-from lapsewatch.sources import storage
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.tables import union_all
 from lapsewatch.streaming.job import StreamJob
@@ -77,47 +74,3 @@ def complaint_bursts(
     distinct = events.timed_complaints(complaints).dropDuplicates(["complaint_id"])
     updates = events.complaint_slots(distinct, gap_hours).writeStream.outputMode("update")
     return StreamJob(updates.foreachBatch(merge_episodes), path, bursts.read)
-
-
-def disputed_deliveries(
-    deliveries: DataFrame,
-    complaints: DataFrame,
-    subscriptions: DataFrame,
-    path: str,
-    within_hours: int = 48,
-) -> StreamJob:
-    """The deliveries whose customer complained within so many hours, whichever arrives first.
-
-    A stream-stream join would pair every delivery of a large account with all of its nearby
-    complaints. Instead each batch stores its deliveries and the first and last complaint per slot
-    of time, and matches what is new on either side with all that is stored on the other.
-    """
-    spark = deliveries.sparkSession
-    owners = storage.materialize(subscription_owners(subscriptions))
-    disputed = KeyedTable(spark, f"{path}/table", ["delivery_id"])
-    delivery = ["delivery_id", "subscription_id", "delivery_date"]
-
-    def match_batch(batch: DataFrame, batch_id: int) -> None:
-        def remember(rows: DataFrame, name: str) -> DataFrame:
-            numbered = rows.withColumn("batch_id", F.lit(batch_id))
-            return storage.replace_partitions(numbered, f"{path}/{name}", "batch_id")
-
-        arrived = batch.select(*delivery).dropna().distinct().join(owners, "subscription_id")
-        drops, slots = run_concurrently(
-            spark,
-            lambda: remember(arrived, "deliveries"),
-            lambda: remember(events.complaint_slots(batch, within_hours), "slots"),
-        )
-        is_new = F.col("batch_id") == batch_id
-        found = union_all(
-            events.disputed_deliveries(some_drops, some_slots, within_hours)
-            for some_drops, some_slots in (
-                (drops.where(is_new), slots),
-                (drops.where(~is_new), slots.where(is_new)),
-            )
-        )
-        rows = found.select("delivery_id", "subscription_id", CUSTOMER, "delivery_date")
-        disputed.upsert(rows.distinct())
-
-    arrivals = union_all([deliveries.select(*delivery), events.timed_complaints(complaints)])
-    return StreamJob(arrivals.writeStream.foreachBatch(match_batch), path, disputed.read)

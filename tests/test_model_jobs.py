@@ -43,7 +43,8 @@ def test_end_to_end(spark, sample_dir, tmp_path, train, validation):
     assert report["validation_quality"]["roc_auc"] == pytest.approx(auc(scores))
     assert auc(scores) > 0.85
     assert report["snapshot_rows"] == {"train": train.num_rows, "validation": validation.num_rows}
-    assert [len(report[part]) for part in ("settings", "top_features", "first_scores")] == [9, 10, 10]
+    assert len(report["settings"]) == 9
+    assert len(report["top_features"]) == len(report["first_scores"]) == 10
     assert ChurnModel.is_saved(spark, f"{tmp_path}/model")
 
 

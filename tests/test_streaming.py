@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from lapsewatch.plans import streams
 from lapsewatch.sources.keyed_table import KeyedTable
-from lapsewatch.streaming import complaints
+from lapsewatch.streaming import complaints, disputes
 from lapsewatch.streaming.feeds import read_feed, replay_table
 from tests.support import arrow_table, assert_same_rows, raw_table, rows, stated
 
@@ -115,7 +115,7 @@ def test_either_side_of_a_dispute_may_arrive_first(spark, tmp_path, first):
     found = []
     for name in sorted(arrivals, key=lambda name: name != first):
         deliver(tmp_path / name, name, *arrivals[name])
-        job = complaints.disputed_deliveries(*feeds, subscriptions, f"{tmp_path}/job")
+        job = disputes.disputed_deliveries(*feeds, subscriptions, f"{tmp_path}/job")
         found.append(rows(job.catch_up().select("delivery_id")))
     assert found == [[], [(1,), (2,)]]
 
