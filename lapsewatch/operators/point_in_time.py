@@ -35,6 +35,16 @@ def for_each_day(frame: DataFrame, days: Sequence[date]) -> DataFrame:
     return frame.withColumn(AS_OF, day)
 
 
+def per_day_and_customer(dated: DataFrame, days: Sequence[date], measures: Measures) -> DataFrame:
+    """Aggregate the rows of :func:`for_each_day`.
+
+    A single day is kept out of the shuffle key, so that joins on the customer reuse the shuffle.
+    """
+    if len(set(days)) > 1:
+        return dated.groupBy(AS_OF, CUSTOMER).agg(*named(measures))
+    return dated.groupBy(CUSTOMER).agg(*named(measures)).select(F.lit(days[0]).alias(AS_OF), "*")
+
+
 def labelled_subscribers(
     subscriptions: DataFrame,
     days: Sequence[date],
@@ -57,20 +67,23 @@ def labelled_subscribers(
         for name in subscriptions.columns
         if name != CUSTOMER
     }
-    bounded_end = F.when(F.col("_start") <= horizon, F.col("_end"))
-    labels = {
+    outlook = {
         "_subscribed": f"bool_or({started})",
-        LABEL: inactive_on(F.max("_end"), horizon),
-        BOUNDED_LABEL: inactive_on(F.max(bounded_end), horizon),
+        "_last_end": "max(_end)",
+        "_bounded_end": F.max(F.when(F.col("_start") <= horizon, F.col("_end"))),
+    }
+    labels = {
+        LABEL: inactive_on(F.col("_last_end"), horizon),
+        BOUNDED_LABEL: inactive_on(F.col("_bounded_end"), horizon),
     }
     return (
         for_each_day(with_customer(subscriptions), days)
         .selectExpr("*", "start_date AS _start", "end_date AS _end")
         .withColumns(known)
-        .groupBy(AS_OF, CUSTOMER)
-        .agg(*named(measures or {}), *named(labels))
+        .transform(per_day_and_customer, days, {**(measures or {}), **outlook})
         .where("_subscribed")
-        .drop("_subscribed")
+        .withColumns(labels)
+        .drop(*outlook)
     )
 
 

@@ -18,6 +18,7 @@ from lapsewatch.operators.point_in_time import (
     as_of_filter,
     for_each_day,
     labelled_subscribers,
+    per_day_and_customer,
     with_customer,
 )
 from lapsewatch.operators.profiles import COMPLAINT_FEATURES, DATE_FEATURES, SUBSCRIPTION_FEATURES
@@ -68,12 +69,8 @@ def snapshots(
         tables.subscriptions, days, SUBSCRIPTION_FEATURES, horizon_months
     ).withColumns(flags | {LABEL: F.col(BOUNDED_LABEL if bounded else LABEL)})
     complaints = as_of_filter(with_customer(tables.complaints), "complaint_date", max(days))
-    complainers = (
-        for_each_day(complaints, days)
-        .where(f"date(complaint_date) <= {AS_OF}")
-        .groupBy(*keys)
-        .agg(*named(COMPLAINT_FEATURES))
-    )
+    made_by_then = for_each_day(complaints, days).where(f"date(complaint_date) <= {AS_OF}")
+    complainers = per_day_and_customer(made_by_then, days, COMPLAINT_FEATURES)
     customers = for_each_day(tables.customers, days)
     left = subscribers.join(customers, keys, "left").alias("subscriber")
     right = complainers.join(customers, keys, "left").alias("complainer")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.defaults import LABEL, TRAIN_DAY, VALIDATION_DAY
 from lapsewatch.functions.aggregates import conditional_share, named, sum_or_zero
-from lapsewatch.functions.temporal import inactive_on, inactivity_flags
+from lapsewatch.functions.temporal import inactivity_flags
 from lapsewatch.models import metrics
 from lapsewatch.models.baseline import logistic_coefficients
 from lapsewatch.operators import profiles
@@ -15,16 +15,11 @@ from lapsewatch.operators.point_in_time import AS_OF, labelled_subscribers
 from lapsewatch.plans import _inputs
 from lapsewatch.sources.tables import read_table, small_table
 
-# Days since the last subscription ended, negative while it is running.
-RECENCY = {"recency": f"datediff({AS_OF}, max(end_date))"}
-
 
 def baseline_roc_auc(spark: SparkSession, data_dir: str, as_of: date = VALIDATION_DAY) -> DataFrame:
     """The exact ROC AUC of recency, of the unpaid share and of the number of complaints."""
-    measures = RECENCY | {"unpaid_share": conditional_share(profiles.IS_UNPAID, "subscription_id")}
-    names = [*measures, "complaint_count"]
-    customers = _with_complaints(spark, data_dir, as_of, measures)
-    scores = customers.unpivot(LABEL, names, "score_name", "score")
+    names = ["recency", "unpaid_share", "complaint_count"]
+    scores = _simple_scores(spark, data_dir, as_of).unpivot(LABEL, names, "score_name", "score")
     return (
         small_table(spark, zip(names), "score_name string")
         .join(metrics.roc_auc(scores, "score", ["score_name"]), "score_name", "left")
@@ -36,26 +31,22 @@ def rule_hard_label_auc(
     spark: SparkSession, data_dir: str, as_of: date = VALIDATION_DAY
 ) -> DataFrame:
     """Judge the three inactivity flags as yes-or-no predictions of churn."""
-    months = (0, 6, 12)
-    flags = inactivity_flags(F.max("end_date"), F.col(AS_OF), months)
-    customers = labelled_subscribers(read_table(spark, data_dir, "subscriptions"), [as_of], flags)
-    return metrics.compare_rules(customers, "months_back", dict(zip(months, flags, strict=True)))
+    rules = {0: "inactive_now", 6: "inactive_6m", 12: "inactive_12m"}
+    return metrics.compare_rules(_subscribers(spark, data_dir, as_of), "months_back", rules)
 
 
 def recency_roc_curve(
     spark: SparkSession, data_dir: str, as_of: date = VALIDATION_DAY
 ) -> DataFrame:
     """The full ROC and precision curve of recency, to choose a threshold for action."""
-    customers = labelled_subscribers(read_table(spark, data_dir, "subscriptions"), [as_of], RECENCY)
-    return metrics.roc_curve(customers, "recency")
+    return metrics.roc_curve(_subscribers(spark, data_dir, as_of), "recency")
 
 
 def churn_lift_deciles(
     spark: SparkSession, data_dir: str, as_of: date = VALIDATION_DAY
 ) -> DataFrame:
     """How many churners a campaign reaches in each tenth of the customers, ranked by recency."""
-    customers = labelled_subscribers(read_table(spark, data_dir, "subscriptions"), [as_of], RECENCY)
-    return metrics.lift_deciles(customers, "recency")
+    return metrics.lift_deciles(_subscribers(spark, data_dir, as_of), "recency")
 
 
 def approx_roc_auc_by_region(
@@ -72,19 +63,28 @@ def churn_logistic_baseline(
     spark: SparkSession, data_dir: str, train_day: date = TRAIN_DAY
 ) -> DataFrame:
     """The coefficients of a logistic churn model with four inputs, fitted to convergence."""
-    measures = profiles.subscription_features("last_end", "paid_share", "subscription_count")
     inputs = {
-        "inactive_now": inactive_on(F.col("last_end"), F.col(AS_OF)),
+        "inactive_now": "inactive_now",
         "paid_share": "paid_share",
         "log_subscriptions": "log1p(subscription_count)",
         "log_complaints": "log1p(complaint_count)",
     }
-    customers = _with_complaints(spark, data_dir, train_day, measures)
+    customers = _simple_scores(spark, data_dir, train_day)
     return logistic_coefficients(customers.select(*named(inputs), LABEL), list(inputs))
 
 
-def _with_complaints(spark: SparkSession, data_dir: str, as_of: date, measures: dict) -> DataFrame:
+def _subscribers(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    """Labelled subscribers. ``recency`` is the days since the last end, negative while running."""
+    measures = profiles.subscription_features("last_end", "paid_share", "subscription_count")
+    measures["unpaid_share"] = conditional_share(profiles.IS_UNPAID, "subscription_id")
     subscriptions = read_table(spark, data_dir, "subscriptions")
+    return (
+        labelled_subscribers(subscriptions, [as_of], measures)
+        .withColumn("recency", F.datediff(AS_OF, "last_end"))
+        .withColumns(inactivity_flags(F.col("last_end"), F.col(AS_OF)))
+    )
+
+
+def _simple_scores(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     complaints = read_table(spark, data_dir, "complaints")
-    customers = labelled_subscribers(subscriptions, [as_of], measures)
-    return profiles.with_complaint_count(customers, complaints, as_of)
+    return profiles.with_complaint_count(_subscribers(spark, data_dir, as_of), complaints, as_of)

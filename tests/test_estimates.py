@@ -18,7 +18,8 @@ def data_dir(request):
 def test_distinct_subscribers(spark, data_dir):
     exact = """
         SELECT period, count(*), count(DISTINCT customer_id)
-        FROM (SELECT customer_id, strftime(start_date, unnest(['%Y-%m', '%Y', 'all'])) AS period
+        FROM (SELECT customer_id, strftime(start_date, '%Y-%m') AS month,
+                     unnest([month, month[:4], 'all']) AS period
               FROM subscriptions WHERE customer_id IS NOT NULL AND start_date IS NOT NULL)
         GROUP BY period
     """

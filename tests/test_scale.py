@@ -81,8 +81,9 @@ def test_a_profile_is_one_pruned_scan_and_one_shuffle(tables):
     assert "feedback_desc" not in plan
 
 
-def test_both_snapshots_come_from_one_scan_of_each_fact_table(tables):
-    plan = physical_plan(snapshots.out_of_time_split(tables, SPLITS))
+@pytest.mark.parametrize("splits", [{"train": TRAIN_DAY}, SPLITS])
+def test_snapshots_scan_and_shuffle_each_fact_table_once(tables, splits):
+    plan = physical_plan(snapshots.out_of_time_split(tables, splits))
     assert (plan.count("subscriptions.parquet"), plan.count("complaints.parquet")) == (1, 1)
     assert plan.count("Exchange") == plan.count("FileScan")
     assert "Python" not in plan
@@ -91,6 +92,7 @@ def test_both_snapshots_come_from_one_scan_of_each_fact_table(tables):
 def test_top_customers_are_cut_before_the_shuffle_by_region(spark, sample_dir):
     plan = physical_plan(campaigns.top_lapsed_customers(spark, sample_dir))
     assert "row_number(), 10, Partial" in plan
+    assert plan.count("Exchange") == 3
 
 
 def test_reading_the_archive_skips_later_months(spark, awkward_dir):
