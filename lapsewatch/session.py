@@ -4,8 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 
 SETTINGS = {
     # Recording where each column expression was written costs a dozen calls to the JVM.
@@ -20,19 +19,29 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A stream's state grows with the customers and need not fit in memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+}
+
+# Without Hadoop's native library, the defaults start several processes per checkpoint file.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or return the running one. ``settings`` override the defaults above.
-
-    On a cluster, streams keep their state in RocksDB unless another store was chosen, because that
-    state grows with the customers and need not fit in memory.
-    """
+    """Start a session, or return the running one. ``settings`` override the defaults above."""
     builder = SparkSession.builder.appName("lapsewatch").config(map=SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if not is_local(spark) and spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    for name, value in (LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from lapsewatch.session import open_session
 from tests.awkward_tables import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import SCATTERED, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,12 +26,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def scattered(spark):
-    """Plan small tables like large ones: no broadcast joins, and shuffles keep all partitions."""
-    unmerged = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, unmerged):
+    with settings(spark, SCATTERED):
         yield
 
 

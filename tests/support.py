@@ -16,6 +16,12 @@ from pyspark.sql.types import StructType
 from lapsewatch.plans.sql import statement
 from lapsewatch.sources.schemas import SCHEMAS
 
+# Plans small tables like large ones: no broadcast joins, and shuffles keep all their partitions.
+SCATTERED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def arrow_table(name: str, records: Iterable[Mapping]) -> pa.Table:
     """A raw table from dicts; columns that a dict leaves out are null."""
