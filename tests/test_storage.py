@@ -1,5 +1,6 @@
 """Stored tables: what they hold, and how they come through reruns and stops."""
 
+import json
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -61,6 +62,21 @@ def test_csv_columns_in_another_order_fail_the_read(spark, tmp_path):
         csv_files.load_tables(spark, str(tmp_path), ["customers"])["customers"].collect()
 
 
+def test_an_export_with_other_names_is_loaded_through_a_mapping(spark, tmp_path):
+    def load(**columns):
+        mapping = {"deliveries": {"file": "Drops.csv", "columns": columns}}
+        (tmp_path / "mapping.json").write_text(json.dumps(mapping))
+        return csv_files.load_tables(spark, str(tmp_path), ["deliveries"])["deliveries"]
+
+    (tmp_path / "Drops.csv").write_text("Kind,Van,No.,When\nNA,a,1,NA\nlocker,b,2,2018-12-01\n")
+    assert rows(load(delivery_id="No.", delivery_date="When", delivery_class="Kind")) == [
+        (1, None, None, "NA"),
+        (2, None, datetime(2018, 12, 1), "locker"),
+    ]
+    with pytest.raises(ValueError, match="van_id"):
+        load(van_id="Van")
+
+
 def test_bad_lines_are_quarantined_with_their_text(spark, tmp_path):
     # Made up for the test, and damaged on purpose.
     good = '1,2,2019-02-03 10:00:00,NA,Soup,3,NA,NA,1,"said ""no"", twice"'
