@@ -1,11 +1,10 @@
 """A Spark session with the settings that suit these jobs. The jobs work in any other as well."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
 SETTINGS = {
     # Recording where each column expression was written costs a dozen calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -19,32 +18,31 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# A stream's state grows with the customers and need not fit in memory.
-CLUSTER_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-}
-
-# Without Hadoop's native library, the defaults start several processes per checkpoint file.
-LOCAL_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or return the running one. ``settings`` override the defaults above."""
     builder = SparkSession.builder.appName("lapsewatch").config(map=SETTINGS | dict(settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in (LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS).items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a block, and put them back as they were."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

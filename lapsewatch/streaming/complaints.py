@@ -16,8 +16,9 @@ def cleaned_complaints(complaints: DataFrame, path: str) -> StreamJob:
     """Append each complaint once, cleaned, to a Parquet table. The state holds only ids."""
     cleaned = clean_complaints(complaints).dropDuplicates(["complaint_id"])
     writer = cleaned.writeStream.format("parquet").option("path", f"{path}/table")
-    reader = complaints.sparkSession.read.schema(cleaned.schema)
-    return StreamJob(writer, path, lambda: reader.parquet(f"{path}/table"))
+    spark = complaints.sparkSession
+    reader = spark.read.schema(cleaned.schema)
+    return StreamJob(spark, writer, path, lambda: reader.parquet(f"{path}/table"))
 
 
 def daily_counts(
@@ -50,7 +51,7 @@ def daily_counts(
     dated = complaints.where("complaint_date IS NOT NULL").selectExpr(
         CUSTOMER, "date(complaint_date) AS complaint_day", "solution_type_id", "loaded_on"
     )
-    return StreamJob(dated.writeStream.foreachBatch(add_batch), path, table.read)
+    return StreamJob(table.spark, dated.writeStream.foreachBatch(add_batch), path, table.read)
 
 
 def complaint_bursts(
@@ -73,4 +74,4 @@ def complaint_bursts(
 
     distinct = events.timed_complaints(complaints).dropDuplicates(["complaint_id"])
     updates = events.complaint_slots(distinct, gap_hours).writeStream.outputMode("update")
-    return StreamJob(updates.foreachBatch(merge_episodes), path, bursts.read)
+    return StreamJob(spark, updates.foreachBatch(merge_episodes), path, bursts.read)

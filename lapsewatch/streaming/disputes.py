@@ -60,7 +60,7 @@ def disputed_deliveries(
         disputed.upsert(rows.distinct())
 
     arrivals = union_all([deliveries.select(*_DELIVERY), events.timed_complaints(complaints)])
-    return StreamJob(arrivals.writeStream.foreachBatch(match_batch), path, disputed.read)
+    return StreamJob(spark, arrivals.writeStream.foreachBatch(match_batch), path, disputed.read)
 
 
 def _days(time: str) -> Column:

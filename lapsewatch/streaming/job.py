@@ -2,32 +2,67 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lapsewatch.session import is_local, temporary_settings
 from lapsewatch.sources.keyed_table import KeyedTable
 
+_PACKAGE = "org.apache.spark.sql.execution.streaming"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# The state grows with the customers and need not fit in memory.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
+}
+
+# On a local disk, Spark's own choice starts several processes for every checkpoint file.
+LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to run. Its checkpoint and its tables lie under ``path``."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     path: str
     read: Callable[[], DataFrame]
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Follow the stream until the query is stopped."""
-        return self._checkpointed().trigger(processingTime=every).start()
+        return self._start(self.writer.trigger(processingTime=every))
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the stored result."""
-        self._checkpointed().trigger(availableNow=True).start().awaitTermination()
+        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
         return self.read()
 
-    def _checkpointed(self) -> DataStreamWriter:
-        return self.writer.option("checkpointLocation", f"{self.path}/checkpoint")
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        # A query takes its own copy of the session's settings as it starts.
+        with _starting, temporary_settings(self.spark, stream_settings(self.spark)):
+            return writer.start(checkpointLocation=f"{self.path}/checkpoint")
+
+
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The defaults above that the session has not overruled.
+
+    Spark never merges partitions of state, so one machine also gets at most one per core.
+    """
+    defaults = LOCAL_DEFAULTS if is_local(spark) else CLUSTER_DEFAULTS
+    settings = {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and int(spark.conf.get(_PARTITIONS)) > cores:
+        settings[_PARTITIONS] = str(cores)
+    return settings
 
 
 def upsert_changes(
@@ -44,4 +79,4 @@ def upsert_changes(
     table = KeyedTable(aggregate.sparkSession, f"{path}/table", [key])
     updates = aggregate.writeStream.outputMode("update")
     writer = updates.foreachBatch(lambda changed, _: table.upsert(finish(changed)))
-    return StreamJob(writer, path, table.read)
+    return StreamJob(table.spark, writer, path, table.read)

@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from lapsewatch.session import open_session
+from lapsewatch.session import open_session, temporary_settings
 from tests.awkward_tables import awkward_tables
-from tests.support import SCATTERED, settings, write_tables
+from tests.support import SCATTERED, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def scattered(spark):
-    with settings(spark, SCATTERED):
+    with temporary_settings(spark, SCATTERED):
         yield
 
 

@@ -70,6 +70,15 @@ def test_streamed_scores_equal_batch_scores_after_a_crash(spark, awkward_dir, tm
     assert scores["probability"].equals(scores["batch_probability"])
 
 
+def test_on_a_cluster_state_goes_to_rocksdb(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("lapsewatch.streaming.job.is_local", lambda _: False)
+    settings_before = spark.conf.getAll
+    status = streams.stream_subscription_status(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(status, stated(awkward_dir, "subscription_status"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.getAll == settings_before
+
+
 def test_a_complaint_that_returns_after_a_restart_is_stored_once(spark, tmp_path):
     def run():
         feed = read_feed(spark, "complaints", f"{tmp_path}/inbox")
