@@ -6,8 +6,7 @@ from pytest import approx
 from lapsewatch.models import metrics
 from lapsewatch.operators import sketches
 from lapsewatch.plans import baselines, features, retention
-from lapsewatch.plans.sql import statement
-from tests.support import pairwise_auc, query_duckdb, rows, stated
+from tests.support import pairwise_auc, rows, stated
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -16,16 +15,9 @@ def data_dir(request):
 
 
 def test_distinct_subscribers(spark, data_dir):
-    exact = """
-        SELECT period, count(*), count(DISTINCT customer_id)
-        FROM (SELECT customer_id, strftime(start_date, '%Y-%m') AS month,
-                     unnest([month, month[:4], 'all']) AS period
-              FROM subscriptions WHERE customer_id IS NOT NULL AND start_date IS NOT NULL)
-        GROUP BY period
-    """
     assert rows(retention.approx_distinct_subscribers(spark, data_dir)) == [
         (period, row_count, approx(customers, rel=0.03, abs=1))
-        for period, row_count, customers in rows(query_duckdb(data_dir, exact))
+        for period, row_count, customers in rows(stated(data_dir, "exact_distinct_subscribers"))
     ]
 
 
@@ -42,14 +34,13 @@ def test_feature_bins(spark, data_dir):
 
 
 def test_regional_auc(spark, data_dir):
-    scored = f"""
-        SELECT region, list(-price_total), list(churned) FROM ({statement("validation_snapshot")})
-        WHERE subscription_count > 0 GROUP BY region
-    """
-    assert rows(baselines.approx_roc_auc_by_region(spark, data_dir)) == [
-        (region, sum(labels), labels.count(0), approx(pairwise_auc(scores, labels), abs=0.003))
-        for region, scores, labels in rows(query_duckdb(data_dir, scored))
-    ]
+    known = stated(data_dir, "validation_snapshot").to_pandas().query("subscription_count > 0")
+    estimates = rows(baselines.approx_roc_auc_by_region(spark, data_dir))
+    assert len(estimates) == known.region.nunique(dropna=False)
+    for region, churners, stayers, estimate in estimates:
+        theirs = known[known.region.isin([region])]
+        assert (churners, churners + stayers) == (theirs.churned.sum(), len(theirs))
+        assert estimate == approx(pairwise_auc(-theirs.price_total, theirs.churned), abs=0.003)
 
 
 def test_auc_estimate_with_many_rows_heavy_ties_and_a_missing_class(spark, scattered):

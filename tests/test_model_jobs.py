@@ -1,17 +1,18 @@
 """The model jobs on realistic tables: whom they score, and how well on held-out customers."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 
 from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.plans import baselines, campaigns, features, modelling
-from lapsewatch.plans.sql import statement
-from tests.support import pairwise_auc, query_duckdb, rows, stated
+from tests.awkward_tables import awkward_tables
+from tests.support import pairwise_auc, rows, stated, write_tables
 
 LABELS = ["customer_id", "churned"]
+IS_TRAIN = "split_name = 'train'"
 
 
 def auc(scores):
@@ -63,6 +64,19 @@ def test_the_stored_forest_and_its_evaluation(spark, sample_dir, tmp_path, train
     assert quality.true_positives == (later.prediction & later.churned).sum()
 
 
+def test_facts_after_the_training_day_never_reach_the_model(spark, awkward_dir, tmp_path):
+    tables = awkward_tables()
+    later = {"complaint_date": datetime(2018, 5, 1), "product_id": "7"}
+    newcomers = range(1_000, 1_200)
+    tables["customers"] += [{"customer_id": key, "region": "east"} for key in newcomers]
+    tables["complaints"] += [
+        later | {"complaint_id": -key, "customer_id": key} for key in (*range(1, 99), *newcomers)
+    ]
+    assert rows(modelling.train_churn_forest(spark, awkward_dir).where(IS_TRAIN)) == rows(
+        modelling.train_churn_forest(spark, write_tables(tmp_path, **tables)).where(IS_TRAIN)
+    )
+
+
 def test_cross_validation(spark, sample_dir, train):
     scores = modelling.cross_validate_forest(spark, sample_dir).toPandas()
     folds = [fold for _, fold in scores.groupby("fold")]
@@ -160,44 +174,29 @@ def test_call_lists_are_ranked_and_stored_by_date(spark, sample_dir, tmp_path):
         return campaigns.score_current_customers(spark, sample_dir, str(tmp_path), day).toPandas()
 
     earlier, _, calls = run(date(2019, 1, 2)), run(date(2019, 2, 2)), run(date(2019, 2, 2))
-    active = """SELECT customer_id, max(end_date) AS last_end FROM subscriptions
-                WHERE start_date <= '2019-02-02' AND end_date > '2019-02-02'
-                  AND customer_id IS NOT NULL GROUP BY ALL"""
     by_risk = calls.sort_values(["probability", "customer_id"], ascending=[False, True])
     risk_if_ending = calls.groupby(calls.last_end <= date(2019, 8, 2)).probability.mean()
-    assert_covers(calls, query_duckdb(sample_dir, active), ["customer_id", "last_end"])
+    assert_covers(calls, stated(sample_dir, "current_customers"), list(calls.columns[:3]))
     assert (by_risk.groupby("region", dropna=False).cumcount() + 1 == by_risk.region_rank).all()
     assert risk_if_ending[True] > 2 * risk_if_ending[False]
     assert spark.read.parquet(str(tmp_path)).count() == len(earlier) + len(calls)
 
 
 def test_revenue_at_risk_weighs_earnings_by_the_call_lists_scores(spark, awkward_dir):
-    earnings = f"""
-        SELECT customer_id, coalesce(sum(total_price / (duration_days + 1)), 0) AS earns
-        FROM (SELECT DISTINCT * FROM ({statement("clean_subscriptions")}))
-        WHERE start_date <= '2019-02-02' AND end_date > '2019-02-02' GROUP BY ALL
-    """
     calls = campaigns.score_current_customers(spark, awkward_dir).toPandas()
-    calls = calls.merge(query_duckdb(awkward_dir, earnings).to_pandas())
-    calls = calls.assign(one=1, at_risk=calls.earns * calls.probability)
-    totals = calls.groupby("region", dropna=False)[["one", "probability", "earns", "at_risk"]].sum()
+    calls = calls.merge(stated(awkward_dir, "current_customers").to_pandas())
+    calls = calls.assign(one=1, at_risk=calls.daily_revenue * calls.probability)
+    measures = ["one", "probability", "daily_revenue", "at_risk"]
+    totals = calls.groupby("region", dropna=False)[measures].sum()
     regions = campaigns.revenue_at_risk(spark, awkward_dir).toPandas()
     np.testing.assert_allclose(regions.set_index("region").sort_index(), totals)
 
 
 def test_backtest(spark, sample_dir, tmp_path):
     scores = campaigns.backtest_active_churn(spark, sample_dir, str(tmp_path)).toPandas()
-    active = """
-        SELECT as_of, customer_id,
-               (count(*) FILTER (start_date <= as_of + INTERVAL 6 MONTH
-                                 AND end_date > as_of + INTERVAL 6 MONTH) = 0)::INTEGER AS churned
-        FROM (SELECT *, unnest(['2017-08-02', '2018-02-02', '2018-08-02'])::DATE AS as_of
-              FROM subscriptions WHERE customer_id IS NOT NULL)
-        GROUP BY ALL HAVING bool_or(start_date <= as_of AND end_date > as_of)
-    """
     areas = [auc(day) for _, day in scores.groupby("as_of")]
     reported = json.loads((tmp_path / "report.json").read_text())["quality"]
-    assert_covers(scores, query_duckdb(sample_dir, active), ["as_of", *LABELS])
+    assert_covers(scores, stated(sample_dir, "backtest_labels"), ["as_of", *LABELS])
     assert [day["roc_auc"] for day in reported] == pytest.approx(areas)
     assert min(areas) > 0.7
 
@@ -223,12 +222,11 @@ def test_the_logistic_baseline_is_the_minimum_that_newtons_method_finds(spark, r
 
 def test_segments_are_settled_and_tight(spark, sample_dir):
     customers = campaigns.customer_segments(spark, sample_dir).toPandas()
-    base = stated(sample_dir, "customer_base_table")
+    measures = stated(sample_dir, "segment_measures")
     points = np.log1p(customers.drop(columns=["customer_id", "segment"]).astype(float))
     points = (points - points.mean()) / points.std(ddof=0)
     means = points.groupby(customers.segment).mean().to_numpy()
     distances = ((points.to_numpy()[:, None] - means) ** 2).sum(axis=2)
-    counts = ["customer_id", "subscription_count", "complaint_count"]
-    assert_covers(customers, base.filter(base["last_end"].is_valid()), counts)
+    assert_covers(customers, measures, measures.schema.names)
     assert (distances.argmin(axis=1) == customers.segment).mean() > 0.99
     assert distances.min(axis=1).sum() < 0.4 * points.size
