@@ -28,7 +28,9 @@ def permutation_importance(model: ChurnModel, labelled: DataFrame, seed: int = S
     shuffled = materialize(row_numbers(rows, "place", at_random))
     customers = max(shuffled.count(), 1)
     distance = random.Random(seed).randint(1, max(customers - 1, 1))
-    donors = shuffled.withColumn("place", (F.col("place") - 1 + distance) % customers + 1)
+    # The donors are all customers, so they are never broadcast, whatever their estimated size.
+    moved_on = (F.col("place") - 1 + distance) % customers + 1
+    donors = shuffled.withColumn("place", moved_on).hint("merge")
     values = [
         f"IF(variant = {number}, donor.`{name}`, own.`{name}`) AS `{name}`"
         for number, name in enumerate(features)
@@ -37,7 +39,7 @@ def permutation_importance(model: ChurnModel, labelled: DataFrame, seed: int = S
     variants = (
         spread(shuffled, "place")
         .alias("own")
-        .join(donors.hint("merge").alias("donor"), "place")
+        .join(donors.alias("donor"), "place")
         .withColumn("variant", F.expr(f"explode(sequence(0, {unchanged}))"))
         .selectExpr("variant", f"own.{LABEL}", *values)
     )

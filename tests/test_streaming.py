@@ -119,11 +119,12 @@ def test_either_side_of_a_dispute_may_arrive_first(spark, tmp_path, first):
     owners = [{"subscription_id": key, "customer_id": key} for key in seconds_later]
     for name in arrivals:
         deliver(tmp_path / name, name)
-    feeds = [read_feed(spark, name, f"{tmp_path}/{name}") for name in arrivals]
+    feeds = [read_feed(spark, name, f"{tmp_path}/{name}", files_per_batch=1) for name in arrivals]
     subscriptions = raw_table(spark, "subscriptions", *owners)
     found = []
     for name in sorted(arrivals, key=lambda name: name != first):
-        deliver(tmp_path / name, name, *arrivals[name])
+        for record in arrivals[name]:
+            deliver(tmp_path / name, name, record)
         job = disputes.disputed_deliveries(*feeds, subscriptions, f"{tmp_path}/job")
         found.append(rows(job.catch_up().select("delivery_id")))
     assert found == [[], [(1,), (2,)]]
