@@ -5,7 +5,8 @@ Paths go through Hadoop's file system layer, so any store that Spark can write t
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/lapsewatch/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in the shared folder, and remove it again when the block ends."""
+    folder = new_folder(spark, purpose)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows once and checkpoint them to the shared folder."""
     spark = frame.sparkSession
@@ -64,6 +77,12 @@ def replace_partition(frame: DataFrame, path: str, column: str, value: object) -
     return table.where(F.col(column) == value).drop(column)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system named, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
