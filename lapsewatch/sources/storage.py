@@ -5,7 +5,7 @@ Paths go through Hadoop's file system layer, so any store that Spark can write t
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,26 @@ def store(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return _read_back(frame, path)
 
 
+def make_once(spark: SparkSession, path: str, make: Callable[[str], object]) -> None:
+    """Unless the path exists, have ``make`` fill a new folder and give that the path's name.
+
+    A run that stops halfway leaves nothing at the path, so the next one starts this step afresh.
+    """
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        return
+    draft = f"{location.getParent().toString()}/draft-{uuid.uuid4().hex}"
+    make(draft)
+    if not file_system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"could not move {draft} to {path}")
+
+
+def store_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table at the path, computed and written first if it is not there yet."""
+    make_once(spark, path, lambda draft: compute().write.parquet(draft))
+    return spark.read.parquet(path)
+
+
 def replace_partitions(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write the partitions that occur in ``frame``, keep the others, and return the whole table."""
     if not partition_by:
