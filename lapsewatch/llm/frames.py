@@ -44,9 +44,9 @@ def restored(frame: DataFrame, **added: Column) -> DataFrame:
     return frame.select(row.alias("carried")).select("carried.*")
 
 
-def row_key(id_column: str, content_column: str) -> Column:
+def row_key(id_column: str, content: Column | str) -> Column:
     """A short join key that tells rows apart even where ids are null or repeated."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(content_column).alias("content"))
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(content).alias("content"))
 
 
 def once(value: Column) -> Column:

@@ -1,11 +1,27 @@
 """Each corpus operator applied to a whole stored table, with the settings used in production."""
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import mixing, packing, quality, sharding, tokenizing
+from lapsewatch.llm import (
+    embedding_dedup,
+    jaccard,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    sharding,
+    tokenizing,
+    toxicity,
+    url_filter,
+)
+from lapsewatch.llm.url_filter import Rule
+from lapsewatch.llm.warc.archive import read_captures, write_archives
+from lapsewatch.llm.warc.capture_index import CaptureIndex
+from lapsewatch.sources.storage import new_folder
 from lapsewatch.sources.tables import table_path
 
 SOURCE_EXPONENT = 0.5
@@ -14,6 +30,14 @@ RECORD_OVERHEAD_BYTES = 16
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 SEQUENCE = packing.Capacity(tokens=4096)
+HOLD_OUT_ONE_IN = 5
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +45,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score the documents with a model learned from their labels, but for the held-out fifth."""
+    model = toxicity.fit_toxicity(docs, labels.where(~_is_held_out()))
+    return toxicity.score_toxicity(docs, model)
+
+
 def mix(docs: DataFrame) -> DataFrame:
     """One epoch in which each source's share of the text follows the square root of its size."""
     weights = mixing.tempered_weights(docs, SOURCE_EXPONENT, _text_bytes())
@@ -47,6 +77,28 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs, quality.language_references(docs)).drop("lang", "text")
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive and index the pages, then look up every URL and account for the record it leads to."""
+    folder, now = output or new_folder(spark, "web-archive"), datetime.now(UTC)
+    pages = read_corpus_table(spark, data_dir, "pages")
+    captures = write_archives(pages, f"{folder}/records", now)
+    index = CaptureIndex.build(captures, f"{folder}/index", now)
+    return read_captures(index.find_urls(pages), f"{folder}/records").select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _is_held_out().alias("held_out")
+    return judge_toxicity(docs, labels).select("doc_id", held_out, "score", "predicted")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size, checksum, shard and slot, and its shard once there is one more."""
     manifest = read_corpus_table(spark, data_dir, "documents").select(
@@ -59,6 +111,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.withColumn("grown_shard", sharding.rendezvous_shard("doc_id", SHARDS + 1))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the rule that fits it, and its verdict by rule or by alias."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    aliases = url_filter.crawl_aliases(pages)
+    return url_filter.filter_urls(pages.select("page_id", "url"), URL_RULES, aliases).drop("url")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, by a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard.jaccard_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -67,5 +131,20 @@ def packed_sequences(
     return packing.pack_pieces(pieces.drop("ids"), SEQUENCE)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and class among those of its label, by a cosine of 0.93."""
+    return embedding_dedup.embedding_classes(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that are within one word of an earlier line."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return line_dedup.dedup_lines(docs.select("doc_id", "text"))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % HOLD_OUT_ONE_IN == 0
+
+
 def _text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
