@@ -77,12 +77,12 @@ def backfill_history(
     Each pass scans the facts once; fewer days per pass means less to redo after a stop.
     """
     spark = subscriptions.sparkSession
-    markers = {day: f"{path}/{AS_OF}={day}/_FINISHED" for day in sorted(days)}
-    pending = [day for day, marker in markers.items() if not storage.exists(spark, marker)]
+    folders = {day: f"{path}/{AS_OF}={day}" for day in sorted(days)}
+    pending = [day for day, folder in folders.items() if not storage.is_finished(spark, folder)]
     for first in range(0, len(pending), days_per_pass):
         batch = pending[first : first + days_per_pass]
         storage.replace_partitions(snapshot_history(subscriptions, complaints, batch), path, AS_OF)
         for day in batch:
-            storage.touch(spark, markers[day])
+            storage.mark_finished(spark, folders[day])
     stored = spark.read.schema(HISTORY_SCHEMA).parquet(path).where(F.col(AS_OF).isin(*days))
     return stored.select(AS_OF, *stored.drop(AS_OF).columns)

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.defaults import BROADCAST_ROWS
 from lapsewatch.operators.sketches import frequent_values
 from lapsewatch.sources.storage import materialize
 
-# A million rows of a few numbers make a broadcast of some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
-
 _SALT = "_salt"
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.defaults import CUSTOMER, HORIZON_MONTHS, LABEL
@@ -19,8 +19,12 @@ def as_of_filter(facts: DataFrame, time: str, as_of: date) -> DataFrame:
 
     The stored column is compared with a literal of its own type, so the scan can skip files.
     """
-    next_midnight = F.lit(as_of + timedelta(days=1)).cast(facts.schema[time].dataType)
-    return facts.where(F.col(time) < next_midnight)
+    return facts.where(F.col(time) < _next_midnight(facts, time, as_of))
+
+
+def after(facts: DataFrame, time: str, day: date) -> DataFrame:
+    """The facts dated after the end of a day, filtered in the same way as :func:`as_of_filter`."""
+    return facts.where(F.col(time) >= _next_midnight(facts, time, day))
 
 
 def with_customer(facts: DataFrame) -> DataFrame:
@@ -29,7 +33,12 @@ def with_customer(facts: DataFrame) -> DataFrame:
 
 
 def for_each_day(frame: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Each row once per day, with the day as ``as_of``, so that one scan serves all days."""
+    """Each row once per day, with the day as ``as_of``, so that one scan serves all days.
+
+    Rows that differ from day to day bring their own ``as_of``, and stay as they are.
+    """
+    if AS_OF in frame.columns:
+        return frame
     literals = [F.lit(day) for day in sorted(set(days))]
     day = literals[0] if len(literals) == 1 else F.explode(F.array(*literals))
     return frame.withColumn(AS_OF, day)
@@ -96,3 +105,7 @@ def running_subscribers(
     all of them.
     """
     return labelled_subscribers(subscriptions.where(F.col("end_date") > as_of), [as_of], measures)
+
+
+def _next_midnight(facts: DataFrame, time: str, day: date) -> Column:
+    return F.lit(day + timedelta(days=1)).cast(facts.schema[time].dataType)

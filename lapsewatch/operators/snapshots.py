@@ -88,6 +88,13 @@ def snapshot(tables: CustomerTables, as_of: date, bounded: bool = False) -> Data
     return snapshots(tables, [as_of], bounded=bounded).drop(AS_OF)
 
 
+def account_features(customers: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """The columns of a day's snapshot that complaints do not change, for every known customer."""
+    flags = inactivity_flags(F.col("last_end"), F.lit(as_of))
+    subscribers = profiles.subscription_profile(subscriptions, as_of=as_of).withColumns(flags)
+    return customers.join(subscribers, CUSTOMER, "full")
+
+
 def out_of_time_split(
     tables: CustomerTables, splits: Mapping[str, date], bounded: bool = False
 ) -> DataFrame:

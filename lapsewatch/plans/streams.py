@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.concurrency import map_concurrently
 from lapsewatch.defaults import CUSTOMER, EXTRACT_DAY, LABEL, PROBABILITY, TRAIN_DAY, VALIDATION_DAY
 from lapsewatch.models.churn_model import ChurnModel
+from lapsewatch.operators.snapshots import account_features, snapshot
 from lapsewatch.plans import _inputs
-from lapsewatch.sources.storage import new_folder
+from lapsewatch.sources.storage import make_once, new_folder
 from lapsewatch.sources.tables import read_table
 from lapsewatch.streaming import complaints, customers, disputes
 from lapsewatch.streaming.feeds import replay_table
@@ -85,13 +86,17 @@ def stream_churn_scores(
     for the customer's row in the day's snapshot, which it should equal.
     """
     folder = output or new_folder(spark, "streamed-scores")
-    experiment = _inputs.experiment(spark, data_dir, train=train_day, validation=as_of)
-    if not ChurnModel.is_saved(spark, f"{folder}/model"):
-        experiment.fit().save(spark, f"{folder}/model")
+
+    def train(path: str) -> None:
+        _inputs.experiment(spark, data_dir, train=train_day).fit().save(spark, path)
+
+    make_once(spark, f"{folder}/model", train)
     model = ChurnModel.load(spark, f"{folder}/model")
+    tables = _inputs.customer_tables(spark, data_dir)
+    accounts = account_features(tables.customers, tables.subscriptions, as_of)
     feed = replay_table(spark, data_dir, "complaints", folder)
-    streamed = customers.churn_scores(feed, experiment.validation, model, as_of, folder).catch_up()
-    batch = model.score(experiment.validation).selectExpr(
+    streamed = customers.churn_scores(feed, accounts, model, as_of, folder).catch_up()
+    batch = model.score(snapshot(tables, as_of)).selectExpr(
         CUSTOMER, LABEL, f"{PROBABILITY} AS batch_probability"
     )
     both = streamed.join(batch, CUSTOMER, "left")

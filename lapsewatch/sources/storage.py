@@ -3,10 +3,13 @@
 Paths go through Hadoop's file system layer, so any store that Spark can write to will do.
 """
 
+import atexit
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +18,13 @@ from lapsewatch.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FINISHED = "_FINISHED"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a local session may leave it unset, and is then given a temporary one.
+    Only a local session may leave it unset, and is then given one that lasts until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -27,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lapsewatch-"))
+    temporary = tempfile.TemporaryDirectory(prefix="lapsewatch-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
@@ -70,7 +77,7 @@ def make_once(spark: SparkSession, path: str, make: Callable[[str], object]) ->
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         return
-    draft = f"{location.getParent().toString()}/draft-{uuid.uuid4().hex}"
+    draft = f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
     make(draft)
     if not file_system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"could not move {draft} to {path}")
@@ -123,6 +130,32 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that a folder has been written in full."""
+    touch(spark, f"{folder}/{_FINISHED}")
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`mark_finished` has been called for the folder since it was last written."""
+    return exists(spark, f"{folder}/{_FINISHED}")
+
+
+def file_sizes(frame: DataFrame) -> dict[str, int]:
+    """The bytes of each file that the frame reads."""
+    files = [unquote(uri) for uri in frame.inputFiles()]
+    listing = frame.sparkSession.read.format("binaryFile").load(files)
+    return dict(listing.select("path", "length").collect())
+
+
+def edition(frame: DataFrame) -> str:
+    """A name that lasts until one of the frame's files is added, removed or changed in size.
+
+    A frame without files gets a new name every time.
+    """
+    files = sorted(file_sizes(frame).items())
+    return hashlib.sha256(repr(files).encode()).hexdigest()[:32] if files else uuid.uuid4().hex
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new UTF-8 file. A path that already exists is an error."""
     file_system, location = _locate(spark, path)

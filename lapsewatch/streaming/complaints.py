@@ -7,7 +7,8 @@ from lapsewatch.defaults import CUSTOMER, MISSING_TOKEN
 from lapsewatch.functions.aggregates import named, sums
 from lapsewatch.operators import events
 from lapsewatch.operators.cleaning import clean_complaints
-from lapsewatch.sources.keyed_table import KeyedTable
+from lapsewatch.sources.keyed_table import KeyedTable, keyed_copy
+from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import union_all
 from lapsewatch.streaming.job import StreamJob
 
@@ -26,12 +27,13 @@ def daily_counts(
 ) -> StreamJob:
     """Complaints per region and day on which they were made, with the unsolved and the late.
 
-    A batch is reduced to one row per customer and day before it meets the customers, which keeps
-    large and anonymous accounts from skewing that join. Its counts are then added to the stored
-    ones. The table has one version per batch, which shows whether a batch has been added before.
+    A batch is reduced to one row per customer and day before it looks up its customers, which
+    keeps large and anonymous accounts from skewing that join. Its counts are then added to the
+    stored ones. The table has one version per batch, which shows whether a batch has been added.
     """
     keys = ["complaint_day", "region"]
-    table = KeyedTable(complaints.sparkSession, f"{path}/table", keys)
+    table = KeyedTable(complaints.sparkSession, f"{path}/table", keys, buckets=1)
+    regions = keyed_copy(customers.select(CUSTOMER, "region"), f"{path}/regions", CUSTOMER)
     counts = {
         "complaint_count": "count(*)",
         "unsolved_count": f"count_if(solution_type_id = '{MISSING_TOKEN}')",
@@ -41,8 +43,9 @@ def daily_counts(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id < table.version:
             return
-        per_customer = batch.groupBy(CUSTOMER, "complaint_day").agg(*named(counts))
-        parts = [per_customer.join(customers, CUSTOMER, "left").withColumn("news", F.lit(1))]
+        arrived = materialize(batch.groupBy(CUSTOMER, "complaint_day").agg(*named(counts)))
+        located = arrived.join(regions.look_up(arrived), CUSTOMER, "left")
+        parts = [located.withColumn("news", F.lit(1))]
         if batch_id:
             parts.append(table.read())
         totals = union_all(parts).groupBy(*keys).agg(*sums(*counts, "news"))
@@ -68,8 +71,7 @@ def complaint_bursts(
     bursts = KeyedTable(spark, f"{path}/table", [CUSTOMER])
 
     def merge_episodes(changed_slots: DataFrame, _: int) -> None:
-        touched = slots.upsert(changed_slots).select(CUSTOMER)
-        their_slots = slots.read().join(touched, CUSTOMER, "semi")
+        their_slots = slots.look_up(slots.upsert(changed_slots))
         bursts.upsert(events.bursts(their_slots, gap_hours, min_complaints))
 
     distinct = events.timed_complaints(complaints).dropDuplicates(["complaint_id"])

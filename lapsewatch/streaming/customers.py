@@ -11,6 +11,8 @@ from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.operators import profiles
 from lapsewatch.operators.cleaning import clean_complaints
 from lapsewatch.operators.missing import fill_null_numeric
+from lapsewatch.sources.keyed_table import keyed_copy
+from lapsewatch.sources.storage import materialize
 from lapsewatch.streaming.job import StreamJob, upsert_changes
 
 
@@ -33,13 +35,14 @@ def churn_scores(
     """The latest score of each customer who has complained up to a day, from raw complaints.
 
     ``accounts`` holds one row per customer with the features that complaints do not change. It is
-    read in every batch, so it should be a stored table. Only changed customers are scored.
+    stored by key once, and each batch looks up and scores only the customers that it changed.
     """
     fixed = [name for name in model.layout.features if name not in profiles.COMPLAINT_FEATURES]
-    known = accounts.select(CUSTOMER, *fixed)
+    known = keyed_copy(accounts.select(CUSTOMER, *fixed), f"{path}/accounts", CUSTOMER)
 
     def rescore(changed: DataFrame) -> DataFrame:
-        features = fill_null_numeric(changed.join(known, CUSTOMER, "left"))
+        changed = materialize(changed)
+        features = fill_null_numeric(changed.join(known.look_up(changed), CUSTOMER, "left"))
         return model.score(features).select(CUSTOMER, "complaint_count", PROBABILITY)
 
     profile = profiles.complaint_profile(clean_complaints(complaints), as_of)

@@ -15,7 +15,7 @@ from lapsewatch.defaults import CUSTOMER
 from lapsewatch.operators import events
 from lapsewatch.operators.profiles import subscription_owners
 from lapsewatch.sources import storage
-from lapsewatch.sources.keyed_table import KeyedTable
+from lapsewatch.sources.keyed_table import KeyedTable, keyed_copy
 from lapsewatch.sources.tables import union_all
 from lapsewatch.streaming.job import StreamJob
 
@@ -32,7 +32,7 @@ def disputed_deliveries(
 ) -> StreamJob:
     """The deliveries whose customer complained within so many hours, whichever arrives first."""
     spark = deliveries.sparkSession
-    owners = storage.materialize(subscription_owners(subscriptions))
+    owners = keyed_copy(subscription_owners(subscriptions), f"{path}/owners", "subscription_id")
     disputed = KeyedTable(spark, f"{path}/table", ["delivery_id"])
     reach = ceil(within_hours / 24)
 
@@ -41,7 +41,8 @@ def disputed_deliveries(
         return storage.replace_partitions(numbered, f"{path}/{name}", _BATCH)
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*_DELIVERY).dropna().distinct().join(owners, "subscription_id")
+        delivered = batch.select(*_DELIVERY).dropna()
+        arrived = delivered.distinct().join(owners.look_up(delivered), "subscription_id")
         drops, slots, (delivery_days, complaint_days) = run_concurrently(
             spark,
             lambda: remember(arrived, "deliveries", batch_id),

@@ -1,18 +1,21 @@
 """Streams of raw rows from folders of Parquet files."""
 
-import uuid
+import json
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.sources import storage
 from lapsewatch.sources.schemas import SCHEMAS
-from lapsewatch.sources.tables import read_table, table_path
+from lapsewatch.sources.tables import read_table
 
 # With files of the usual size, a micro-batch is at most some hundred gigabytes.
 MAX_FILES_PER_BATCH = 2_000
 REPLAY_BATCHES = 3
 
+_DELIVERY = "delivery-"
+_RECEIPT = "_sources.json"
+
 
 def read_feed(
     spark: SparkSession, name: str, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH
@@ -25,26 +28,29 @@ def read_feed(
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream the history in a stored table, in at least so many batches if it has the rows.
+    """Stream a stored table, whose new rows come in at least so many batches if there are enough.
 
-    A table of many files is read where it lies. Only one with too few is first copied into more
-    files under ``work_dir``, where a restarted job finds them again.
+    A file source cannot divide a file between batches. So each call delivers the table's files that
+    are new since the last one, in parts, to an inbox under ``work_dir``, and the stream reads that
+    inbox. A delivery appears at once with the list of its sources, so no file is lost or sent twice.
+    Files may be added to the table, but one that has been delivered must not change.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < batches:
-        folder = _copy_in_parts(table, f"{work_dir}/feeds/{name}", batches)
-        table = spark.read.schema(table.schema).parquet(folder)
-    files = len(table.inputFiles())
-    return read_feed(spark, name, folder, min(max(files // batches, 1), MAX_FILES_PER_BATCH))
-
-
-def _copy_in_parts(table: DataFrame, root: str, parts: int) -> str:
-    """The folder of a finished copy. One that was cut short has no marker and is not used."""
-    spark = table.sparkSession
-    finished = storage.list_names(spark, f"{root}/finished")
-    if finished:
-        return f"{root}/{finished[0]}"
-    copy = uuid.uuid4().hex
-    table.write.option("maxRecordsPerFile", ceil(table.count() / parts)).parquet(f"{root}/{copy}")
-    storage.touch(spark, f"{root}/finished/{copy}")
-    return f"{root}/{copy}"
+    inbox = f"{work_dir}/feeds/{name}"
+    count = sum(entry.startswith(_DELIVERY) for entry in storage.list_names(spark, inbox))
+    sent = {}
+    for number in range(count):
+        sent |= json.loads(storage.read_text(spark, f"{inbox}/{_DELIVERY}{number}/{_RECEIPT}"))
+    new = dict(storage.file_sizes(read_table(spark, data_dir, name)).items() - sent.items())
+    if changed := sorted(new.keys() & sent.keys()):
+        raise ValueError(f"{changed} changed after they were streamed; start with a new output")
+
+    def deliver(folder: str) -> None:
+        rows = spark.read.schema(SCHEMAS[name]).parquet(*new)
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+        storage.write_text(spark, f"{folder}/{_RECEIPT}", json.dumps(new))
+
+    latest = f"{inbox}/{_DELIVERY}{count if new else max(count - 1, 0)}"
+    storage.make_once(spark, latest, deliver)
+    parts = sum(entry.endswith(".parquet") for entry in storage.list_names(spark, latest))
+    files_per_batch = min(max(parts // batches, 1), MAX_FILES_PER_BATCH)
+    return read_feed(spark, name, f"{inbox}/{_DELIVERY}*", files_per_batch)

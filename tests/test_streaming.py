@@ -1,8 +1,10 @@
 """Streams must reach the stated result across stops, failed batches and any order of arrival."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,13 +13,22 @@ from lapsewatch.plans import streams
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.streaming import complaints, disputes
 from lapsewatch.streaming.feeds import read_feed, replay_table
-from tests.support import arrow_table, assert_same_rows, raw_table, rows, stated
+from tests.awkward_tables import awkward_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    pairwise_auc,
+    raw_table,
+    rows,
+    stated,
+    write_tables,
+)
 
 NOON = datetime(2019, 1, 10, 12)
 
 
 def deliver(folder: Path, name: str, *records: dict) -> None:
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(name, records), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
@@ -70,6 +81,47 @@ def test_streamed_scores_equal_batch_scores_after_a_crash(spark, awkward_dir, tm
     assert scores["probability"].equals(scores["batch_probability"])
 
 
+def test_streamed_scores_rank_the_churners_first(spark, sample_dir):
+    scores = streams.stream_churn_scores(spark, sample_dir).toPandas()
+    assert (scores.probability == scores.batch_probability).all()
+    assert pairwise_auc(scores.probability, scores.churned) > 0.8
+
+
+def test_every_stream_keeps_up_with_tables_that_grow_from_one_file_to_four(spark, tmp_path):
+    statements = {
+        streams.stream_clean_complaints: "distinct_clean_complaints",
+        streams.stream_complaint_profile: "complaint_profile",
+        streams.stream_subscription_status: "subscription_status",
+        streams.stream_daily_complaints: "daily_complaints",
+        streams.stream_complaint_bursts: "complaint_bursts",
+        streams.stream_disputed_deliveries: "disputed_deliveries",
+        streams.stream_churn_scores: "validation_snapshot",
+    }
+    tables = awkward_tables()
+
+    def follow(job):
+        own = tmp_path / job.__name__
+        is_status = job is streams.stream_subscription_status
+        growing = ["subscriptions"] if is_status else ["complaints", "deliveries"]
+        for name in tables.keys() - growing:
+            deliver(own / f"{name}.parquet", name, *tables[name])
+        so_far = tables | {name: [] for name in growing}
+        for part in range(4):
+            for name in growing:
+                deliver(own / f"{name}.parquet", name, *tables[name][part::4])
+                so_far[name] += tables[name][part::4]
+            result = job(spark, str(own), f"{own}/output")
+            expected = stated(write_tables(own / f"after-{part}", **so_far), statements[job])
+            if job is streams.stream_churn_scores:
+                counted = ["customer_id", "complaint_count", "churned"]
+                result = result.where("probability = batch_probability").select(counted)
+                expected = expected.select(counted).filter(pc.field("complaint_count") > 0)
+            assert_same_rows(result, expected)
+
+    with ThreadPoolExecutor(len(statements)) as pool:
+        list(pool.map(follow, statements))
+
+
 def test_on_a_cluster_state_goes_to_rocksdb(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("lapsewatch.streaming.job.is_local", lambda _: False)
     settings_before = spark.conf.getAll
@@ -131,7 +183,7 @@ def test_either_side_of_a_dispute_may_arrive_first(spark, tmp_path, first):
 
 
 @pytest.mark.parametrize("files", [1, 7])
-def test_history_is_replayed_in_several_batches_and_copied_only_if_needed(spark, tmp_path, files):
+def test_history_is_replayed_in_several_batches(spark, tmp_path, files):
     for _ in range(files):
         deliver(tmp_path / "complaints.parquet", "complaints", *map(complaint, range(10)))
     sizes = []
@@ -140,4 +192,11 @@ def test_history_is_replayed_in_several_batches_and_copied_only_if_needed(spark,
     writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/log").awaitTermination()
     assert len(sizes) >= 3
     assert sum(sizes) == 10 * files
-    assert (tmp_path / "work").exists() == (files == 1)
+
+
+def test_a_file_that_changes_after_it_was_streamed_is_refused(spark, tmp_path):
+    folder = write_tables(tmp_path / "a b", complaints=[complaint(1)])
+    replay_table(spark, folder, "complaints", f"{tmp_path}/work")
+    write_tables(tmp_path / "a b", complaints=map(complaint, range(9)))
+    with pytest.raises(ValueError, match="changed after they were streamed"):
+        replay_table(spark, folder, "complaints", f"{tmp_path}/work")
