@@ -6,14 +6,14 @@ cast that fails costs a thrown exception per value.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, TimestampNTZType
 
 from lapsewatch.defaults import MISSING_TOKEN
 
 MONEY = "decimal(18,2)"
 
 WHOLE_NUMBER = r"[+-]?[0-9]++"
-# Exponents have at most four digits, since rescaling a number like 1e-999999999 stalls a task.
-DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?"
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_OF_DAY = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
@@ -32,8 +32,11 @@ def whole_number(text: Column, data_type: str = "int") -> Column:
 def amount(text: Column, data_type: str = MONEY) -> Column:
     """A number with an optional decimal point and exponent; halves round away from zero."""
     # Nearly all values pass the first pattern, which takes half the time; the cast checks the rest.
-    plausible = matches(text, r"[-.0-9]++") | matches(text, DECIMAL_NUMBER, padded=True)
-    return F.when(plausible, text.try_cast(data_type))
+    # Rescaling a number like 1e-999999999 would stall a task, so a double sorts out the extremes.
+    size = F.abs(text.try_cast("double"))
+    tame = F.when(size == 0, "0").when(size < float("inf"), text.cast("string"))
+    readable = F.when(matches(text, r"[-.0-9]++"), text.cast("string"))
+    return readable.when(matches(text, DECIMAL_NUMBER, padded=True), tame).try_cast(data_type)
 
 
 def calendar_date(text: Column) -> Column:
@@ -46,6 +49,21 @@ def wall_clock_time(text: Column) -> Column:
     return F.when(matches(text, f"{DATE} {TIME_OF_DAY}"), text.try_cast("timestamp_ntz"))
 
 
+def read_as(text: Column, data_type: str) -> Column:
+    """Text as a value of any type, through the reader above that suits it."""
+    target = DataType.fromDDL(data_type)
+    if isinstance(target, IntegralType):
+        return whole_number(text, data_type)
+    if isinstance(target, FractionalType):
+        return amount(text, data_type)
+    if isinstance(target, DateType):
+        return calendar_date(text)
+    if isinstance(target, TimestampNTZType):
+        is_time = matches(text, rf"{DATE}(?:[ T]{TIME_OF_DAY}(?:\.[0-9]++)?)?")
+        return F.when(is_time, text.try_cast(data_type))
+    return text.try_cast(data_type)
+
+
 def is_missing(value: Column, token: str | None = MISSING_TOKEN) -> Column:
     """Whether the value is exactly the token. ``token=None`` tests typed input for null."""
     return value.isNull() if token is None else value.cast("string").eqNullSafe(token)

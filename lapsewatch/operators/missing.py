@@ -7,25 +7,15 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from lapsewatch.defaults import MISSING_TOKEN, UNKNOWN_CODE
-from lapsewatch.functions.parsing import amount, is_missing, whole_number
+from lapsewatch.functions.parsing import is_missing, read_as, whole_number
 from lapsewatch.operators.joins import measured_join
 
 
 def cast_columns(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give text columns their types. What cannot be read becomes null."""
-
-    def convert(text: Column, data_type: str) -> Column:
-        target = DataType.fromDDL(data_type)
-        if isinstance(target, IntegralType):
-            return whole_number(text, data_type)
-        if isinstance(target, FractionalType):
-            return amount(text, data_type)
-        return text.try_cast(data_type)
-
-    return frame.withColumns({name: convert(F.col(name), kind) for name, kind in types.items()})
+    return frame.withColumns({name: read_as(F.col(name), kind) for name, kind in types.items()})
 
 
 def replace_missing_codes(

@@ -9,7 +9,7 @@ from lapsewatch.concurrency import map_concurrently
 from lapsewatch.defaults import CUSTOMER, VALIDATION_DAY
 from lapsewatch.functions.aggregates import named
 from lapsewatch.operators import column_audit, quality, sketches
-from lapsewatch.sources import complaint_files, csv_files
+from lapsewatch.sources import complaint_files, csv_files, exports
 from lapsewatch.sources.archive import FACT_TIMES, MONTH, FactArchive
 from lapsewatch.sources.schemas import EXTRACT_TABLES
 from lapsewatch.sources.storage import new_folder
@@ -35,6 +35,17 @@ def infer_source_schemas(
     return column_audit.infer_kinds(csv_files.load_as_text(spark, folder))
 
 
+def land_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the CSV files listed in a folder's ``mapping.json`` as typed tables, and account for them.
+
+    An unreadable cell becomes null and is counted; it never stops the load.
+    """
+    mapping = csv_files.read_mapping(spark, data_dir)
+    if not mapping:
+        raise FileNotFoundError(f"{data_dir}/mapping.json is missing or lists no table")
+    return exports.land_tables(spark, data_dir, mapping, output or new_folder(spark, "tables"))
+
+
 def ingest_complaint_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -59,7 +70,7 @@ def validate_source_tables(
     """Count the raw rows that break each rule on keys, dates and amounts, and store their ids."""
     tables = read_tables(spark, data_dir, EXTRACT_TABLES)
     path = output or new_folder(spark, "offenders")
-    return quality.validate(tables, quality.extract_checks(tables), path)
+    return quality.validate(tables, quality.extract_rules(), path)
 
 
 def customer_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

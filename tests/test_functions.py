@@ -28,6 +28,7 @@ def test_whole_numbers(spark):
 
 def test_amounts(spark):
     readable = {"0.005": "0.01", "-0.015": "-0.02", "1e2": "100", " .5 ": "0.5", "1e-400": "0"}
+    readable |= {"1e-10000": "0", "0e50": "0", "-7e-99999999999": "0", "5e-0000000003": "0.01"}
     cases = {text: Decimal(value) for text, value in readable.items()}
     cases |= dict.fromkeys(["12,50", "NaN", "1e16", "1e999999999", "1d", ".", "", "١٢", None])
     assert apply(spark, parsing.amount, cases) == list(cases.values())

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.changes import CurrentSubscriptions, StoredProfiles
 from lapsewatch.plans import changes, ingestion, snapshots
+from lapsewatch.session import temporary_settings
 from lapsewatch.sources import complaint_files, csv_files, storage
 from lapsewatch.sources.archive import FactArchive
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.tables import read_table, small_table
 from tests.support import assert_same_rows, raw_table, rows, stated
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "100"}
+
 
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
@@ -43,8 +47,21 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     schema = "before string, place int, after string"
     written = small_table(spark, [(text, place, text) for place, text in enumerate(texts)], schema)
     path = f"{tmp_path_factory.mktemp('csv')}/table"
-    csv_files.write_csv(written, path)
+    csv_files.write_csv(written.coalesce(2), path)
     assert_same_rows(csv_files.read_csv(spark, path, schema), written)
+    with temporary_settings(spark, SMALL_SPLITS):
+        assert_same_rows(csv_files.read_csv(spark, path, schema), written)
+
+
+@pytest.mark.parametrize("region", ['5" of snow', 'one\r\n\r\n"two",\n' * 20])
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, scattered, region):
+    cell = '"' + region.replace('"', '""') + '"' if "\n" in region else region
+    lines = ["customer_id,region,street_id", *[f"{key},{cell},7" for key in range(50)], "50,x,"]
+    (tmp_path / "customers.csv").write_bytes("\r\n".join(lines).encode())
+    with temporary_settings(spark, SMALL_SPLITS):
+        table = csv_files.load_tables(spark, str(tmp_path), ["customers"])["customers"]
+        assert table.select(F.spark_partition_id()).distinct().count() > 4
+        assert rows(table) == [*[(key, region, 7) for key in range(50)], (50, "x", None)]
 
 
 def test_csv_types_are_inferred_and_the_token_may_be_null(spark, tmp_path):
@@ -77,6 +94,23 @@ def test_an_export_with_other_names_is_loaded_through_a_mapping(spark, tmp_path)
         load(van_id="Van")
 
 
+def test_unreadable_cells_of_an_export_become_null_and_are_counted(spark, tmp_path):
+    # Made up for the test, and damaged on purpose.
+    cells = ["No,Price,Start", "1, 2.005 ,1970-01-03", "na,NA,1970-1-3", '3.0,"12,50",1970-02-30', ",,"]
+    (tmp_path / "Terms.csv").write_text("\n".join(cells))
+    headers = {"subscription_id": "No", "total_price": "Price", "start_date": "Start"}
+    export = {"file": "Terms.csv", "columns": headers, "types": {"total_price": "decimal(18,2)"}}
+    (tmp_path / "mapping.json").write_text(json.dumps({"subscriptions": export}))
+    accounts = ingestion.land_exports(spark, str(tmp_path), f"{tmp_path}/out")
+    assert rows(accounts.where(F.col("column_name").isin(*headers)).drop("table_name")) == [
+        ("start_date", 4, 3, 2, 2),
+        ("subscription_id", 4, 3, 2, 1),
+        ("total_price", 4, 3, 1, Decimal("2.01")),
+    ]
+    landed = spark.read.parquet(f"{tmp_path}/out/subscriptions.parquet").select(*headers)
+    assert rows(landed) == [*[(None, None, None)] * 3, (1, Decimal("2.01"), date(1970, 1, 3))]
+
+
 def test_bad_lines_are_quarantined_with_their_text(spark, tmp_path):
     # Made up for the test, and damaged on purpose.
     good = '1,2,2019-02-03 10:00:00,NA,Soup,3,NA,NA,1,"said ""no"", twice"'
@@ -140,6 +174,25 @@ def test_keyed_table_replaces_adds_removes_and_compacts(spark, tmp_path):
     assert (reopened.version, len(reopened.superseded_folders())) == (4, 4)
 
 
+def test_a_lookup_reads_only_the_bucket_of_its_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], buckets=16)
+    table.upsert(spark.range(400).selectExpr("'old' AS value", "id"))
+    table.upsert(spark.range(200).selectExpr("'new' AS value", "id"))
+    found = KeyedTable(spark, str(tmp_path), ["id"]).look_up(spark.range(7, 8))
+    assert rows(found) == [("new", 7)]
+    assert len(found.inputFiles()) == 2 and len(data_files(tmp_path)) == 32
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    assert rows(table.look_up(spark.range(0))) == []
+
+
+def test_a_keyed_table_can_be_read_as_of_an_earlier_position(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    for position in (None, -5, 10, 20):
+        table.upsert(spark.range(1).withColumn("at", F.lit(position).cast("int")), position=position)
+    assert table.position == 20
+    assert [table.read(position).first().at for position in (-6, 0, 10, None)] == [None, -5, 10, 20]
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(2))
@@ -169,7 +222,11 @@ def test_profiles_refreshed_in_steps_equal_a_rebuild(spark, sample_dir, tmp_path
     profiles.initialize(subscriptions)
     profiles.refresh(subscriptions, feed.where(F.col("update_id") <= middle))
     written_before = data_files(tmp_path)
-    profiles.refresh(subscriptions, feed, since=middle)
+    profiles.refresh(subscriptions, feed)
     rewritten = spark.read.parquet(*map(str, data_files(tmp_path) - written_before))
     assert_same_rows(profiles.read(), rebuilt)
     assert rewritten.select("customer_id").distinct().count() < rebuilt.num_rows / 3
+    written = data_files(tmp_path)
+    again = changes.refresh_subscription_profiles(spark, sample_dir, str(tmp_path))
+    assert_same_rows(again.drop("inactive_now"), rebuilt)
+    assert data_files(tmp_path) == written
