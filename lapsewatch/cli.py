@@ -65,6 +65,8 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         command.add_argument(flag, required=True)
     elif option.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
+    elif option.annotation == Sequence[int]:
+        command.add_argument(flag, type=int, nargs="+", default=option.default)
     else:
         reader = _READERS.get(option.annotation, str)
         note = "default: %(default)s" if reader is not str else None

@@ -33,12 +33,16 @@ class CalibratedModel:
         layout: FeatureLayout,
         learner: ProbabilisticClassifier,
         hold_out_one_in: int = 4,
+        score_bins: int = SCORE_BINS,
     ) -> "CalibratedModel":
-        """Fit the model to most customers, and the mapping to its scores for the others."""
+        """Fit the model to most customers, and the mapping to its scores for the others.
+
+        Every held-out customer counts, in one of ``score_bins`` equally wide bins of scores.
+        """
         held_out = fold_of(CUSTOMER, hold_out_one_in) == 0
         model = ChurnModel.fit(train.where(~held_out), layout, learner)
         point = {RAW_PROBABILITY: f"avg({PROBABILITY})", LABEL: f"avg({LABEL})", "size": "count(*)"}
-        bins = model.score(train.where(held_out)).groupBy(F.floor(F.col(PROBABILITY) * SCORE_BINS))
+        bins = model.score(train.where(held_out)).groupBy(F.floor(F.col(PROBABILITY) * score_bins))
         regression = IsotonicRegression(
             featuresCol=RAW_PROBABILITY, labelCol=LABEL, weightCol="size", predictionCol=PROBABILITY
         )

@@ -6,28 +6,33 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    FMClassificationModel,
     GBTClassificationModel,
     LogisticRegressionModel,
+    MultilayerPerceptronClassificationModel,
+    NaiveBayesModel,
     ProbabilisticClassificationModel,
     ProbabilisticClassifier,
     RandomForestClassificationModel,
 )
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lapsewatch.defaults import PREDICTION, PROBABILITY, SPLITS
+from lapsewatch.defaults import SPLITS
 from lapsewatch.models import learners
 from lapsewatch.models.encoding import FEATURES, FeatureLayout
 from lapsewatch.operators.cleaning import CustomerTables
 from lapsewatch.operators.snapshots import SPLIT, out_of_time_split
 from lapsewatch.sources import storage
 
-DECISION_THRESHOLD = 0.5
-
 _KINDS = {
     "forest": RandomForestClassificationModel,
     "boosted": GBTClassificationModel,
     "logistic": LogisticRegressionModel,
+    "tree": DecisionTreeClassificationModel,
+    "bayes": NaiveBayesModel,
+    "perceptron": MultilayerPerceptronClassificationModel,
+    "factorization": FMClassificationModel,
 }
 
 
@@ -40,10 +45,14 @@ class ChurnModel:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, layout: FeatureLayout, learner: ProbabilisticClassifier
+        cls,
+        train: DataFrame,
+        layout: FeatureLayout,
+        learner: ProbabilisticClassifier,
+        partitions: int | None = None,
     ) -> "ChurnModel":
         """Fit the learner to all rows of a labelled snapshot."""
-        return cls(layout, learners.fit(learner, layout.encode(train)))
+        return cls(layout, learners.fit(learner, layout.encode(train), partitions))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
@@ -66,7 +75,7 @@ class ChurnModel:
     def score(self, frame: DataFrame) -> DataFrame:
         """Add the ``probability`` of churn and the 0/1 ``prediction``."""
         scored = learners.predict(self.classifier, self.layout.encode(frame)).drop(FEATURES)
-        return scored.withColumn(PREDICTION, F.expr(f"int({PROBABILITY} > {DECISION_THRESHOLD})"))
+        return learners.decide(scored)
 
     def importances(self, spark: SparkSession, top: int | None = None) -> DataFrame:
         """A tree model's slots by falling share of its impurity decrease: all, or the ``top``."""
@@ -77,13 +86,15 @@ class ChurnModel:
 class Experiment:
     """A ``train`` snapshot and, if asked for, a later ``validation`` one, computed once.
 
-    Only training rows ever reach the layout and the models.
+    They are stored by split and column, so each later pass reads only what it needs. Only training
+    rows ever reach the layout and the models.
     """
 
     def __init__(
         self, tables: CustomerTables, days: Mapping[str, date] = SPLITS, bounded: bool = False
     ):
-        self.splits = storage.materialize(out_of_time_split(tables, days, bounded))
+        folder = storage.new_folder(tables.customers.sparkSession, "splits")
+        self.splits = storage.store(out_of_time_split(tables, days, bounded), folder, SPLIT)
         self.train = self.splits.where(f"{SPLIT} = 'train'").drop(SPLIT)
         self.validation = self.splits.where(f"{SPLIT} = 'validation'").drop(SPLIT)
 

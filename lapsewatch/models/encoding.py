@@ -6,15 +6,16 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.ml.feature import OneHotEncoder, RFormula, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import run_concurrently
-from lapsewatch.defaults import LABEL
 from lapsewatch.models.selection import screen_features
+from lapsewatch.operators.joins import measured_join
 from lapsewatch.operators.ordering import row_numbers
 from lapsewatch.operators.snapshots import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from lapsewatch.sources.storage import materialize
 
 FEATURES = "features"
 
@@ -37,13 +38,42 @@ def index_categories(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbered.selectExpr(*counts.columns, "int(place - 1) AS category_index")
 
 
-def learn_dummies(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's values in the order of :func:`index_categories`, without the last one."""
+def with_dummy_slots(frame: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each column's ``_slot`` and ``_width``: which of its dummies is 1, and how many there are.
+
+    The slot is null for the last of :func:`index_categories`, and for null and unseen values. The
+    categories are joined rather than fetched, so there may be any number of them.
+    """
+    indexes = materialize(index_categories(train, columns))
+    widths = dict(indexes.groupBy("column_name").agg(F.max("category_index")).collect())
+    coded = frame
+    for name in columns:
+        width = widths.get(name, 0)
+        listed = indexes.where((F.col("column_name") == name) & (F.col("category_index") < width))
+        slots = listed.selectExpr("category AS _category", f"category_index AS `{name}_slot`")
+        keyed = coded.withColumn("_category", F.col(name).cast("string"))
+        found = measured_join(keyed, slots, "_category", "left").drop("_category")
+        coded = found.withColumn(f"{name}_width", F.lit(width))
+    return coded
+
+
+def require_few_categories(frame: DataFrame, columns: Sequence[str], max_categories: int) -> None:
+    """Raise an error if the columns have more distinct values in all than a model may hold."""
+    if columns:
+        _refuse_beyond(_category_counts(frame, columns).count(), columns, max_categories)
+
+
+def learn_dummies(
+    frame: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES
+) -> dict[str, list[str]]:
+    """Each column's values in the order of :func:`index_categories`, without the last one.
+
+    They become part of a model, so more than ``max_categories`` in all are refused, never cut.
+    """
     if not columns:
         return {}
-    counts = _category_counts(frame, columns).orderBy(*_commonest_first()).head(MAX_CATEGORIES + 1)
-    if len(counts) > MAX_CATEGORIES:
-        raise ValueError(f"{columns} have over {MAX_CATEGORIES} values; group them before encoding")
+    counts = _category_counts(frame, columns).orderBy(*_commonest_first()).head(max_categories + 1)
+    _refuse_beyond(len(counts), columns, max_categories)
     return {
         name: [row.category for row in counts if row.column_name == name][:-1] for name in columns
     }
@@ -65,12 +95,13 @@ class FeatureLayout:
         train: DataFrame,
         numeric: Sequence[str] = NUMERIC_FEATURES,
         categorical: Sequence[str] = CATEGORICAL_FEATURES,
+        max_categories: int = MAX_CATEGORIES,
     ) -> "FeatureLayout":
         """Drop the correlated numeric features and learn the dummies. ``train`` is read often."""
         screenings, dummies = run_concurrently(
             train.sparkSession,
             lambda: screen_features(train, numeric),
-            lambda: learn_dummies(train, categorical),
+            lambda: learn_dummies(train, categorical, max_categories),
         )
         return cls([screening.feature for screening in screenings if screening.kept], dummies)
 
@@ -103,13 +134,6 @@ class FeatureLayout:
             {name: values for name, values in self.dummies.items() if name in features},
         )
 
-    def dummy_slots(self, frame: DataFrame) -> DataFrame:
-        """Add ``<column>_slot``: which of a category's dummies is 1, or null if none is."""
-        slots = {f"{name}_slot": F.lit(None).cast("int") for name in self.dummies}
-        for name, index in self._indexes.items():
-            slots[f"{name}_slot"] = F.expr(f"nullif(int({index}), {len(self.dummies[name])})")
-        return self._index(frame).withColumns(slots).select(*frame.columns, *slots)
-
     def encode(self, frame: DataFrame) -> DataFrame:
         """Add the vector column ``features``."""
         indexes = list(self._indexes.values())
@@ -120,17 +144,6 @@ class FeatureLayout:
         assembler = VectorAssembler(inputCols=[*self.numeric, *dummies], outputCol=FEATURES)
         return assembler.transform(coded).drop(*indexes, *dummies)
 
-    def nonzero_slots(self, frame: DataFrame, *keep: str) -> DataFrame:
-        """The vectors in long form: the ``keep`` columns, ``slot`` and non-zero ``slot_value``."""
-        cells = [f"{slot}, double(`{name}`)" for slot, name in enumerate(self.numeric)]
-        offset = len(self.numeric)
-        for name, values in self.dummies.items():
-            cells.append(f"{offset} + {name}_slot, 1D")
-            offset += len(values)
-        stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (slot, slot_value)"
-        long_form = self.dummy_slots(frame).selectExpr(*keep, stacked)
-        return long_form.where("slot IS NOT NULL AND slot_value != 0")
-
     @property
     def _indexes(self) -> dict[str, str]:
         return {name: f"_{name}_index" for name, values in self.dummies.items() if values}
@@ -153,13 +166,13 @@ class FeatureLayout:
         return frame
 
 
-def encode_by_formula(train: DataFrame, frame: DataFrame, terms: str) -> DataFrame:
-    """Add ``features`` to a frame from R-style terms such as ``. - customer_id`` or ``a + b:c``.
-
-    Text columns become dummies, learned from ``train``. Null, empty and unseen text sets none.
-    """
-    formula = RFormula(formula=f"{LABEL} ~ {terms}", labelCol=LABEL, handleInvalid="keep")
-    return formula.fit(train.replace("", None)).transform(frame)
+def nonzero_slots(vectors: DataFrame) -> DataFrame:
+    """Vectors in long form: their other columns, with each ``slot`` and non-zero ``slot_value``."""
+    stored = vectors.withColumn(FEATURES, F.unwrap_udt(FEATURES))
+    cells = stored.select("*", F.posexplode(f"{FEATURES}.values").alias("slot", "slot_value"))
+    # A sparse vector lists the slots of its values, and a dense one has them all in order.
+    slot = F.coalesce(F.col(f"{FEATURES}.indices")[F.col("slot")], "slot")
+    return cells.withColumn("slot", slot).where("slot_value != 0").drop(FEATURES)
 
 
 def slot_names(frame: DataFrame, column: str = FEATURES) -> list[str]:
@@ -179,5 +192,10 @@ def _category_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _refuse_beyond(found: int, columns: Sequence[str], max_categories: int) -> None:
+    if found > max_categories:
+        raise ValueError(f"{columns} have over {max_categories} values; group them before encoding")
+
+
 def _commonest_first() -> list[Column]:
     return [F.desc("customer_count"), F.asc("category")]

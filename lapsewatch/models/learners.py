@@ -1,6 +1,7 @@
 """The Spark ML classifiers in use, set up for the churn label, and how to fit and apply one."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -13,13 +14,18 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapsewatch.defaults import LABEL, PROBABILITY, SEED
+from lapsewatch.defaults import CUSTOMER, LABEL, PREDICTION, PROBABILITY, SEED
 from lapsewatch.models.encoding import FEATURES
+from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import small_table
 
 NUM_TREES = 150
 MAX_DEPTH = 3
+DECISION_THRESHOLD = 0.5
+MIN_PARTITIONS = 4
+ROWS_PER_PARTITION = 250_000
 
 # Declaring both classes saves each fit a pass, and keeps both even if one does not occur.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -61,9 +67,29 @@ def logistic(penalty: float = 0.01) -> LogisticRegression:
     return LogisticRegression(labelCol=LABEL, regParam=penalty, tol=1e-4)
 
 
-def fit(learner: ProbabilisticClassifier, vectors: DataFrame) -> ProbabilisticClassificationModel:
-    """Fit a copy of the learner to labelled vectors, so that threads can share one learner."""
-    return learner.copy().fit(vectors.select(FEATURES, LABEL).withMetadata(LABEL, _TWO_CLASSES))
+def arrange(vectors: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Materialize training rows in partitions and an order that follow from the customers alone.
+
+    Spark draws a forest's samples partition by partition, so without this the same data and seed
+    would give another model under other settings. By default the partitions grow with the rows.
+    """
+    count = partitions or max(ceil(vectors.count() / ROWS_PER_PARTITION), MIN_PARTITIONS)
+    return materialize(vectors.repartition(count, CUSTOMER).sortWithinPartitions(CUSTOMER))
+
+
+def fit(
+    learner: ProbabilisticClassifier, vectors: DataFrame, partitions: int | None = None
+) -> ProbabilisticClassificationModel:
+    """Fit the learner to customers' labelled vectors, repeatably."""
+    return fit_arranged(learner, arrange(vectors.select(CUSTOMER, FEATURES, LABEL), partitions))
+
+
+def fit_arranged(
+    learner: ProbabilisticClassifier, arranged: DataFrame
+) -> ProbabilisticClassificationModel:
+    """Fit a copy of the learner to rows of :func:`arrange`, so that threads can share both."""
+    own = learner.copy().setFeaturesCol(FEATURES).setLabelCol(LABEL)
+    return own.fit(arranged.select(FEATURES, LABEL).withMetadata(LABEL, _TWO_CLASSES))
 
 
 def predict(classifier: ProbabilisticClassificationModel, vectors: DataFrame) -> DataFrame:
@@ -73,6 +99,11 @@ def predict(classifier: ProbabilisticClassificationModel, vectors: DataFrame) ->
     return scored.drop(classifier.getRawPredictionCol(), classifier.getPredictionCol())
 
 
+def decide(scored: DataFrame) -> DataFrame:
+    """Add the 0/1 ``prediction`` to rows with a probability."""
+    return scored.withColumn(PREDICTION, F.expr(f"int({PROBABILITY} > {DECISION_THRESHOLD})"))
+
+
 def rank_importances(
     spark: SparkSession,
     trees: ProbabilisticClassificationModel,

@@ -1,8 +1,7 @@
 """Take a forest's score apart along the paths that each row follows through the trees.
 
 Every step from a node to its child changes the share of churners. A tree's score is the share at
-its root plus the steps taken, so adding up steps by feature explains a score, and adding them up by
-tree and depth gives the scores of all smaller forests at once.
+its root plus the steps taken, so adding up steps by feature explains a score.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -24,35 +23,29 @@ from lapsewatch.sources import storage
 class Step(NamedTuple):
     """The way into a node at some ``depth``: a slot's value lies ``above`` a threshold, or not.
 
-    The root has depth 0, no test, and its whole share of churners as ``change``. Spark merges
-    leaves that predict the same class, so a step only exists in trees that may grow to
-    ``needs_depth``, where its branches first disagree.
+    The root has depth 0, no test, and its whole share of churners as ``change``.
     """
 
-    tree: int
     depth: int
     change: float
     slot: int | None = None
     threshold: float | None = None
     above: bool | None = None
-    needs_depth: int = 0
 
 
-def read_steps(
-    spark: SparkSession, forest: RandomForestClassificationModel, first_tree: int = 0
-) -> list[Step]:
-    """The steps of all trees, each tree depth first, with trees numbered from ``first_tree``.
+def read_steps(spark: SparkSession, forest: RandomForestClassificationModel) -> list[Step]:
+    """The steps of all trees, each tree depth first.
 
     The nodes are read from the forest's saved form, which is the only public way to them.
     """
-    path = storage.new_folder(spark, "forest")
-    forest.save(path)
-    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
+    with storage.scratch_folder(spark, "forest") as folder:
+        forest.save(f"{folder}/model")
+        nodes = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*").collect()
     steps = []
-    for tree, members in groupby(sorted(nodes, key=_tree_id), key=_tree_id):
+    for _, members in groupby(sorted(nodes, key=_tree_id), key=_tree_id):
         by_id = {node.id: node for node in members}
-        steps.append(Step(first_tree + tree, 0, _churn_share(by_id[0])))
-        steps.extend(_steps_below(by_id, by_id[0], first_tree + tree, 1))
+        steps.append(Step(0, _churn_share(by_id[0])))
+        steps.extend(_steps_below(by_id, by_id[0], 1))
     return steps
 
 
@@ -85,23 +78,16 @@ def add_path_totals(
     return used.withColumn(name, path_totals(vector_to_array("_used"))).drop("_used")
 
 
-def _steps_below(nodes: Mapping[int, Row], parent: Row, tree: int, depth: int) -> Iterator[Step]:
+def _steps_below(nodes: Mapping[int, Row], parent: Row, depth: int) -> Iterator[Step]:
     if parent.leftChild < 0:
         return
-    left, right = nodes[parent.leftChild], nodes[parent.rightChild]
-    below = [list(_steps_below(nodes, child, tree, depth + 1)) for child in (left, right)]
-    if left.prediction != right.prediction:
-        needs_depth = depth
-    else:
-        needs_depth = min((steps[0].needs_depth for steps in below if steps), default=depth)
     slot, (value,), categories = parent.split
     # A number goes left up to the threshold. A dummy goes left if it has the one listed value.
     threshold, left_is_above = (value, False) if categories < 0 else (0.5, value == 1)
-    sides = zip((left, right), (left_is_above, not left_is_above), below, strict=True)
-    for child, above, further in sides:
-        change = _churn_share(child) - _churn_share(parent)
-        yield Step(tree, depth, change, slot, threshold, above, needs_depth)
-        yield from further
+    for child_id, above in ((parent.leftChild, left_is_above), (parent.rightChild, not left_is_above)):
+        child = nodes[child_id]
+        yield Step(depth, _churn_share(child) - _churn_share(parent), slot, threshold, above)
+        yield from _steps_below(nodes, child, depth + 1)
 
 
 def _churn_share(node: Row) -> float:

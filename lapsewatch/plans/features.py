@@ -85,15 +85,14 @@ def one_hot_categories(
 ) -> DataFrame:
     """Learn region and street dummies on the training customers, and apply them to both splits."""
     members = materialize(_members(spark, data_dir, train=train_day, validation=validation_day))
-    dummies = encoding.learn_dummies(members.where(f"{SPLIT} = 'train'"), CATEGORICAL_FEATURES)
-    coded = FeatureLayout((), dummies).dummy_slots(members)
-    return coded.selectExpr(
+    train = members.where(f"{SPLIT} = 'train'")
+    return encoding.with_dummy_slots(members, train, CATEGORICAL_FEATURES).selectExpr(
         SPLIT,
         CUSTOMER,
         "region_slot",
-        f"{len(dummies['region'])} AS region_width",
+        "region_width",
         "street_id_slot AS street_slot",
-        f"{len(dummies['street_id'])} AS street_width",
+        "street_id_width AS street_width",
     )
 
 
@@ -113,9 +112,9 @@ def feature_vectors(
     experiment = _inputs.experiment(spark, data_dir, train=train_day, validation=validation_day)
     layout = experiment.layout
     vectors = layout.encode(experiment.splits).select(SPLIT, CUSTOMER, FEATURES, LABEL)
-    store(vectors, output or new_folder(spark, "vectors"))
+    stored = store(vectors, output or new_folder(spark, "vectors"))
     return (
-        layout.nonzero_slots(experiment.splits, SPLIT, CUSTOMER, LABEL)
+        encoding.nonzero_slots(stored)
         .join(F.broadcast(_slot_table(spark, layout)), "slot")
         .select(SPLIT, CUSTOMER, "slot", "slot_name", "slot_value", LABEL)
     )

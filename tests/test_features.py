@@ -3,8 +3,9 @@
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from lapsewatch.models import encoding, selection
+from lapsewatch.models import encoding, learners, selection
 from lapsewatch.models.encoding import FeatureLayout
+from lapsewatch.models.formula import EVERY_FEATURE, FormulaModel
 from lapsewatch.plans import features
 from lapsewatch.sources.tables import small_table
 from tests.support import assert_same_rows, rows
@@ -64,17 +65,33 @@ def test_a_category_with_one_value_has_no_slot(spark):
     assert vectors(FeatureLayout.learn(train, ["spent"], ["region"]).encode(train)) == [[0], [1.5]]
 
 
-def test_too_many_categories_are_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 2)
+def test_a_model_refuses_too_many_categories_rather_than_cut_them(spark):
+    train = people(spark, "a", "b", "c")
     with pytest.raises(ValueError, match="group them"):
-        encoding.learn_dummies(people(spark, "a", "b", "c"), ["region"])
+        FeatureLayout.learn(train, ["spent"], ["region"], max_categories=2)
+    with pytest.raises(ValueError, match="group them"):
+        FormulaModel.fit(train, EVERY_FEATURE, learners.forest(1), max_categories=2)
+
+
+def test_dummy_slots_have_no_limit_on_categories(spark):
+    streets = spark.range(encoding.MAX_CATEGORIES + 2).selectExpr("lpad(id, 6, '0') AS street")
+    coded = encoding.with_dummy_slots(streets, streets, ["street"])
+    last = encoding.MAX_CATEGORIES + 1
+    assert rows(coded.where("street_slot IS DISTINCT FROM int(street)")) == [(str(last), None, last)]
 
 
 def test_a_formula_names_its_slots(spark):
-    train, later = people(spark, "north", "north", "south"), people(spark, "south", "west")
-    encoded = encoding.encode_by_formula(train, later, ". - customer_id")
-    assert encoding.slot_names(encoded) == ["spent", "region_north", "region_south"]
-    assert vectors(encoded) == [[0.0, 0, 1], [1.5, 0, 0]]
+    train = people(spark, "north", "north", "north", "south", "south", "")
+    model = FormulaModel.fit(train, EVERY_FEATURE, learners.forest(1))
+    encoded = model.encode(people(spark, "south", "west", "", " ", None))
+    assert encoding.slot_names(encoded) == ["spent", "region_north", "region_south", "region_ "]
+    assert vectors(encoded) == [
+        [0.0, 0, 1, 0],
+        [1.5, 0, 0, 0],
+        [3.0, 0, 0, 1],
+        [4.5, 0, 0, 0],
+        [6.0, 0, 0, 0],
+    ]
 
 
 def test_stored_vectors_hold_the_listed_slots(spark, awkward_dir, tmp_path):

@@ -1,13 +1,13 @@
 """Model building blocks, on made-up customers whose churn follows a planted signal."""
 
 import random
-from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.sql import functions as F
 
-from lapsewatch.models import explanations, learners, metrics, tree_paths, tuning
+from lapsewatch.models import explanations, learners, metrics, tuning
 from lapsewatch.models.baseline import logistic_coefficients
 from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.models.elimination import eliminate_features
@@ -15,7 +15,7 @@ from lapsewatch.models.encoding import FeatureLayout
 from lapsewatch.models.segments import segment_customers
 from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import small_table
-from tests.support import assert_same_rows, pairwise_auc, rows
+from tests.support import pairwise_auc, rows
 
 LAYOUT = FeatureLayout(["idle", "noise", "constant"], {"region": ["north", "south"]})
 
@@ -65,47 +65,33 @@ def test_a_stored_model_scores_exactly_like_the_fitted_one(spark, planted, tmp_p
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_still_gives_probabilities(planted, label):
     one_class = planted.withColumn("churned", F.lit(label))
-    search = tuning.grid_search(one_class, LAYOUT, tree_counts=[2, 3], depths=[1], folds=2)
-    assert search.best == (2, 1)
-    assert rows(search.results.select("fold_auc", "mean_auc").distinct()) == [(None, None)]
+    search = tuning.grid_search(one_class, LAYOUT, tuning.forest_grid([3, 2], [1]), folds=2)
+    assert tuning.forest_size(search.best) == {"num_trees": 2, "max_depth": 1}
+    assert {(*trial.fold_aucs, trial.mean_auc) for trial in search.trials} == {(None, None, None)}
     assert rows(search.model.score(planted).select("probability").distinct()) == [(label,)]
 
 
-def test_a_cut_tree_scores_like_one_grown_to_that_depth(spark, planted):
-    vectors = LAYOUT.encode(planted)
-
-    def unrandomised(depth):
-        learner = learners.forest(1, depth).setBootstrap(False).setFeatureSubsetStrategy("all")
-        return learners.fit(learner, vectors)
-
-    steps = tree_paths.read_steps(spark, unrandomised(4))
-    nested = materialize(tuning.nested_scores(vectors, steps, [1], [1, 2, 3, 4]))
-    for depth in (1, 2, 3, 4):
-        assert_same_rows(
-            nested.where(F.col("max_depth") == depth).select("customer_id", "probability"),
-            learners.predict(unrandomised(depth), vectors).select("customer_id", "probability"),
-        )
-
-
-def test_the_first_trees_score_like_a_smaller_forest(spark, planted, model):
-    vectors = LAYOUT.encode(planted.where("customer_id < 10"))
-    steps = tree_paths.read_steps(spark, model.classifier)
-    nested = tuning.nested_scores(vectors, steps, [5, 12], [3])
-    trees = model.classifier.trees
-    votes = {
-        row.customer_id: [tree.predictProbability(row.features)[1] for tree in trees]
-        for row in vectors.collect()
-    }
-    expected = [(key, size, np.mean(votes[key][:size])) for key, size in product(votes, (5, 12))]
-    actual = rows(nested.select("customer_id", "num_trees", "probability"))
-    np.testing.assert_allclose(actual, sorted(expected))
-
-
-def test_the_grid_agrees_with_plain_cross_validation(planted):
-    search = tuning.grid_search(planted, LAYOUT, tree_counts=[4, 12], depths=[1, 3], folds=3)
-    plain = tuning.cross_validate(planted, LAYOUT, learners.forest(12, 3), folds=3)
-    largest = search.results.where("num_trees = 12 AND max_depth = 3").select("fold", "fold_auc")
-    assert [auc for _, auc in rows(largest)] == pytest.approx(plain.fold_aucs)
+def test_every_setting_of_a_grid_scores_as_in_plain_cross_validation(planted):
+    search = tuning.grid_search(planted, LAYOUT, tuning.forest_grid([4, 12], [1, 3]), folds=3)
+    for trial, setting in zip(search.trials, [(4, 1), (4, 3), (12, 1), (12, 3)], strict=True):
+        plain = tuning.cross_validate(planted, LAYOUT, learners.forest(*setting), folds=3)
+        assert rows(trial.scores) == rows(plain.scores)
+        assert trial.fold_aucs == pytest.approx(plain.fold_aucs)
+
+
+def test_any_classifiers_can_be_tuned_and_the_winner_stored(spark, planted, tmp_path):
+    trees = tuning.grid(DecisionTreeClassifier(), maxDepth=[0, 4], impurity=["entropy"])
+    search = tuning.grid_search(planted, LAYOUT, [*trees, NaiveBayes(smoothing=1e9)], folds=2)
+    search.model.save(spark, str(tmp_path))
+    assert search.trials[0].mean_auc == 0.5 < 0.85 < search.best.mean_auc
+    reloaded = ChurnModel.load(spark, str(tmp_path))
+    assert rows(reloaded.score(planted)) == rows(search.model.score(planted))
+
+
+def test_a_forest_does_not_depend_on_how_its_rows_arrive(planted, model):
+    shuffled = planted.repartition(7).sortWithinPartitions("noise")
+    again = ChurnModel.fit(shuffled, LAYOUT, learners.forest(num_trees=12))
+    assert rows(again.score(planted)) == rows(model.score(planted))
 
 
 def test_folds_do_not_depend_on_partitioning(planted):
