@@ -19,11 +19,15 @@ _NUMBERS = {
 
 def statement(name: str) -> str:
     """The self-contained statement of that name."""
-    text = files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$(\w+)(?:\((\w+)\))?", _expand, text)
+    return expand(files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
 
 
-def _expand(placeholder: re.Match) -> str:
+def expand(text: str) -> str:
+    """A statement with all its placeholders filled in."""
+    return re.sub(r"\$(\w+)(?:\((\w+)\))?", _replacement, text)
+
+
+def _replacement(placeholder: re.Match) -> str:
     name, column = placeholder.groups()
     if column is None:
         return f"({statement(name)})"

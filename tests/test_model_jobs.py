@@ -4,12 +4,20 @@ import json
 from datetime import date, datetime
 
 import numpy as np
+import pyarrow.csv
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewatch.models.churn_model import ChurnModel
-from lapsewatch.plans import baselines, campaigns, features, modelling
+from lapsewatch.models.formula import EVERY_FEATURE, FormulaModel
+from lapsewatch.models.learners import forest
+from lapsewatch.models.registry import ModelRegistry
+from lapsewatch.plans import baselines, campaigns, features, modelling, snapshots
+from lapsewatch.session import temporary_settings
+from lapsewatch.sources.schemas import EXTRACT_TABLES
 from tests.awkward_tables import awkward_tables
-from tests.support import pairwise_auc, rows, stated, write_tables
+from tests.support import SCATTERED, assert_same_rows, pairwise_auc, rows, stated, write_tables
 
 LABELS = ["customer_id", "churned"]
 IS_TRAIN = "split_name = 'train'"
@@ -34,8 +42,22 @@ def validation(sample_dir):
     return stated(sample_dir, "validation_snapshot")
 
 
-def test_end_to_end(spark, sample_dir, tmp_path, train, validation):
-    scores = modelling.score_churn_end_to_end(spark, sample_dir, str(tmp_path)).toPandas()
+@pytest.fixture
+def foreign_files(spark, sample_dir, tmp_path_factory):
+    """The extract as five single CSV files with other names and headers, and their mapping."""
+    folder, mapping = tmp_path_factory.mktemp("exports"), {}
+    for name in EXTRACT_TABLES:
+        table = pq.read_table(f"{sample_dir}/{name}.parquet")
+        headers = {column: column.title().replace("_", " ") for column in table.column_names}
+        pyarrow.csv.write_csv(table.rename_columns(headers), folder / f"{name.upper()}.txt")
+        mapping[name] = {"file": f"{name.upper()}.txt", "columns": headers}
+    (folder / "mapping.json").write_text(json.dumps(mapping))
+    return str(folder)
+
+
+def test_end_to_end(spark, foreign_files, tmp_path, train, validation):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500k"}):
+        scores = modelling.score_churn_end_to_end(spark, foreign_files, str(tmp_path)).toPandas()
     report = json.loads((tmp_path / "report.json").read_text())
     best = max(report["settings"], key=lambda setting: setting["mean_auc"])
     assert_covers(scores, validation)
@@ -77,6 +99,12 @@ def test_facts_after_the_training_day_never_reach_the_model(spark, awkward_dir,
     )
 
 
+def test_the_forest_is_the_same_under_other_shuffle_settings(spark, sample_dir):
+    usual = rows(modelling.train_churn_forest(spark, sample_dir))
+    with temporary_settings(spark, SCATTERED | {"spark.sql.shuffle.partitions": "5"}):
+        assert rows(modelling.train_churn_forest(spark, sample_dir)) == usual
+
+
 def test_cross_validation(spark, sample_dir, train):
     scores = modelling.cross_validate_forest(spark, sample_dir).toPandas()
     folds = [fold for _, fold in scores.groupby("fold")]
@@ -96,6 +124,79 @@ def test_grid_search_on_awkward_tables(spark, awkward_dir, tmp_path):
     assert np.allclose(settings.fold_auc.transform("mean"), results.mean_auc)
     assert results.is_best.sum() == settings.is_best.sum()[settings.mean_auc.max().idxmax()] == 5
     assert (winner.getNumTrees, winner.getMaxDepth()) == settings.mean_auc.max().idxmax()
+    plain = modelling.cross_validate_forest(spark, awkward_dir).select("fold", "fold_auc").distinct()
+    assert_covers(settings.get_group((150, 3)), plain, plain.columns)
+
+
+def test_logistic_regressions_and_boosted_trees_are_tuned_together(spark, awkward_dir, tmp_path):
+    scores = modelling.tune_any_classifier(spark, awkward_dir, str(tmp_path), folds=2).toPandas()
+    candidates = scores.groupby("candidate_no")
+    assert list(candidates.groups) == list(range(1, 8))
+    assert scores.groupby("customer_id").fold.nunique().max() == 1
+    for _, own in candidates:
+        assert_covers(own, stated(awkward_dir, "train_snapshot"))
+        assert all(np.allclose(fold.fold_auc, auc(fold)) for _, fold in own.groupby("fold"))
+    assert set(scores[scores.is_best].candidate_no) == {candidates.mean_auc.max().idxmax()}
+    assert candidates.probability.sum().nunique() == 7
+    assert ChurnModel.is_saved(spark, str(tmp_path))
+
+
+def test_a_stored_formula_model_scores_unseen_regions(spark, sample_dir, tmp_path, train, validation):
+    scores = modelling.score_formula_model(spark, sample_dir, str(tmp_path)).toPandas()
+    reported = json.loads((tmp_path / "report.json").read_text())["validation_quality"]
+    fresh = FormulaModel.fit(snapshots.train_snapshot(spark, sample_dir), EVERY_FEATURE, forest())
+    later = fresh.score(snapshots.validation_snapshot(spark, sample_dir).drop("churned"))
+    unseen = set(validation["region"].to_pylist()) - set(train["region"].to_pylist())
+    assert_covers(scores, validation)
+    assert_covers(scores, later, ["customer_id", "probability", "prediction"])
+    assert set(scores[scores.unseen_region].region) == unseen != set()
+    assert reported["roc_auc"] == pytest.approx(auc(scores)) and auc(scores) > 0.85
+
+
+def test_a_stop_while_retraining_leaves_the_old_model_in_service(
+    spark, sample_dir, tmp_path, monkeypatch, validation
+):
+    registry, save = ModelRegistry(spark, str(tmp_path)), ChurnModel.save
+
+    def save_then_crash(model, *arguments):
+        save(model, *arguments)
+        if registry.in_service:
+            raise OSError("power cut")
+
+    monkeypatch.setattr(ChurnModel, "save", save_then_crash)
+    with pytest.raises(OSError, match="power cut"):
+        modelling.retrain_and_promote_model(spark, sample_dir, str(tmp_path))
+    assert registry.in_service == 1 and not ChurnModel.is_saved(spark, registry.folder(2))
+
+    monkeypatch.undo()
+    scores = modelling.retrain_and_promote_model(spark, sample_dir, str(tmp_path)).toPandas()
+    aucs = {}
+    for version, own in scores.groupby("model_version"):
+        aucs[version] = auc(own[own.held_out])
+        assert_covers(own, validation)
+        assert np.allclose(own.held_out_auc, aucs[version]) and 0.15 < own.held_out.mean() < 0.25
+        assert registry.about(version)["held_out_auc"] == pytest.approx(aucs[version])
+    winner = 2 if aucs[2] > aucs[1] else 1
+    assert set(scores[scores.in_service].model_version) == {winner} == {registry.in_service}
+    assert min(aucs.values()) > 0.8 and registry.about(2)["snapshot_day"] == "2018-08-02"
+
+
+def test_weekly_scores_fall_as_the_end_moves_away(spark, sample_dir):
+    scores = campaigns.weekly_scoring_run(spark, sample_dir)
+    assert_same_rows(scores.drop("probability"), stated(sample_dir, "weekly_active_customers"))
+    weeks = scores.groupBy("as_of").agg(F.corr("probability", F.unix_date("last_end")))
+    assert max(correlation for _, correlation in rows(weeks)) < -0.3
+
+
+def test_a_restarted_weekly_run_redoes_only_the_unfinished_week(spark, awkward_dir, tmp_path):
+    first = campaigns.weekly_scoring_run(spark, awkward_dir, str(tmp_path)).toArrow()
+    week = tmp_path / "scores/as_of=2019-03-09"
+    (week / "_FINISHED").unlink()
+    untouched = set(tmp_path.rglob("*.parquet")) - set(week.glob("*.parquet"))
+    assert_same_rows(campaigns.weekly_scoring_run(spark, awkward_dir, str(tmp_path)), first)
+    assert set(tmp_path.rglob("*.parquet")) - set(week.glob("*.parquet")) == untouched
+    expected = stated(awkward_dir, "weekly_active_customers")
+    assert_same_rows(first.drop_columns("probability"), expected)
 
 
 def test_top_importances(spark, sample_dir):
