@@ -3,15 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.defaults import EXTRACT_DAY, TRAIN_DAY, VALIDATION_DAY
 from lapsewatch.functions.temporal import add_months
 from lapsewatch.operators import snapshots
 from lapsewatch.operators.backfill import backfill_history
-from lapsewatch.operators.point_in_time import labelled_subscribers
+from lapsewatch.operators.point_in_time import AS_OF, labelled_subscribers
+from lapsewatch.operators.revisions import snapshots_as_then_known
 from lapsewatch.plans import _inputs
-from lapsewatch.sources.storage import new_folder, store
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.storage import new_folder, replace_partitions, store
+from lapsewatch.sources.tables import read_table, read_tables
 
 
 def customer_base_table(
@@ -84,6 +86,21 @@ def snapshot_late_arrivals(
     )
 
 
+def snapshot_as_then_known(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    train_day: date = TRAIN_DAY,
+    validation_day: date = VALIDATION_DAY,
+) -> DataFrame:
+    """Store both labelled snapshots by day, built only from what was known on that day."""
+    names = ("customers", "subscriptions", "subscription_revisions", "complaints")
+    days = [train_day, validation_day]
+    table = snapshots_as_then_known(read_tables(spark, data_dir, names), days)
+    stored = replace_partitions(table, output or new_folder(spark, "known-snapshots"), AS_OF)
+    return stored.where(F.col(AS_OF).isin(days))
+
+
 def snapshot_backfill(
     spark: SparkSession,
     data_dir: str,

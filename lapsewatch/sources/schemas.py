@@ -34,8 +34,16 @@ SCHEMAS = {
         update_id bigint, subscription_id bigint, updated_at timestamp_ntz, change_kind string,
         {_SUBSCRIPTION_FIELDS}
     """,
+    "subscription_revisions": """
+        revision_id bigint, subscription_id bigint, replaced_at timestamp_ntz,
+        customer_id bigint, start_date date, end_date date,
+        meals_regular int, meals_exceptional string,
+        payment_status string, payment_date string, product_name string, meal_price string,
+        product_discount string, plan_discount string, total_discount string,
+        total_price string, total_credit string, loaded_on date
+    """,
     "complaint_file_lines": "line_id bigint, file_name string, line_text string",
 }
 
-# The tables of one full extract. The other two are feeds that arrive after it.
+# The tables of one full extract. The revisions precede it, and the other two are feeds after it.
 EXTRACT_TABLES = ("customers", "subscriptions", "complaints", "deliveries", "price_plans")
