@@ -4,7 +4,7 @@ from calendar import monthrange
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
@@ -51,6 +51,16 @@ def duration_days(start: Column, end: Column) -> Column:
     return F.datediff(end, start)
 
 
+def elapsed_days(start: Column, end: Column) -> Column:
+    """End minus start of wall-clock times, in days of 86,400 seconds with their fraction."""
+    return (epoch_seconds(end) - epoch_seconds(start)) / SECONDS_PER_DAY
+
+
+def has_time_of_day(frame: DataFrame, *columns: str) -> bool:
+    """Whether any of the columns holds times rather than dates."""
+    return any(kind.startswith("timestamp") for name, kind in frame.dtypes if name in columns)
+
+
 def rate_per_day(quantity: Column, days: Column) -> Column:
     """Quantity per day. Something that starts and ends on one day has it all on that day."""
     return quantity / F.when(days == 0, 1).otherwise(days)

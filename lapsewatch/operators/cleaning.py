@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.parsing import MONEY, presence_flag
-from lapsewatch.functions.temporal import duration_days, rate_per_day
+from lapsewatch.functions.temporal import duration_days, elapsed_days, has_time_of_day, rate_per_day
 from lapsewatch.operators import missing
 
 # The usual number of extra meals for each size of subscription, in regular meals.
@@ -36,8 +36,12 @@ class CustomerTables(NamedTuple):
 
 
 def clean_subscriptions(raw: DataFrame) -> DataFrame:
-    """Type the amounts, fill extra meals, and add the renewal flag, duration and meals per day."""
-    duration = duration_days(F.col("start_date"), F.col("end_date"))
+    """Type the amounts, fill extra meals, and add the renewal flag, duration and meals per day.
+
+    Durations are whole days between dates, and keep their fraction between times.
+    """
+    between = elapsed_days if has_time_of_day(raw, "start_date", "end_date") else duration_days
+    duration = between(F.col("start_date"), F.col("end_date"))
     derived = {
         "renewed": presence_flag(F.col("renewal_date")),
         "duration_days": duration,

@@ -33,21 +33,22 @@ def timed_complaints(complaints: DataFrame) -> DataFrame:
 def rolling_counts(complaints: DataFrame, days: int = 30) -> DataFrame:
     """Per distinct complaint, its customer's complaints in the last days and the time since one.
 
-    The count is a running sum within one customer's day. It opens with the total of the preceding
-    days, rises with each complaint, and falls when one of them turns ``days`` old. The opening row
-    bears the time of the last complaint before that day.
+    The count is a running sum over the instants of one customer's day. It opens with the total of
+    the preceding days, rises by each instant's complaints, and falls when they turn ``days`` old.
+    The opening row bears the time of the last complaint before that day.
     """
-    events = (
-        timed_complaints(complaints)
-        .distinct()
+    events = timed_complaints(complaints).distinct()
+    instants = (
+        events.groupBy(CUSTOMER, "complaint_date")
+        .agg(F.count("*").alias("made"))
         .withColumn("day", F.expr("unix_date(date(complaint_date))"))
         .withColumn("at", epoch_micros(F.col("complaint_date")))
     )
-    steps = events.selectExpr(
+    steps = instants.selectExpr(
         CUSTOMER,
-        f"""stack(2, day, at, 1, complaint_id, complaint_date,
-                     day + {days}, at + {days * _MICROS_PER_DAY}, -1, NULL, NULL)
-            AS (day, at, step, complaint_id, complaint_date)""",
+        f"""stack(2, day, at, made, complaint_date,
+                     day + {days}, at + {days * _MICROS_PER_DAY}, -made, NULL)
+            AS (day, at, step, complaint_date)""",
     )
     by_day = Window.partitionBy(CUSTOMER).orderBy("day")
     opening = {
@@ -55,8 +56,8 @@ def rolling_counts(complaints: DataFrame, days: int = 30) -> DataFrame:
         "step": F.coalesce(F.sum("total").over(by_day.rangeBetween(-days, -1)), F.lit(0)),
     }
     openings = (
-        events.groupBy(CUSTOMER, "day")
-        .agg(*named({"total": "count(*)", "latest": "max(at)"}))
+        instants.groupBy(CUSTOMER, "day")
+        .agg(*named({"total": "sum(made)", "latest": "max(at)"}))
         .select(CUSTOMER, "day", *named(opening))
         .where("at IS NOT NULL")
     )
@@ -67,11 +68,9 @@ def rolling_counts(complaints: DataFrame, days: int = 30) -> DataFrame:
         f"count_{days}d": F.sum("step").over(so_far),
         "days_since_previous": (F.col("at") - previous) / _MICROS_PER_DAY,
     }
-    return (
-        union_all([steps, openings])
-        .select("complaint_id", CUSTOMER, "complaint_date", *named(measures))
-        .where("complaint_id IS NOT NULL")
-    )
+    keys = [CUSTOMER, "complaint_date"]
+    measured = union_all([steps, openings]).select(*keys, *named(measures))
+    return events.join(measured, keys).select(*events.columns, *measures)
 
 
 def complaint_slots(complaints: DataFrame, hours: int) -> DataFrame:

@@ -17,6 +17,7 @@ from lapsewatch.functions.aggregates import (
     named,
     sum_if,
 )
+from lapsewatch.functions.temporal import elapsed_days, has_time_of_day, inactive_on
 from lapsewatch.operators.point_in_time import as_of_filter, with_customer
 
 # The statuses, product and codes that have a feature of their own.
@@ -70,10 +71,23 @@ def subscription_features(*names: str) -> dict[str, str]:
 def subscription_profile(
     subscriptions: DataFrame, *names: str, as_of: date | None = None
 ) -> DataFrame:
-    """Each customer's :func:`subscription_features`, over all history or up to a day."""
+    """Each customer's :func:`subscription_features`, over all history or up to a day.
+
+    Where subscriptions start and end at times of day, the tenure keeps its fraction of a day.
+    """
+    features = subscription_features(*names)
+    if "tenure_days" in features and has_time_of_day(subscriptions, "start_date", "end_date"):
+        features |= {"tenure_days": elapsed_days(F.min("start_date"), F.max("end_date"))}
     if as_of:
         subscriptions = as_of_filter(subscriptions, "start_date", as_of)
-    return with_customer(subscriptions).groupBy(CUSTOMER).agg(*named(subscription_features(*names)))
+    return with_customer(subscriptions).groupBy(CUSTOMER).agg(*named(features))
+
+
+def duration_profile(subscriptions: DataFrame, today: date) -> DataFrame:
+    """Each customer's features of time, and whether none of their ends is after today's start."""
+    spans = ("first_start", "last_end", "tenure_days", "subscribed_days")
+    profile = subscription_profile(subscriptions, *spans, "duration_mean", "meals_per_day_mean")
+    return profile.withColumn("inactive_now", inactive_on(F.col("last_end"), F.lit(today)))
 
 
 def complaint_profile(complaints: DataFrame, as_of: date | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lapsewatch.defaults import SPLITS, TRAIN_DAY
-from lapsewatch.operators import joins, ordering, profiles, snapshots
+from lapsewatch.models.churn_model import Experiment
+from lapsewatch.operators import events, joins, ordering, profiles, quality, snapshots
 from lapsewatch.operators.cleaning import CustomerTables, clean_customer_tables
 from lapsewatch.plans import campaigns, ingestion
 from lapsewatch.sources.tables import read_tables, small_table
@@ -100,3 +101,23 @@ def test_reading_the_archive_skips_later_months(spark, awkward_dir):
     filters = [part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]]
     assert len(filters) == 2
     assert all("<= 2018-08-02" in partition_filter for partition_filter in filters)
+
+
+def test_passes_over_a_split_read_only_its_rows_and_their_columns(tables):
+    plan = physical_plan(Experiment(tables).train.select("tenure_days"))
+    assert "= train)]" in plan.split("PartitionFilters")[1]
+    assert "ReadSchema: struct<tenure_days:int>" in plan
+
+
+def test_all_rules_of_a_table_share_one_scan_and_one_shuffle(spark, sample_dir):
+    raw = read_tables(spark, sample_dir, ["subscriptions", "customers", "price_plans"])
+    rules = quality.extract_rules()["subscriptions"]
+    plan = physical_plan(quality.find_offenders(raw, "subscriptions", rules))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (1, 1)
+
+
+def test_rolling_counts_put_instants_rather_than_complaints_into_their_window(tables):
+    plan = physical_plan(events.rolling_counts(tables.complaints)).splitlines()
+    below_window = plan[next(at for at, line in enumerate(plan) if "Window" in line) :]
+    into_window = below_window[: next(at for at, line in enumerate(below_window) if "count(" in line)]
+    assert not any("complaint_id" in line for line in into_window)
