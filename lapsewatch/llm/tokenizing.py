@@ -1,7 +1,6 @@
 """Turn documents into pieces of token ids that fit a model's context."""
 
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,9 +15,9 @@ from lapsewatch.llm.arrays import Ragged, ranges, text_chunks
 TOKEN_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 6 << 20
-_REMEMBERED_WORDS = 2_000_000
-_REMEMBERED_BYTES = 32 << 20
-_BYTES_PER_CALL = 64 << 10
+_REMEMBERED_BYTES = 64 << 20
+_WORDS_PER_CALL = 256
+_DIVIDER = "^"
 
 
 def tokenize_pieces(
@@ -87,45 +86,58 @@ class _TextEncoder:
         self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> Ragged:
-        values, lengths = [np.empty(0, TOKEN_TYPE)], []
-        for part in text_chunks([pa.record_batch({"text": texts})], _BYTES_PER_CALL):
-            found = self._tokenizer.encode_batch_fast(
-                part["text"].to_pylist(), add_special_tokens=False
-            )
-            ids = [encoding.ids for encoding in found]
-            values.append(np.fromiter(chain.from_iterable(ids), TOKEN_TYPE))
-            lengths.extend(map(len, ids))
-        return Ragged(np.concatenate(values), np.array(lengths, np.int64))
-
-
-class _WordEncoder:
+        return _stacked([self._ids(text.as_py()) for text in texts])
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_TYPE)
+
+
+class _WordEncoder(_TextEncoder):
     """Encodes each distinct word once, and remembers a bounded number of them."""
 
     def __init__(self, definition: str):
-        self._encoder = _TextEncoder(definition)
-        self._words = pa.array([], pa.string())
-        self._ids = self._encoder.encode(self._words)
+        super().__init__(definition)
+        self._divider = self._ids(_DIVIDER)
+        self._words, self._codes = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices.to_numpy())
-        words_by_text = Ragged(ids.lengths, split.value_lengths().to_numpy())
-        return Ragged(ids.values, words_by_text.sums(ids.lengths))
+        codes = self._look_up(words.dictionary).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, codes), b"")
+        return _stacked([np.frombuffer(text.as_buffer(), TOKEN_TYPE) for text in joined])
 
-    def _look_up(self, distinct: pa.Array) -> Ragged:
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes."""
         wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted_at >= 0)
         places = np.full(len(distinct), -1)
         places[wanted_at[known]] = known
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._words) + np.arange(len(missing))
-        new_words = distinct.take(missing)
-        new_ids = self._encoder.encode(new_words)
-        ids = Ragged(
-            np.concatenate([self._ids.values, new_ids.values]),
-            np.concatenate([self._ids.lengths, new_ids.lengths]),
-        )
-        if len(ids) <= _REMEMBERED_WORDS and self._words.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
+        new = distinct.take(missing)
+        groups = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        codes = pa.concat_arrays([self._codes, *map(self._encode_words, groups)])
+        if self._words.nbytes + self._codes.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._codes = pa.concat_arrays([self._words, new]), codes
+        return codes.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words as one text, which halves the cost, and part them at a divider's id.
+
+        If that id does not occur exactly once per word, they are encoded one by one.
+        """
+        ids = self._ids(f" {_DIVIDER} ".join([*words.to_pylist(), ""]))
+        ends = np.flatnonzero(ids == self._divider) if len(self._divider) == 1 else ()
+        if len(ends) == len(words):
+            found = Ragged(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+        else:
+            found = super().encode(words)
+        offsets = (found.offsets * TOKEN_TYPE.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(found.values)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+
+def _stacked(rows: list[np.ndarray]) -> Ragged:
+    return Ragged(np.concatenate(rows), np.array([len(row) for row in rows]))
