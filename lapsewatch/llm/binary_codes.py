@@ -40,8 +40,8 @@ class HammingIndex:
         """Learn the fewest rotations that find a share ``recall`` of pairs at exactly ``cosine``.
 
         The share is measured on sample vectors, each paired with itself turned by that angle.
-        Closer pairs are found more often. If no number of rotations will do, the keys are shortened,
-        in the end to no bits at all, which makes every pair a candidate.
+        Closer pairs are found more often. If no number of rotations will do, the keys are
+        shortened, in the end to no bits at all, which makes every pair a candidate.
         """
         random = np.random.default_rng(seed)
         mean = sample.mean(axis=0)

@@ -52,7 +52,7 @@ def anchor_keys(sequences: Ragged, edits: int) -> np.ndarray:
 
 
 def within_edits(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
-    """Whether that many insertions, deletions and substitutions turn one sequence into the other."""
+    """Whether that many insertions, deletions and substitutions make two sequences equal."""
     shorter = min(len(a), len(b))
     differences = np.flatnonzero(a[:shorter] != b[:shorter])
     if not len(differences):

@@ -44,7 +44,7 @@ def embedding_classes(
     input column is read. Without a ``label_column`` all vectors are compared.
 
     No pair below the threshold is linked. The codes are learned from at most ``sample_rows``
-    vectors, and are made long enough to find a share ``recall`` of the pairs right at the threshold.
+    vectors, and are made long enough to find a share ``recall`` of pairs right at the threshold.
 
     A vector links with nothing if it or its label is null, if it is empty or zero, or if it holds a
     null or non-finite number. Vectors of different lengths are not compared. Repeated rows are
@@ -83,8 +83,9 @@ def embedding_classes(
     members = entries.select("node", "code", F.struct("scope", "table", "key").alias("group"))
     dealt = linking.deal_into_tiles(members, F.lit(1 / block_nodes))
     found = settle(dealt.groupBy(*linking.TILE).applyInArrow(retrieve, dealt.schema))
-    originals = vectors.select("row", "vector").distinct().join(nodes, "row")
-    tiles = found.join(originals.select("node", "copies", "vector"), "node").groupBy(*linking.TILE)
+    wanted = join_side(nodes.join(found, "node", "left_semi").select("row", "node", "copies"))
+    originals = vectors.join(wanted, "row").select("node", "copies", "vector").distinct()
+    tiles = found.join(originals, "node").groupBy(*linking.TILE)
     classes = linking.with_classes(rows, nodes, tiles.applyInArrow(rerank, linking.TILE_LINKS))
     kept = F.col("row.id").eqNullSafe(F.col("component_id")).alias("kept")
     return classes.select(F.col("row.id").alias(id_column), "n_links", "component_id", kept)
@@ -98,7 +99,7 @@ def _has_direction(vector: Column) -> Column:
 def _fit_index(
     vectors: DataFrame, threshold: float, recall: float, sample_rows: int, seed: int
 ) -> HammingIndex:
-    """Fit to a sample of the vectors as long as those of the largest label, which sizes the keys."""
+    """Fit to a sample. The largest label decides the length of its vectors, and of the keys."""
     largest = vectors.groupBy("scope").count().orderBy(F.desc("count"), "scope").first()
     if largest is None:
         return HammingIndex.fit(np.ones((1, 1)), threshold, recall, 0, seed)
@@ -122,8 +123,8 @@ def _encode(vectors: DataFrame, index: HammingIndex) -> DataFrame:
                 described = alike.drop_columns("vector").append_column("digest", digests)
                 yield described.append_column("code", _as_lists(index.encode(units)))
 
-    added = F.lit(None).cast("binary").alias("digest"), F.lit(None).cast("array<long>").alias("code")
-    encoded = vectors.mapInArrow(encode, vectors.select("row", "scope", *added).schema)
+    columns = f"{vectors.drop('vector').schema.toDDL()}, digest binary, code array<long>"
+    encoded = vectors.mapInArrow(encode, columns)
     return encoded.withColumn("digest", F.struct("digest", "scope"))
 
 

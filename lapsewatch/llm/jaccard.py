@@ -110,7 +110,7 @@ def _classes(
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle must have a word")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.select(row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
+    texts = docs.select(row_key(id_column, text_column), text_column).toDF("row", "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -154,9 +154,8 @@ def _ordered_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFram
     frequencies = settle(postings.groupBy("shingle").count().where(F.col("count") > 1))
     in_order = F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("ordered")
     ordered = postings.join(frequencies.hint("merge"), "shingle").groupBy("node").agg(in_order)
-    return ordered.select(
-        "node", F.col("ordered.shingle").alias("shingles"), F.col("ordered.count").alias("frequencies")
-    ).join(suspects, "node")
+    lists = ordered.selectExpr("node", "ordered.shingle shingles", "ordered.count frequencies")
+    return lists.join(suspects, "node")
 
 
 def _group_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -184,8 +183,8 @@ def _group_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Filter and verify the pairs of a tile. A pair belongs to the first group that holds both."""
-    sizes, matches, prefixes = (tile[name].to_numpy() for name in ("n_shingles", "matches", "prefix"))
-    sets = Ragged.from_arrow(tile["shingles"])
+    sizes, matches = tile["n_shingles"].to_numpy(), tile["matches"].to_numpy()
+    sets, prefixes = Ragged.from_arrow(tile["shingles"]), tile["prefix"].to_numpy()
     pairs = linking.Candidates(tile)
     overlaps = partial(_overlaps, pairs)
 

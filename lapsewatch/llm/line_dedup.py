@@ -65,15 +65,11 @@ def dedup_lines(
     input columns of the same name.
 
     Lines without a word always stay. A null text stays null and has no lines; a text that loses all
-    its lines becomes empty. Null ids come first, different texts under one id are ordered by a hash,
-    and rows that repeat both id and text are one document and get the same result.
+    its lines becomes empty. Null ids come first, different texts under one id are ordered by a
+    hash, and rows that repeat both id and text are one document and get the same result.
     """
-    keyed = docs.select(
-        carried(docs),
-        row_key(id_column, text_column).alias("row"),
-        F.make_valid_utf8(text_column).alias("text"),
-    )
-    texts = keyed.drop("carried")
+    row = row_key(id_column, text_column).alias("row")
+    texts = docs.select(row, F.make_valid_utf8(text_column).alias("text"))
     lines = settle(_describe_lines(texts, match))
     earliest = F.min(F.struct("row", "number", "anchors")).alias("first")
     distinct = settle(lines.groupBy("digest").agg(earliest, F.count("*").alias("copies")))
@@ -87,13 +83,14 @@ def dedup_lines(
         removed = removed.union(_near_repeats(_suspects(texts, distinct.select("first.*")), match))
     by_row = join_side(removed.groupBy("row").agg(F.collect_set("number").alias("removed")))
 
-    is_edited = F.isnotnull("removed")
-    split = keyed.join(by_row, "row", "left").withColumn("lines", once(F.split("text", "\n")))
+    text, is_edited = F.col("carried")[text_column], F.isnotnull("removed")
+    marked = docs.select(carried(docs), row).join(by_row, "row", "left")
+    split = marked.withColumn("lines", once(F.split(text, "\n")))
     staying = F.array_except(counting(F.array_size("lines")), "removed")
     remaining = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     return restored(
         split,
-        **{text_column: F.when(is_edited, remaining).otherwise(F.col("text"))},
+        **{text_column: F.when(is_edited, remaining).otherwise(text)},
         n_lines=F.coalesce(F.array_size("lines"), F.lit(0)),
         n_removed=F.coalesce(F.array_size("removed"), F.lit(0)),
     )

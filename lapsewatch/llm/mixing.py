@@ -42,7 +42,8 @@ def repetition_rates(
     sizes = _source_sizes(docs, source_column, size)
     sources = settle(sizes.join(wanted, F.col("source").eqNullSafe(F.col("wanted")), "left"))
     usable = (F.col("size") > 0) & (F.col("weight") > 0) & (F.col("weight") < float("inf"))
-    total_size, total_weight = sources.agg(F.sum("size"), F.sum(F.when(usable, F.col("weight")))).first()
+    totals = sources.agg(F.sum("size"), F.sum(F.when(usable, F.col("weight"))))
+    total_size, total_weight = totals.first()
     size_per_weight = epochs * total_size / total_weight if total_weight else 0.0
     rate = F.col("weight") * size_per_weight / F.col("size")
     return sources.where(usable).select("source", rate.alias("rate"))
@@ -72,7 +73,8 @@ def mix_sources(
     a positive weight or size is left out. Rows with equal keys draw the same number of copies.
     """
     rates = repetition_rates(docs, weights, epochs, size, source_column)
-    tables = join_side(rates.select(F.col("source").alias("listed"), *_poisson_table(F.col("rate"))))
+    listed = F.col("source").alias("listed")
+    tables = join_side(rates.select(listed, "rate", *_poisson_table(F.col("rate"))))
     keyed = docs.select(
         carried(docs),
         F.col(source_column).alias("source"),
@@ -102,7 +104,7 @@ def _source_sizes(docs: DataFrame, source_column: str, size: Column | None) -> D
 
 
 def _poisson_table(rate: Column) -> list[Column]:
-    """The rate, the ``least`` count that can be drawn, and the distribution function from there.
+    """The ``least`` count that can be drawn, and the distribution function from there.
 
     Masses are built up relative to that of the least count and normalised at the end, because
     exp(-rate) itself underflows at high rates.
@@ -121,4 +123,4 @@ def _poisson_table(rate: Column) -> list[Column]:
     start = F.struct(F.lit(1.0).alias("mass"), F.array(F.lit(1.0)).alias("sums"))
     counts = F.sequence(least + 1, F.ceil(rate + reach))
     cumulative = F.aggregate(counts, start, add_count, normalise)
-    return [rate.alias("rate"), least.alias("least"), cumulative.alias("cumulative")]
+    return [least.alias("least"), cumulative.alias("cumulative")]

@@ -78,7 +78,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive and index the pages, then look up every URL and account for the record it leads to."""
+    """Archive and index the pages, then look up every URL and account for its records."""
     folder, now = output or new_folder(spark, "web-archive"), datetime.now(UTC)
     pages = read_corpus_table(spark, data_dir, "pages")
     captures = write_archives(pages, f"{folder}/records", now)
@@ -119,7 +119,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies, by a Jaccard similarity of 0.8 on five-word shingles."""
+    """Each document's class of near copies, by five-word shingles and a Jaccard of 0.8."""
     return jaccard.jaccard_classes(read_corpus_table(spark, data_dir, "documents"))
 
 

@@ -53,8 +53,8 @@ def sort_key(url: Column) -> Column:
     """The URL with its host reversed, as in ``org,example,blog)/post?id=1``.
 
     Sorting by it brings a domain and its subdomains together. The key is in lower case, without
-    scheme, user, default port, ``www.``, closing slash, fragment and white space, and its parameters
-    are sorted. A URL without a host has an empty one.
+    scheme, user, default port, ``www.``, closing slash, fragment and white space, and its
+    parameters are sorted. A URL without a host has an empty one.
     """
     site = _site(url)
     labels = F.split(F.regexp_replace(site, r":\d*+\z", ""), r"\.")

@@ -78,7 +78,7 @@ class CaptureIndex:
         return cls(storage.qualified(spark, folder), sorted(shards))
 
     def find_urls(self, urls: DataFrame, url_column: str = "url") -> DataFrame:
-        """Every capture whose key is that of one of the URLs, once. Null finds the pages without."""
+        """Every capture with the key of one of the URLs, once. Null finds the pages without."""
         keys = urls.select(sort_key(F.make_valid_utf8(url_column)).alias("low"))
         # A space ends the key of a line, and the exclamation mark is the next character.
         return self._find(keys.withColumn("high", F.concat("low", F.lit("!"))))
@@ -88,12 +88,10 @@ class CaptureIndex:
         url = F.concat(F.lit("://"), domain_column)
         named = domains.where(F.col(domain_column) != "")
         hosts = named.select(F.substring_index(sort_key(url), ")", 1).alias("host"))
-        # A host is followed by a path, a subdomain or a port; each mark is paired with the next one.
-        bounds = [
-            F.struct(*[F.concat("host", F.lit(mark)).alias(name) for name, mark in ends.items()])
-            for ends in ({"low": mark, "high": chr(ord(mark) + 1)} for mark in "),:")
-        ]
-        return self._find(hosts.select(F.inline(F.array(*bounds)))).distinct()
+        # In a key, a host is followed by the mark of a path, of a subdomain or of a port.
+        marked = hosts.withColumn("mark", F.explode(F.lit([")", ",", ":"])))
+        ranges = marked.selectExpr("host || mark AS low", "host || chr(ascii(mark) + 1) AS high")
+        return self._find(ranges).distinct()
 
     def _find(self, ranges: DataFrame) -> DataFrame:
         """The captures with a key from ``low`` up to, but without, ``high``, for each range."""
@@ -102,8 +100,10 @@ class CaptureIndex:
         @F.arrow_udf("array<int>")
         def shards_of(lows: pa.Array, highs: pa.Array) -> pa.Array:
             ends = zip(lows.to_pylist(), highs.to_pylist())
-            found = [range(bisect_left(lasts, low), bisect_left(firsts, high)) for low, high in ends]
-            return pa.array(found, pa.list_(pa.int32()))
+            return pa.array(
+                [range(bisect_left(lasts, low), bisect_left(firsts, high)) for low, high in ends],
+                pa.list_(pa.int32()),
+            )
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = (row for batch in batches for row in zip(*batch.to_pydict().values()))

@@ -1,8 +1,10 @@
 """Files of gzip members, each of which can be read on its own by offset and length."""
 
 import gzip
+import re
 import uuid
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
@@ -31,7 +33,7 @@ class MemberWriter:
         """Compress and write one member."""
         if self._stream is None or self._stream.tell() >= self._file_bytes:
             self.close()
-            file_system, path = FileSystem.from_uri(self._folder)
+            file_system, path = _locate(self._folder)
             file_system.create_dir(path)
             self._name = uuid.uuid4().hex + self._suffix
             self._stream = file_system.open_output_stream(f"{path}/{self._name}", compression=None)
@@ -50,7 +52,7 @@ class MemberReader:
     """Reads members by range, keeping the last file open and the last member at hand."""
 
     def __init__(self, folder: str):
-        self._file_system, self._path = FileSystem.from_uri(folder)
+        self._file_system, self._path = _locate(folder)
         self._stream: NativeFile | None = None
         self._last: Member | None = None
         self._content = b""
@@ -71,3 +73,8 @@ class MemberReader:
         """Close the open file."""
         if self._stream is not None:
             self._stream.close()
+
+
+def _locate(folder: str) -> tuple[FileSystem, str]:
+    """Open a path as Hadoop writes it: not percent-encoded, and with its own name for S3."""
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", folder), safe=":/@"))

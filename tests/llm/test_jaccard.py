@@ -28,7 +28,7 @@ def brute_force(rows, percent=80, width=5):
 
 
 def drifting_corpus():
-    """Families in which each text edits an earlier one, so that many pairs lie near any threshold."""
+    """Families in which each text edits an earlier one, so many pairs lie near any threshold."""
     chance = random.Random(1)
     footer = prose(chance, 25)
     texts = []
@@ -53,7 +53,7 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, percent, width, block
         *["a b c d e f g h", "A  b\tC d e f g h i", "É b", "é b"],
         *[" ".join(long), " ".join(long[9000:])],
     ]
-    rows = [*enumerate(texts, start=-5), (3, "x y z"), (3, "x y z"), (None, "X y z"), (None, "lone")]
+    rows = [*enumerate(texts, start=-5), *[(3, "x y z")] * 2, (None, "X y z"), (None, "lone")]
     found = jaccard.jaccard_classes(
         documents(spark, rows), percent / 100, width, block_nodes=block_nodes
     )
@@ -74,8 +74,9 @@ def test_a_prefix_grows_only_while_its_next_shingle_is_cheap(spark):
         [(1, 100, cheap), (2, 100, dear), (3, 100, cheap[:79]), (4, 1, [2])],
         "node long, n_shingles long, frequencies array<long>",
     )
-    chosen = jaccard.with_adaptive_prefixes(sets, Fraction(4, 5)).select("node", "matches", "prefix")
-    assert ordered(chosen.collect()) == [(1, 8, 28), (2, 2, 22), (4, 1, 1)]
+    chosen = jaccard.with_adaptive_prefixes(sets, Fraction(4, 5))
+    found = chosen.select("node", "matches", "prefix").collect()
+    assert ordered(found) == [(1, 8, 28), (2, 2, 22), (4, 1, 1)]
 
 
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):

@@ -12,7 +12,8 @@ from tests.llm.support import ordered, runs_python
 @pytest.fixture
 def docs(spark):
     """Sources of 20,000, 3,000, 997 and 3 documents; the second is null, as are some texts."""
-    source = "CASE WHEN id < 20000 THEN 'web' WHEN id >= 23997 THEN 'rare' WHEN id >= 23000 THEN 'spam' END"
+    source = """CASE WHEN id < 20000 THEN 'web' WHEN id < 23000 THEN NULL
+                     WHEN id < 23997 THEN 'spam' ELSE 'rare' END"""
     return spark.range(24_000).selectExpr(
         "id AS doc_id", "IF(id % 7 = 0, NULL, repeat('x', id % 5)) AS text", f"{source} AS source"
     )
@@ -26,7 +27,8 @@ def test_sources_reach_their_weights_through_poisson_counts(docs):
     shares = rows.source.fillna("null").value_counts() / 48_000
     assert dict(shares) == pytest.approx({"web": 0.5, "null": 0.3, "rare": 0.2}, abs=0.01)
     copies = rows.groupby("doc_id")["copy"].agg(["size", "nunique", "max"])
-    assert (copies["size"] == copies["nunique"]).all() and (copies["max"] == copies["size"] - 1).all()
+    assert (copies["size"] == copies["nunique"]).all()
+    assert (copies["max"] == copies["size"] - 1).all()
     drawn = Counter(copies["size"].reindex(range(20_000), fill_value=0))
     for count in range(6):
         chance = math.exp(-1.2) * 1.2**count / math.factorial(count)
@@ -50,7 +52,7 @@ def test_weights_are_shares_of_size(docs):
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(docs):
-    few = docs.where("doc_id < 50").withColumns({"copy": F.lit("x"), "a.b": F.lit(1), "key": F.lit(2)})
+    few = docs.where("doc_id < 50").selectExpr("*", "'x' AS copy", "1 AS `a.b`", "2 AS key")
     once, twice = (mix_sources(frame, {"web": 1}) for frame in (few, few.union(few)))
     assert twice.columns == [*few.columns, "shuffle_key"]
     assert ordered(twice.collect()) == ordered(once.collect() * 2)

@@ -1,7 +1,5 @@
 import random
 
-import pytest
-
 import corpus_pipeline
 from lapsewatch.sources.tables import small_table
 from tests.llm.support import ordered, prose
@@ -19,9 +17,9 @@ def write_corpus(spark, folder, texts, toxic):
 
 def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypatch):
     chance = random.Random(1)
-    bodies = {n: prose(chance, 150) for n in range(220)}
     toxic = set(range(0, 220, 5))
-    texts = {n: " ".join(words + ["vile"] * (n in toxic)) + "\nfooter" for n, words in bodies.items()}
+    bodies = {n: prose(chance, 150) + ["vile"] * (n in toxic) for n in range(220)}
+    texts = {n: " ".join(words) + "\nfooter" for n, words in bodies.items()}
     near_copy = " ".join(["two", "more", *bodies[2]])
     texts |= {300: texts[1], 301: near_copy, 302: None, 303: ""}
     folder, output = write_corpus(spark, tmp_path, texts, toxic), f"{tmp_path}/run"
@@ -38,7 +36,7 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypat
     assert set(mixed) < set(distinct) and len(set(mixed)) < len(mixed)
     assert sorted(row.doc_id for row in packed if row.piece == 0) == sorted(mixed)
 
-    unusable = [(name, lambda *_: pytest.fail("a stage ran again")) for name, _ in corpus_pipeline.STAGES]
+    unusable = [(name, None) for name, _ in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", unusable)
     assert ordered(corpus_pipeline.run(spark, folder, output).collect()) == ordered(packed)
 

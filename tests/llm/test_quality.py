@@ -10,13 +10,16 @@ from lapsewatch.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, runs_python
 from tests.support import assert_same_rows
 
-REFERENCES = "language string, class_shares array<double>, common array<string>, word_shares array<double>"
+REFERENCES = """
+    language string, class_shares array<double>, common array<string>, word_shares array<double>
+"""
 
 
 def jensen_shannon(counts, shares):
     sides = np.array(counts) / sum(counts), np.array(shares)
     middle = sum(sides) / 2
-    return np.sqrt(sum(side[side > 0] @ np.log2(side[side > 0] / middle[side > 0]) for side in sides) / 2)
+    divergences = [side[side > 0] @ np.log2(side[side > 0] / middle[side > 0]) for side in sides]
+    return np.sqrt(np.mean(divergences))
 
 
 def test_counts_match_their_sql_on_odd_texts(spark):
@@ -25,7 +28,7 @@ def test_counts_match_their_sql_on_odd_texts(spark):
     noise = ["".join(chance.choices(pieces, k=chance.randrange(150))) for _ in range(200)]
     long = prose(chance, 30_000)
     texts = [*ODD_TEXTS, *noise, "a " * 8, "a " * 9, " ".join(long + long[100:9000])]
-    docs = documents(spark, enumerate(texts)).withColumn("lang", F.expr("IF(doc_id > 9, 'x', NULL)"))
+    docs = documents(spark, enumerate(texts)).selectExpr("*", "IF(doc_id > 9, 'x', NULL) AS lang")
     judged = judge_quality(docs.withColumn("words", F.lit(0)), language_references(docs))
     assert not runs_python(judged)
     expected = run_sql(statements.TEXT_COUNTS, documents=docs)

@@ -34,7 +34,8 @@ def test_slots_are_gapless_with_hot_and_null_keys(spark, tmp_path, scattered):
     write_shards(assigned, str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards")).toPandas()
     assert len(stored) == len(rows) and stored[stored.doc_id == 7].shard.nunique() == 1
-    assert all(sorted(slots) == list(range(len(slots))) for _, slots in stored.groupby("shard").slot)
+    for _, slots in stored.groupby("shard").slot:
+        assert sorted(slots) == list(range(len(slots)))
 
 
 def test_the_manifest_gives_sizes_and_checksums_of_odd_texts(spark, tmp_path):
@@ -42,8 +43,8 @@ def test_the_manifest_gives_sizes_and_checksums_of_odd_texts(spark, tmp_path):
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     for row in queries.document_shards(spark, str(tmp_path)).collect():
         content = (texts[row.doc_id] or "").encode()
-        assert (row.size, row.text_crc32, row.law) == (len(content) + 16, zlib.crc32(content), "key")
-        assert row.grown_shard in (row.shard, 40)
+        assert (row.size, row.text_crc32) == (len(content) + 16, zlib.crc32(content))
+        assert row.law == "key" and row.grown_shard in (row.shard, 40)
 
 
 def test_no_records_and_no_shards(spark):

@@ -1,3 +1,4 @@
+import os
 import random
 import zlib
 from dataclasses import replace
@@ -43,7 +44,8 @@ def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark):
 
 def test_scores_equal_the_sum_over_all_pairs():
     chance = np.random.default_rng(2)
-    model = FactorizationMachine(np.arange(6), 0.3, chance.normal(size=6), chance.normal(size=(6, 3)))
+    weights, factors = chance.normal(size=6), chance.normal(size=(6, 3))
+    model = FactorizationMachine(np.arange(6), 0.3, weights, factors)
     terms = [0, 2, 3, 5]
     pairs = sum(model.factors[a] @ model.factors[b] for a, b in combinations(terms, 2))
     logits = np.array([0.3, 0.3 + model.weights[terms].sum() + pairs / 4])
@@ -87,10 +89,11 @@ def test_without_labels_or_documents_nothing_is_toxic(spark):
     assert queries.judge_toxicity(documents(spark, []), labels).count() == 0
 
 
-def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark, sample_dir):
-    folder = sample_dir.replace("sf0.01", "sf0.1")
+def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = queries.read_corpus_table(spark, folder, "labels")
-    held = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
+    scores = queries.toxicity_scores(spark, folder)
+    held = scores.where("held_out").join(labels, "doc_id").toPandas()
     assert pairwise_auc(held.score, held.toxic) > 0.95
     flagged = held.groupby("toxic").predicted.mean()
     assert flagged[0] < 0.01 and flagged[1] > 0.85

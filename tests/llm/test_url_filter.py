@@ -43,7 +43,8 @@ def test_the_longest_fitting_rule_decides(spark):
         None: ("", "", None, "allow"),
     }
     pages = small_table(spark, [(0, url, None) for url in cases] * 2, PAGES)
-    judged = filter_urls(pages.withColumn("rule", F.lit(1)), queries.URL_RULES, crawl_aliases(pages))
+    pages = pages.withColumn("rule", F.lit(1))
+    judged = filter_urls(pages, queries.URL_RULES, crawl_aliases(pages))
     assert not runs_python(judged)
     found = judged.select("url", "host", "path", "rule", "verdict").collect()
     assert ordered(found) == ordered([(url, *case) for url, case in cases.items()] * 2)
@@ -99,4 +100,5 @@ def test_the_sample_pages_get_the_rules_that_sql_finds(spark, sample_dir):
     pages = queries.read_corpus_table(spark, sample_dir, "pages")
     by_rule = F.when(F.isnotnull("rule"), F.col("verdict"))
     judged = queries.url_verdicts(spark, sample_dir).withColumn("verdict", by_rule)
-    assert_same_rows(judged.drop("blocked_alias"), run_sql(statements.URL_RULE_MATCHES, pages=pages))
+    expected = run_sql(statements.URL_RULE_MATCHES, pages=pages)
+    assert_same_rows(judged.drop("blocked_alias"), expected)

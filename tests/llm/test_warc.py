@@ -36,9 +36,9 @@ def test_every_page_comes_back_through_the_index(spark, tmp_path, scattered):
     pages, index = archive(spark, tmp_path, rows, file_bytes=2000)
     assert len(index.shards) > 1
     read = read_captures(index.find_urls(pages), f"{tmp_path}/records")
+    kinds = dict.fromkeys(range(60), ("revisit", 60))
     assert ordered(read.collect()) == ordered(
-        (url, n, *(("revisit", 60) if n in range(60) else ("response", None)), (html or "").encode())
-        for n, url, html in rows
+        (url, n, *kinds.get(n, ("response", None)), (html or "").encode()) for n, url, html in rows
     )
     files = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("records/*.warc.gz")]
     assert sum(content.count(large.encode()) for content in files) == 2
@@ -47,8 +47,8 @@ def test_every_page_comes_back_through_the_index(spark, tmp_path, scattered):
 def test_a_lookup_reads_only_the_blocks_of_its_keys(spark, tmp_path):
     hosts = ["example.com", "www.example.com:8080", "a.example.com", "example-b.com", "example.org"]
     rows = [(n, f"https://{hosts[n % 5]}/{n:03}", "") for n in range(200)]
-    _, index = archive(spark, tmp_path, rows)
-    (blocks,) = tmp_path.glob("index/*.cdxj.gz")
+    _, index = archive(spark, tmp_path / "a 100% crawl", rows)
+    (blocks,) = tmp_path.glob("*/index/*.cdxj.gz")
     content = blocks.read_bytes()
     blocks.write_bytes(content[: -len(content) // 10])
 
