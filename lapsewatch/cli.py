@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
 
@@ -14,10 +14,12 @@ from lapsewatch import plans
 from lapsewatch.session import open_session
 from lapsewatch.sources.storage import store
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _READERS = {date: date.fromisoformat, int: int, float: float}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """The public functions of :mod:`lapsewatch.plans`, by name."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__):
@@ -30,11 +32,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Jobs | None = None) -> argparse.ArgumentParser:
     """A parser whose result holds the ``job`` and its arguments."""
     parser = argparse.ArgumentParser(prog="lapsewatch", description="Customer-retention jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((available or jobs()).items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -47,9 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows of its result."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, available: Jobs | None = None) -> None:
+    """Run one of the jobs, by default those of :func:`jobs`, and print its first rows."""
+    arguments = vars(build_parser(available).parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -39,7 +39,7 @@ def index_categories(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def with_dummy_slots(frame: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add each column's ``_slot`` and ``_width``: which of its dummies is 1, and how many there are.
+    """Add each column's ``_slot`` and ``_width``: which of its dummies is 1, out of how many.
 
     The slot is null for the last of :func:`index_categories`, and for null and unseen values. The
     categories are joined rather than fetched, so there may be any number of them.

@@ -1,4 +1,4 @@
-"""A churn forest whose inputs are written as an R-style formula, stored as one Spark ML pipeline."""
+"""A churn forest whose inputs are an R-style formula, stored as one Spark ML pipeline."""
 
 from dataclasses import dataclass
 

@@ -73,7 +73,7 @@ class ModelRegistry:
             storage.touch(self.spark, f"{self.path}/in_service/{entry}")
 
     def challenge(self, version: int, held_out: DataFrame) -> list[Contender]:
-        """Judge a version and the one in service before it, and promote it if it is strictly better.
+        """Judge a version and the one in service before it, and promote it if strictly better.
 
         Repeating a challenge that has been won changes nothing.
         """

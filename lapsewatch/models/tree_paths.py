@@ -84,8 +84,8 @@ def _steps_below(nodes: Mapping[int, Row], parent: Row, depth: int) -> Iterator[
     slot, (value,), categories = parent.split
     # A number goes left up to the threshold. A dummy goes left if it has the one listed value.
     threshold, left_is_above = (value, False) if categories < 0 else (0.5, value == 1)
-    for child_id, above in ((parent.leftChild, left_is_above), (parent.rightChild, not left_is_above)):
-        child = nodes[child_id]
+    left, right = nodes[parent.leftChild], nodes[parent.rightChild]
+    for child, above in ((left, left_is_above), (right, not left_is_above)):
         yield Step(depth, _churn_share(child) - _churn_share(parent), slot, threshold, above)
         yield from _steps_below(nodes, child, depth + 1)
 

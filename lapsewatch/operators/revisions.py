@@ -18,6 +18,7 @@ from lapsewatch.operators.point_in_time import AS_OF, after, for_each_day, with_
 from lapsewatch.operators.snapshots import snapshots
 from lapsewatch.sources.tables import union_all
 
+_NOT_YET_REPLACED = f"replaced_at IS NULL OR date(replaced_at) > {AS_OF}"
 _LOADED_BY_THEN = f"loaded_on IS NULL OR loaded_on <= {AS_OF}"
 
 
@@ -28,7 +29,7 @@ def versions_on(subscriptions: DataFrame, revisions: DataFrame, days: Sequence[d
     had already been deleted.
     """
     entries = union_all([subscriptions, after(revisions, "replaced_at", min(days))])
-    lasting = for_each_day(entries, days).where(f"replaced_at IS NULL OR date(replaced_at) > {AS_OF}")
+    lasting = for_each_day(entries, days).where(_NOT_YET_REPLACED)
     oldest_first = [F.asc_nulls_last("replaced_at"), "revision_id"]
     chosen = top_k(lasting, "_age", oldest_first, 1, [AS_OF, "subscription_id"])
     return chosen.select(AS_OF, *subscriptions.columns)
@@ -49,7 +50,8 @@ def snapshots_as_then_known(
         "complaints": for_each_day(raw["complaints"], days).where(_LOADED_BY_THEN),
     }
     features = snapshots(clean_customer_tables(known), days)
-    ends = with_customer(raw["subscriptions"]).groupBy(CUSTOMER).agg(F.max("end_date").alias("_end"))
+    current = with_customer(raw["subscriptions"])
+    ends = current.groupBy(CUSTOMER).agg(F.max("end_date").alias("_end"))
     lapsed = inactive_on(F.col("_end"), F.add_months(AS_OF, horizon_months))
     label = F.when(F.col("subscription_count") > 0, lapsed).otherwise(0)
     return features.join(ends, CUSTOMER, "left").withColumn(LABEL, label).select(*features.columns)

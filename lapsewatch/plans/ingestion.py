@@ -36,7 +36,7 @@ def infer_source_schemas(
 
 
 def land_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the CSV files listed in a folder's ``mapping.json`` as typed tables, and account for them.
+    """Store the CSV files in a folder's ``mapping.json`` as typed tables, and account for them.
 
     An unreadable cell becomes null and is counted; it never stops the load.
     """

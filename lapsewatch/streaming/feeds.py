@@ -32,8 +32,8 @@ def replay_table(
 
     A file source cannot divide a file between batches. So each call delivers the table's files that
     are new since the last one, in parts, to an inbox under ``work_dir``, and the stream reads that
-    inbox. A delivery appears at once with the list of its sources, so no file is lost or sent twice.
-    Files may be added to the table, but one that has been delivered must not change.
+    inbox. A delivery appears at once with the list of its sources, so no file is lost or sent
+    twice. Files may be added to the table, but one that has been delivered must not change.
     """
     inbox = f"{work_dir}/feeds/{name}"
     count = sum(entry.startswith(_DELIVERY) for entry in storage.list_names(spark, inbox))

@@ -77,7 +77,8 @@ def test_dummy_slots_have_no_limit_on_categories(spark):
     streets = spark.range(encoding.MAX_CATEGORIES + 2).selectExpr("lpad(id, 6, '0') AS street")
     coded = encoding.with_dummy_slots(streets, streets, ["street"])
     last = encoding.MAX_CATEGORIES + 1
-    assert rows(coded.where("street_slot IS DISTINCT FROM int(street)")) == [(str(last), None, last)]
+    unlisted = coded.where("street_slot IS DISTINCT FROM int(street)")
+    assert rows(unlisted) == [(str(last), None, last)]
 
 
 def test_a_formula_names_its_slots(spark):

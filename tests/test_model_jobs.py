@@ -124,8 +124,8 @@ def test_grid_search_on_awkward_tables(spark, awkward_dir, tmp_path):
     assert np.allclose(settings.fold_auc.transform("mean"), results.mean_auc)
     assert results.is_best.sum() == settings.is_best.sum()[settings.mean_auc.max().idxmax()] == 5
     assert (winner.getNumTrees, winner.getMaxDepth()) == settings.mean_auc.max().idxmax()
-    plain = modelling.cross_validate_forest(spark, awkward_dir).select("fold", "fold_auc").distinct()
-    assert_covers(settings.get_group((150, 3)), plain, plain.columns)
+    plain = modelling.cross_validate_forest(spark, awkward_dir).select("fold", "fold_auc")
+    assert_covers(settings.get_group((150, 3)), plain.distinct(), plain.columns)
 
 
 def test_logistic_regressions_and_boosted_trees_are_tuned_together(spark, awkward_dir, tmp_path):
@@ -141,7 +141,7 @@ def test_logistic_regressions_and_boosted_trees_are_tuned_together(spark, awkwar
     assert ChurnModel.is_saved(spark, str(tmp_path))
 
 
-def test_a_stored_formula_model_scores_unseen_regions(spark, sample_dir, tmp_path, train, validation):
+def test_a_stored_formula_scores_unseen_regions(spark, sample_dir, tmp_path, train, validation):
     scores = modelling.score_formula_model(spark, sample_dir, str(tmp_path)).toPandas()
     reported = json.loads((tmp_path / "report.json").read_text())["validation_quality"]
     fresh = FormulaModel.fit(snapshots.train_snapshot(spark, sample_dir), EVERY_FEATURE, forest())

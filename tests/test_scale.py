@@ -117,7 +117,5 @@ def test_all_rules_of_a_table_share_one_scan_and_one_shuffle(spark, sample_dir):
 
 
 def test_rolling_counts_put_instants_rather_than_complaints_into_their_window(tables):
-    plan = physical_plan(events.rolling_counts(tables.complaints)).splitlines()
-    below_window = plan[next(at for at, line in enumerate(plan) if "Window" in line) :]
-    into_window = below_window[: next(at for at, line in enumerate(below_window) if "count(" in line)]
-    assert not any("complaint_id" in line for line in into_window)
+    plan = physical_plan(events.rolling_counts(tables.complaints))
+    assert "complaint_id" not in plan[plan.index("Window") : plan.index("functions=[count(1)]")]

@@ -96,8 +96,8 @@ def test_an_export_with_other_names_is_loaded_through_a_mapping(spark, tmp_path)
 
 def test_unreadable_cells_of_an_export_become_null_and_are_counted(spark, tmp_path):
     # Made up for the test, and damaged on purpose.
-    cells = ["No,Price,Start", "1, 2.005 ,1970-01-03", "na,NA,1970-1-3", '3.0,"12,50",1970-02-30', ",,"]
-    (tmp_path / "Terms.csv").write_text("\n".join(cells))
+    cells = ["1, 2.005 ,1970-01-03", "na,NA,1970-1-3", '3.0,"12,50",1970-02-30', ",,"]
+    (tmp_path / "Terms.csv").write_text("\n".join(["No,Price,Start", *cells]))
     headers = {"subscription_id": "No", "total_price": "Price", "start_date": "Start"}
     export = {"file": "Terms.csv", "columns": headers, "types": {"total_price": "decimal(18,2)"}}
     (tmp_path / "mapping.json").write_text(json.dumps({"subscriptions": export}))
@@ -188,7 +188,7 @@ def test_a_lookup_reads_only_the_bucket_of_its_key(spark, tmp_path):
 def test_a_keyed_table_can_be_read_as_of_an_earlier_position(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
     for position in (None, -5, 10, 20):
-        table.upsert(spark.range(1).withColumn("at", F.lit(position).cast("int")), position=position)
+        table.upsert(small_table(spark, [(1, position)], "id int, at int"), position=position)
     assert table.position == 20
     assert [table.read(position).first().at for position in (-6, 0, 10, None)] == [None, -5, 10, 20]
 

@@ -1,4 +1,4 @@
-"""Small made-up histories whose results were worked out by hand, with ties, nulls and boundaries."""
+"""Made-up histories whose results were worked out by hand, with ties, nulls and boundaries."""
 
 from datetime import date, datetime, timedelta
 
@@ -19,7 +19,8 @@ def term(key, customer, start, end, **more):
 
 
 def complaint(key, customer, made, **more):
-    return {"complaint_id": key, "customer_id": customer, "complaint_date": made and time(made)} | more
+    dated = {"complaint_date": made and time(made)}
+    return {"complaint_id": key, "customer_id": customer, **dated, **more}
 
 
 @pytest.fixture
@@ -167,7 +168,8 @@ def test_revenue_is_earned_day_by_day(run):
 
 def test_versions_follow_the_time_of_change_and_a_delete_leaves_a_gap(run):
     first, second, third = (time(f"2019-02-0{n}") for n in (5, 6, 7))
-    feed = [(third, "insert", 40), (first, "update", 20), (first, "update", 30), (second, "delete", None)]
+    feed = [(third, "insert", 40), (first, "update", 20), (first, "update", 30)]
+    feed += [(second, "delete", None)]
     updates = [
         term(1, owner, None, None, update_id=key, updated_at=at, change_kind=kind)
         for key, (at, kind, owner) in enumerate(feed)
@@ -215,7 +217,8 @@ def test_a_past_snapshot_sees_the_version_of_its_day_but_the_label_of_today(run)
             revision(4, "2018-05-01", term(3, 3, "2018-01-01", "2019-12-01")),
         ],
     )
-    assert rows(result.select("as_of", "customer_id", "subscription_count", "last_end", "churned")) == [
+    shown = result.select("as_of", "customer_id", "subscription_count", "last_end", "churned")
+    assert rows(shown) == [
         (day("2018-02-02"), 1, 1, day("2018-01-20"), 0),
         (day("2018-02-02"), 3, 1, day("2019-12-01"), 1),
         (day("2018-08-02"), 1, 1, day("2018-12-01"), 1),
