@@ -14,6 +14,7 @@ filtering?", 2012).
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -27,38 +28,52 @@ from lapsewatch.llm.arrays import Ragged, ranges, text_chunks
 from lapsewatch.llm.frames import array_sum, carried, join_side, once, restored, row_key, settle
 from lapsewatch.llm.shingles import count_shared, shingle_sets
 
-SHINGLE_WORDS = 5
-THRESHOLD = 0.8
 MAX_MATCHES = 8
 
 _BLOCK_SHINGLES = 500_000
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Two documents link if their sets of ``shingle_words`` words reach this Jaccard similarity."""
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
+            raise ValueError("the threshold must lie in (0, 1], and a shingle must have a word")
+
+
 def jaccard_classes(
     docs: DataFrame,
-    threshold: float = THRESHOLD,
-    shingle_words: int = SHINGLE_WORDS,
+    similarity: Similarity = Similarity(),
+    count_links: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
     block_nodes: int = linking.BLOCK_NODES,
 ) -> DataFrame:
-    """Link all documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
+    """Link all documents with similar sets of shingles, and find the classes that the links form.
 
     Returns per input row its id, ``n_shingles``, ``component_id`` (the lowest id reachable by
     links, its own included) and ``n_links`` (the other rows linked directly). No other input column
     is read. Nothing is sampled or capped; shingles are compared by their 64-bit hashes.
 
+    Counting the links among distinct near copies means comparing all their pairs. Without
+    ``count_links`` the classes are the same, and a crowd of near copies takes about linear time.
+
     A text that is null or has no word has an empty set and links with nothing. Repeated rows are
     copies of each other. A row with a null id links like any other, but never names its component.
     """
-    classes = _classes(docs, threshold, shingle_words, id_column, text_column, block_nodes)
-    return classes.select(F.col("row.id").alias(id_column), "n_shingles", "component_id", "n_links")
+    texts = _keyed_texts(docs, id_column, text_column)
+    classes = _classes(texts, similarity, count_links, block_nodes)
+    counts = ["n_links"] if count_links else []
+    return classes.select(F.col("row.id").alias(id_column), "n_shingles", "component_id", *counts)
 
 
 def drop_near_duplicates(
     docs: DataFrame,
-    threshold: float = THRESHOLD,
-    shingle_words: int = SHINGLE_WORDS,
+    similarity: Similarity = Similarity(),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -66,7 +81,7 @@ def drop_near_duplicates(
 
     Of rows that repeat both id and text, one stays.
     """
-    classes = _classes(docs, threshold, shingle_words, id_column, text_column, linking.BLOCK_NODES)
+    classes = _classes(_keyed_texts(docs, id_column, text_column), similarity, count_links=False)
     firsts = classes.where(F.col("row.id").eqNullSafe(F.col("component_id"))).select("row")
     keyed = docs.select(row_key(id_column, text_column).alias("row"), carried(docs))
     return restored(keyed.dropDuplicates(["row"]).join(firsts.distinct(), "row", "left_semi"))
@@ -99,18 +114,18 @@ def with_adaptive_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(row_key(id_column, text_column), text_column).toDF("row", "text")
+
+
 def _classes(
-    docs: DataFrame,
-    threshold: float,
-    width: int,
-    id_column: str,
-    text_column: str,
-    block_nodes: int,
+    texts: DataFrame,
+    similarity: Similarity,
+    count_links: bool,
+    block_nodes: int = linking.BLOCK_NODES,
 ) -> DataFrame:
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("the threshold must lie in (0, 1], and a shingle must have a word")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.select(row_key(id_column, text_column), text_column).toDF("row", "text")
+    exact = Fraction(similarity.threshold).limit_denominator(1_000_000)
+    width = similarity.shingle_words
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -119,6 +134,10 @@ def _classes(
                 {"row": chunk["row"], "n_shingles": sets.lengths, "digest": sets.digests()}
             )
 
+    def link_tiles(dealt: DataFrame) -> DataFrame:
+        tiles = dealt.groupBy(*linking.TILE)
+        return tiles.applyInArrow(lambda tile: _link_tile(tile, exact), linking.TILE_LINKS)
+
     row_type = texts.schema["row"].dataType.simpleString()
     rows = settle(texts.mapInArrow(describe, f"row {row_type}, n_shingles long, digest binary"))
     nodes = linking.merge_copies(rows, "n_shingles")
@@ -126,8 +145,10 @@ def _classes(
     prefixed = with_adaptive_prefixes(_ordered_sets(texts, suspects, width), exact)
     members = _group_members(settle(prefixed.drop("row", "frequencies")), exact)
     load = F.greatest(F.lit(1 / block_nodes), F.col("n_shingles") / _BLOCK_SHINGLES)
-    tiles = linking.deal_into_tiles(members, load).groupBy(*linking.TILE)
-    links = tiles.applyInArrow(lambda tile: _link_tile(tile, exact), linking.TILE_LINKS)
+    if count_links:
+        links = link_tiles(linking.deal_into_tiles(members, load))
+    else:
+        links = linking.spanning_links(members, load, link_tiles)
     return linking.with_classes(rows, nodes, links)
 
 

@@ -40,16 +40,30 @@ def deal_into_tiles(members: DataFrame, load: Column) -> DataFrame:
 
     ``load`` is the share of a block that a node fills.
     """
-    blocks = F.least(F.ceil(F.sum(load)), F.count("*")).cast("int")
-    sizes = members.groupBy("group").agg(F.count("*").alias("nodes"), blocks.alias("blocks"))
-    crowded = join_side(sizes.where(F.col("nodes") > 1).drop("nodes"))
-    dealt = members.join(crowded, "group").select(
-        *members.columns,
-        F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
-        F.explode(counting(F.col("blocks"))).alias("other"),
-    )
-    corners = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return dealt.withColumns(corners).drop("other")
+    return _deal(members, load, is_done=F.lit(False), leading=F.col("open_blocks"))
+
+
+def spanning_links(
+    members: DataFrame, load: Column, link_tiles: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Fewer links than all tiles would give, but with the same components.
+
+    The tiles of a group grow with the square of its size. So each group is first compared with its
+    first block alone, which connects a crowd of near copies in linear time. Then only the nodes
+    outside the group's largest component are compared with all others.
+    """
+    first = settle(link_tiles(_deal(members, load, is_done=F.lit(False), leading=F.lit(1))))
+    sizes = members.groupBy("group").agg(_blocks(load).alias("blocks"))
+    large = join_side(sizes.where(F.col("blocks") > 1).select("group"))
+    if large.isEmpty():
+        return first
+    components = connected_components(first.select("node", "root"))
+    placed = settle(members.join(large, "group").join(components, "node", "left"))
+    counts = placed.groupBy("group", "component").agg(F.count("component").alias("nodes"))
+    largest = join_side(counts.groupBy("group").agg(F.max_by("component", "nodes").alias("main")))
+    is_done = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
+    rest = _deal(placed.join(largest, "group"), load, is_done, leading=F.col("open_blocks"))
+    return first.union(link_tiles(rest))
 
 
 class Candidates:
@@ -121,6 +135,30 @@ def with_classes(rows: DataFrame, nodes: DataFrame, tile_links: DataFrame) -> Da
     )
 
 
+def _blocks(load: Column) -> Column:
+    return F.least(F.ceil(F.sum(load)), F.count(load)).cast("int")
+
+
+def _deal(members: DataFrame, load: Column, is_done: Column, leading: Column) -> DataFrame:
+    """The tiles with one of the ``leading`` blocks. Nodes that are done fill the last blocks."""
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("nodes"),
+        _blocks(F.when(~is_done, load)).alias("open_blocks"),
+        _blocks(F.when(is_done, load)).alias("done_blocks"),
+    )
+    open_blocks, done_blocks, draw = F.col("open_blocks"), F.col("done_blocks"), F.xxhash64("node")
+    block = F.when(is_done, open_blocks + F.pmod(draw, done_blocks))
+    partners = F.when(F.col("block") < leading, open_blocks + done_blocks).otherwise(leading)
+    corners = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+    return (
+        members.join(join_side(sizes.where(F.col("nodes") > 1).drop("nodes")), "group")
+        .withColumn("block", block.otherwise(F.pmod(draw, open_blocks)).cast("int"))
+        .withColumn("other", F.explode(counting(partners)))
+        .withColumns(corners)
+        .select(*members.columns, "block", *corners)
+    )
+
+
 def _lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     roots = np.arange(count)
     while len(left):

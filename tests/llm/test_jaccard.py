@@ -44,8 +44,11 @@ def drifting_corpus():
     return texts
 
 
-@pytest.mark.parametrize("percent, width, block_nodes", [(80, 5, 4), (55, 2, 512)])
-def test_classes_and_links_equal_those_of_all_pairs(spark, percent, width, block_nodes):
+@pytest.mark.parametrize(
+    ("percent", "width", "block_nodes", "count_links"),
+    [(80, 5, 4, True), (80, 5, 2, False), (55, 2, 512, True)],
+)
+def test_classes_equal_those_of_all_pairs(spark, percent, width, block_nodes, count_links):
     long = prose(random.Random(2), 120_000)
     texts = [
         *drifting_corpus(),
@@ -54,11 +57,11 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, percent, width, block
         *[" ".join(long), " ".join(long[9000:])],
     ]
     rows = [*enumerate(texts, start=-5), *[(3, "x y z")] * 2, (None, "X y z"), (None, "lone")]
-    found = jaccard.jaccard_classes(
-        documents(spark, rows), percent / 100, width, block_nodes=block_nodes
-    )
-    assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
-    assert ordered(found.collect()) == brute_force(rows, percent, width)
+    docs, similarity = documents(spark, rows), jaccard.Similarity(percent / 100, width)
+    found = jaccard.jaccard_classes(docs, similarity, count_links, block_nodes=block_nodes)
+    shown = 4 if count_links else 3
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"][:shown]
+    assert ordered(found.collect()) == [row[:shown] for row in brute_force(rows, percent, width)]
 
 
 def test_the_sample_corpus_gets_the_classes_of_all_pairs(spark, sample_dir):
