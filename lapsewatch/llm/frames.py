@@ -37,11 +37,16 @@ def carried(frame: DataFrame) -> Column:
 
 
 def restored(frame: DataFrame, **added: Column) -> DataFrame:
-    """The carried columns followed by the added ones. An added column replaces its namesake."""
-    row = F.col("carried")
-    for name, value in added.items():
-        row = row.withField(_quoted(name), value)
-    return frame.select(row.alias("carried")).select("carried.*")
+    """The carried columns followed by the added ones. An added column replaces its namesake.
+
+    A generator unpacks the struct, because Spark 4.1 can lose fields that are picked from it one by
+    one when it moves the picking below other generators.
+    """
+    names = [*frame.schema["carried"].dataType.names, *added]
+    flat = frame.select(F.inline(F.array("carried")), *added.values())
+    numbered = flat.toDF(*map(str, range(len(names))))
+    last_places = {name.lower(): place for place, name in enumerate(names)}
+    return numbered.select([numbered[place].alias(names[place]) for place in last_places.values()])
 
 
 def row_key(id_column: str, content: Column | str) -> Column:

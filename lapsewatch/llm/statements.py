@@ -39,11 +39,15 @@ WITH split AS (
            list_filter(string_split(body, chr(10)),
                        lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
-), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 6)) AS place,
-           unnest(list_transform(range(1, len(words) - 6),
-                                 lambda i: array_to_string(words[i : i + 7], ' '))) AS content
+), placed AS (
+    SELECT doc_id, len(words) AS total,
+           unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM split
+), windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER eight AS content
+    FROM placed
+    WINDOW eight AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY place + 7 <= total
 ), covered AS (
     SELECT doc_id, unnest(range(place, place + 8)) AS word_place
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1)
