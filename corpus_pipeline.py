@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch import cli
 from lapsewatch.llm import jaccard, line_dedup, packing, queries
 from lapsewatch.llm.frames import WORD, carried, restored
 from lapsewatch.sources import storage
@@ -17,13 +18,13 @@ from lapsewatch.sources import storage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from ``labels`` rejects; none without labels."""
     labels = queries.read_corpus_table(spark, sf_dir, "labels")
-    scored = queries.judge_toxicity(docs.select("doc_id", "text", carried(docs)), labels)
-    return restored(scored.where(F.col("predicted") == 0))
+    scored = queries.judge_toxicity(_set_aside(docs), labels)
+    return restored(scored.where(F.col("predicted") == 0), text=F.col("text"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines and recount ``n_chars``. A document that loses every word goes."""
-    cleaned = line_dedup.dedup_lines(docs.select("doc_id", "text", carried(docs)))
+    cleaned = line_dedup.dedup_lines(_set_aside(docs))
     kept = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
     return restored(kept, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
@@ -35,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources and shuffle. A document's copies are repeated rows with its id."""
-    return queries.mix(docs)
+    return restored(queries.mix(_set_aside(docs, "source")), text=F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +63,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = storage.store_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """What an operator reads, with the rest of each row safe from the columns that it adds."""
+    rest = carried(docs).withField("text", F.lit("")).alias("carried")
+    return docs.select("doc_id", "text", *needed, rest)
+
+
+if __name__ == "__main__":
+    cli.main(available={"run": run})
