@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm import linking
 from lapsewatch.llm.arrays import Ragged
 from lapsewatch.llm.binary_codes import HammingIndex, unit_rows
-from lapsewatch.llm.frames import row_key, settle
+from lapsewatch.llm.frames import join_side, row_key, settle
 
 THRESHOLD = 0.93
 RECALL = 0.99
