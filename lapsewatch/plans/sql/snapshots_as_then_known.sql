@@ -6,8 +6,9 @@ WITH versions AS (
     QUALIFY row_number() OVER (PARTITION BY as_of, subscription_id
                                ORDER BY replaced_at NULLS LAST, revision_id) = 1
 ), known_versions AS (
-    FROM versions WHERE coalesce(loaded_on <= as_of, true)
+    SELECT * EXCLUDE (as_of) FROM versions WHERE coalesce(loaded_on <= as_of, true)
 ), known_complaints AS (
+    SELECT * EXCLUDE (as_of)
     FROM complaints JOIN $snapshot_days ON coalesce(loaded_on <= as_of, true)
 ), last_ends AS (
     SELECT customer_id, max(end_date) AS final_end FROM subscriptions GROUP BY customer_id

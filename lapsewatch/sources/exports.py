@@ -2,19 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import map_concurrently
 from lapsewatch.defaults import MISSING_TOKEN
 from lapsewatch.functions.temporal import epoch_seconds
 from lapsewatch.sources.csv_files import Export
-from lapsewatch.sources.tables import small_table, table_path
+from lapsewatch.sources.storage import store
+from lapsewatch.sources.tables import table_path, union_all
 
-ACCOUNT_SCHEMA = """
-    table_name string, column_name string, row_count bigint, null_count bigint,
-    rejected_count bigint, value_sum decimal(38,2)
-"""
+REJECTED = "rejected_columns"
 
 
 def land_tables(
@@ -22,32 +20,37 @@ def land_tables(
 ) -> DataFrame:
     """Write each mapped export as ``<output>/<table>.parquet``, parsing it once and losing no row.
 
-    Returns one row per column that is not text. ``rejected_count`` says how many of its nulls stand
-    for unreadable text rather than for an empty cell or the missing-value token. ``value_sum`` is a
-    control total, in which dates count as days and times as seconds since 1970.
+    A cell is rejected if it became null though it was neither empty nor the missing-value token,
+    and each stored row lists its ``rejected_columns``. Returns one account per column that is not
+    text. Its ``value_sum`` is a control total, with dates as days and times as seconds since 1970.
     """
 
-    def land(name: str) -> list[tuple]:
-        export = mapping[name]
-        texts, values = export.read_text(spark, root, name), export.typed_columns(name)
-        accounts = [
-            _account(F.col(column), values[column], kind).alias(column)
-            for column, kind in texts.withColumns(values).dtypes
-            if kind != "string"
-        ]
-        seen = Observation()
-        texts.observe(seen, *accounts).withColumns(values).write.parquet(table_path(output, name))
-        return [(name, column, *figures) for column, figures in seen.get.items()]
+    def land(name: str) -> DataFrame:
+        texts = mapping[name].read_text(spark, root, name)
+        kept = texts.withColumn("_texts", F.struct("*"))
+        typed = kept.withColumns(mapping[name].typed_columns(name))
+        kinds = {column: kind for column, kind in typed.drop("_texts").dtypes if kind != "string"}
+        rejected = F.array_compact(F.array(*map(_name_if_rejected, kinds)))
+        audited = typed.withColumn(REJECTED, rejected).drop("_texts")
+        stored = store(audited, table_path(output, name))
+        accounts = F.array(*[_account(column, kind) for column, kind in kinds.items()])
+        totals = stored.agg(accounts.alias("accounts"))
+        return totals.select(F.lit(name).alias("table_name"), F.inline("accounts"))
 
-    landed = map_concurrently(spark, land, mapping)
-    return small_table(spark, [row for table in landed for row in table], ACCOUNT_SCHEMA)
+    return union_all(map_concurrently(spark, land, mapping))
 
 
-def _account(text: Column, value: Column, kind: str) -> Column:
+def _name_if_rejected(column: str) -> Column:
+    was_given = ~F.col("_texts")[column].isin("", MISSING_TOKEN)
+    return F.when(F.isnull(column) & was_given, column)
+
+
+def _account(column: str, kind: str) -> Column:
     as_number = {"date": F.unix_date, "timestamp_ntz": epoch_seconds}.get(kind, lambda same: same)
     return F.struct(
-        F.count("*"),
-        F.count_if(value.isNull()),
-        F.count_if(value.isNull() & ~text.isin("", MISSING_TOKEN)),
-        F.sum(as_number(value).cast("decimal(38,2)")),
+        F.lit(column).alias("column_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull(column)).alias("null_count"),
+        F.count_if(F.array_contains(REJECTED, column)).alias("rejected_count"),
+        F.sum(as_number(F.col(column)).cast("decimal(38,2)")).alias("value_sum"),
     )
