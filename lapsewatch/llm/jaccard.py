@@ -141,7 +141,7 @@ def _classes(
     row_type = texts.schema["row"].dataType.simpleString()
     rows = settle(texts.mapInArrow(describe, f"row {row_type}, n_shingles long, digest binary"))
     nodes = linking.merge_copies(rows, "n_shingles")
-    suspects = _suspects(texts, nodes, width, exact)
+    suspects = _suspects(texts, rows, nodes, width, exact)
     prefixed = with_adaptive_prefixes(_ordered_sets(texts, suspects, width), exact)
     members = _group_members(settle(prefixed.drop("row", "frequencies")), exact)
     load = F.greatest(F.lit(1 / block_nodes), F.col("n_shingles") / _BLOCK_SHINGLES)
@@ -152,12 +152,20 @@ def _classes(
     return linking.with_classes(rows, nodes, links)
 
 
-def _suspects(texts: DataFrame, nodes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The nodes that share enough shingles with the rest of the corpus to have a link."""
-    distinct = texts.join(join_side(nodes.select("row", "node")), "row").select("node", "text")
+def _suspects(
+    texts: DataFrame, rows: DataFrame, nodes: DataFrame, width: int, threshold: Fraction
+) -> DataFrame:
+    """The nodes that share enough shingles with the rest of the corpus to have a link.
+
+    They are counted by id where that is a number, as neighbouring ids compress well. Nodes with
+    one id are then credited with each other's shingles, which can only add suspects.
+    """
+    copies = join_side(rows.select("row").distinct().join(nodes, "row", "left_anti"))
+    owner = F.coalesce(F.col("row.id").try_cast("long"), F.xxhash64("row")).alias("owner")
+    distinct = texts.join(copies, "row", "left_anti").select(owner, "text")
     shared = count_shared(distinct, width, nodes.agg(F.sum("n_shingles")).first()[0] or 0)
     enough = F.col("shared") >= _ceiling(threshold, F.col("n_shingles"))
-    found = nodes.join(shared, "node").where(enough)
+    found = nodes.select("*", owner).join(shared, "owner").where(enough)
     return join_side(found.select("row", "node", "n_shingles", "copies"))
 
 

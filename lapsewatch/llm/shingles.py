@@ -14,7 +14,7 @@ _CHUNK_BYTES = 4 << 20
 _SHINGLES_PER_BUCKET = 2_000_000
 _MIN_BUCKETS = 64
 _KNOWN_TO_BE_SHARED = 0
-_NOBODY = -1
+_NOBODY = np.iinfo(np.int64).min
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -31,38 +31,39 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
 
 
 def count_shared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
-    """For each ``node`` of ``texts``, at least as many as it has ``shared`` shingles.
+    """For each ``owner`` of a ``text``, an upper bound on its shingles ``shared`` with others.
 
     Most shingles of a corpus occur once, and this is the only step that handles all of them. They
     travel as 32-bit fingerprints packed by bucket, so a rare collision counts one too many. A
     shingle that repeats within a batch is sent once, which keeps boilerplate from filling a bucket.
-    Nodes that share nothing are left out.
+    Owners that share nothing are left out.
     """
     buckets = max(total_shingles // _SHINGLES_PER_BUCKET, _MIN_BUCKETS)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            nodes, firsts = np.unique(chunk["node"].to_numpy(), return_index=True)
-            sets = shingle_sets(chunk["text"].take(firsts), width)
-            yield _parcels(sets.values, np.repeat(nodes, sets.lengths), buckets)
+            rows = pa.table(chunk).group_by(["owner", "text"], use_threads=False).aggregate([])
+            sets = shingle_sets(rows["text"].combine_chunks(), width)
+            yield _parcels(sets, rows["owner"].to_numpy(), buckets)
 
     parcels = texts.mapInArrow(post, "bucket long, marks array<int>, owners array<long>")
-    counts = parcels.groupBy("bucket").applyInArrow(_count_bucket, "node long, shared long")
-    return counts.groupBy("node").agg(F.sum("shared").alias("shared"))
+    counts = parcels.groupBy("bucket").applyInArrow(_count_bucket, "owner long, shared long")
+    return counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
 
 
-def _parcels(shingles: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _parcels(sets: Ragged, set_owners: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Address each shingle by its hash.
 
-    One that repeats is sent without an owner, as a witness for other batches, and each of its
-    owners is credited through a reserved mark in a bucket of that owner's.
+    One that repeats is sent without an owner, as a witness for other batches, and each set that
+    has it is credited through a reserved mark in a bucket of that set's.
     """
+    shingles, rows = sets.values, sets.rows()
     repeats = _occurs_twice(shingles)
     witnesses = np.unique(shingles[repeats])
     addressed = np.concatenate([shingles, witnesses])
-    credits = mix(owners[repeats].view(np.uint64)) << 32 | _KNOWN_TO_BE_SHARED
-    addressed[np.flatnonzero(repeats)] = credits
-    owners = np.concatenate([owners, np.full(len(witnesses), _NOBODY)])
+    homes = mix(mix(set_owners.view(np.uint64)) + np.arange(len(sets), dtype=np.uint64))
+    addressed[np.flatnonzero(repeats)] = homes[rows[repeats]] << 32 | _KNOWN_TO_BE_SHARED
+    owners = np.concatenate([set_owners[rows], np.full(len(witnesses), _NOBODY)])
     addresses = ((addressed >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(addresses, kind="stable")
     used, sizes = np.unique(addresses, return_counts=True)
@@ -77,9 +78,9 @@ def _parcels(shingles: np.ndarray, owners: np.ndarray, buckets: int) -> pa.Recor
 
 def _count_bucket(parcels: pa.Table) -> pa.Table:
     marks, owners = (Ragged.from_arrow(parcels[name]).values for name in ("marks", "owners"))
-    shared = (_occurs_twice(marks) | (marks == _KNOWN_TO_BE_SHARED)) & (owners != _NOBODY)
-    nodes, counts = np.unique(owners[shared], return_counts=True)
-    return pa.table({"node": nodes, "shared": counts})
+    shared = _occurs_twice(marks) | (marks == _KNOWN_TO_BE_SHARED)
+    sharers, counts = np.unique(owners[shared], return_counts=True)
+    return pa.table({"owner": sharers, "shared": counts})
 
 
 def _occurs_twice(values: np.ndarray) -> np.ndarray:
