@@ -21,7 +21,7 @@ MEMBER = "struct<file: string, offset: long, length: long>"
 CAPTURE = f"page_id long, url string, record {MEMBER}, response {MEMBER}"
 
 _ARROW_MEMBER = pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
-_BYTES_PER_READER = 4 << 20
+_BYTES_PER_STRETCH = 256 << 10
 _BYTES_PER_BATCH = 8 << 20
 
 
@@ -102,6 +102,8 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_columns)
 
-    stretch = F.floor(F.col("record.offset") / _BYTES_PER_READER)
-    places = captures.select("url", "record", "response").repartition("record.file", stretch)
+    stretch = F.floor(F.col("record.offset") / _BYTES_PER_STRETCH)
+    # Left to itself, Spark would size the tasks by these small rows and not by the records.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = captures.select("url", "record", "response").repartition(tasks, "record.file", stretch)
     return places.sortWithinPartitions("record").mapInArrow(read, columns)
