@@ -23,7 +23,7 @@ _MAX_CENTRE_LENGTH = 0.5
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """Codes of one 64-bit word per rotation, cut into keys of ``key_bits`` bits.
+    """Codes of one 64-bit word per rotation, cut into ``tables`` keys of ``key_bits`` bits.
 
     Two vectors are candidates if they agree in a key and differ in at most ``radius`` bits.
     """
@@ -31,13 +31,14 @@ class HammingIndex:
     centre: np.ndarray
     rotations: np.ndarray
     key_bits: int
+    tables: int
     radius: int
 
     @classmethod
     def fit(
         cls, sample: np.ndarray, cosine: float, recall: float, key_bits: int, seed: int
     ) -> "HammingIndex":
-        """Learn the fewest rotations that find a share ``recall`` of pairs at exactly ``cosine``.
+        """Learn the fewest tables that find a share ``recall`` of pairs at exactly ``cosine``.
 
         The share is measured on sample vectors, each paired with itself turned by that angle.
         Closer pairs are found more often. If no number of rotations will do, the keys are
@@ -55,10 +56,12 @@ class HammingIndex:
                 left, right = (_pack((side - centre) @ rotations[-1]) for side in trials)
                 differences.append(left ^ right)
             differing = np.hstack(differences[:words])
-            if (_cut(differing, bits) != 0).all(axis=1).mean() <= allowed_misses:
+            misses = np.logical_and.accumulate(_cut(differing, bits) != 0, axis=1).mean(axis=0)
+            if misses[-1] <= allowed_misses:
                 break
+        tables = int((misses > allowed_misses).sum()) + 1
         radius = np.quantile(np.bitwise_count(differing).sum(axis=1), 1 - allowed_misses)
-        return cls(centre, np.hstack(rotations[:words]), bits, int(radius) + 1)
+        return cls(centre, np.hstack(rotations[:words]), bits, tables, int(radius) + 1)
 
     def encode(self, units: np.ndarray) -> np.ndarray:
         """The code of each row. Rows of another length than the sample's are cut or folded."""
@@ -68,7 +71,7 @@ class HammingIndex:
 
     def keys(self, codes: np.ndarray) -> np.ndarray:
         """Each code's key in every table."""
-        return _cut(codes, self.key_bits)
+        return _cut(codes, self.key_bits)[:, : self.tables]
 
 
 def learn_rotation(centred: np.ndarray, random: np.random.Generator) -> np.ndarray:

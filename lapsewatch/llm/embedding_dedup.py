@@ -21,9 +21,9 @@ THRESHOLD = 0.93
 RECALL = 0.99
 SAMPLE_ROWS = 8192
 
-# Keys get longer as a label grows, so that a bucket holds about this many unrelated vectors.
-_BUCKET_ROWS = 64
-_MIN_KEY_BITS = 8
+# Keys get longer as a label grows, so that a bucket holds up to this many unrelated vectors.
+_BUCKET_ROWS = 256
+_MIN_KEY_BITS = 4
 
 
 def embedding_classes(
