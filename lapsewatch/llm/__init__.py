@@ -7,5 +7,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry this package's functions with them, so executors need not have it installed.
+# Tasks carry this package's functions with them, so executors need not have it installed. What a
+# task uses must be imported by name: a whole module would drag the rest of the library along.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,6 +16,7 @@ from lapsewatch.llm import linking
 from lapsewatch.llm.arrays import Ragged
 from lapsewatch.llm.binary_codes import HammingIndex, unit_rows
 from lapsewatch.llm.frames import join_side, row_key, settle
+from lapsewatch.llm.linking import Candidates
 
 THRESHOLD = 0.93
 RECALL = 0.99
@@ -128,10 +129,10 @@ def _encode(vectors: DataFrame, index: HammingIndex) -> DataFrame:
     return encoded.withColumn("digest", F.struct("digest", "scope"))
 
 
-def _candidates(tile: pa.Table, index: HammingIndex) -> linking.Candidates:
+def _candidates(tile: pa.Table, index: HammingIndex) -> Candidates:
     """The pairs with close codes. A pair belongs to the first table in which its keys agree."""
     codes = _matrix(tile["code"]).view(np.uint64)
-    pairs = linking.Candidates(tile)
+    pairs = Candidates(tile)
     distances = pairs.measure(codes, lambda a, b: np.bitwise_count(a ^ b).sum(axis=1))
     pairs.keep(distances <= index.radius)
     earlier_keys = index.keys(codes)[:, : tile["group"][0]["table"].as_py()]

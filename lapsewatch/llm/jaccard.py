@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm import linking
 from lapsewatch.llm.arrays import Ragged, ranges, text_chunks
 from lapsewatch.llm.frames import array_sum, carried, join_side, once, restored, row_key, settle
+from lapsewatch.llm.linking import Candidates
 from lapsewatch.llm.shingles import count_shared, shingle_sets
 
 MAX_MATCHES = 8
@@ -214,7 +215,7 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Filter and verify the pairs of a tile. A pair belongs to the first group that holds both."""
     sizes, matches = tile["n_shingles"].to_numpy(), tile["matches"].to_numpy()
     sets, prefixes = Ragged.from_arrow(tile["shingles"]), tile["prefix"].to_numpy()
-    pairs = linking.Candidates(tile)
+    pairs = Candidates(tile)
     overlaps = partial(_overlaps, pairs)
 
     def reach(common: np.ndarray) -> np.ndarray:
@@ -229,7 +230,7 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pairs.as_links()
 
 
-def _overlaps(pairs: linking.Candidates, sets: Ragged) -> np.ndarray:
+def _overlaps(pairs: Candidates, sets: Ragged) -> np.ndarray:
     """The size of each pair's intersection, counted on bitmaps of the values that occur twice."""
     rows = sets.rows()
     wanted = pairs.involved()[rows]

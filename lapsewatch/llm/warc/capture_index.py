@@ -95,7 +95,8 @@ class CaptureIndex:
 
     def _find(self, ranges: DataFrame) -> DataFrame:
         """The captures with a key from ``low`` up to, but without, ``high``, for each range."""
-        firsts, lasts = ([shard[end] for shard in self.shards] for end in (0, 1))
+        folder, shards = self.folder, self.shards
+        firsts, lasts = [shard.first_key for shard in shards], [shard.last_key for shard in shards]
 
         @F.arrow_udf("array<int>")
         def shards_of(lows: pa.Array, highs: pa.Array) -> pa.Array:
@@ -107,7 +108,7 @@ class CaptureIndex:
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-            lines = self._scan(wanted)
+            lines = _scan(folder, shards, wanted)
             while some := list(islice(lines, BLOCK_LINES)):
                 yield pa.record_batch({"capture": [line.split(" ", 2)[2] for line in some]})
 
@@ -116,21 +117,24 @@ class CaptureIndex:
         found = ordered.mapInArrow(search, "capture string")
         return found.select(F.inline(F.array(F.from_json("capture", CAPTURE))))
 
-    def _scan(self, wanted: Iterator[tuple[int, str, str]]) -> Iterator[str]:
-        """The lines in each range. Ranges in order read each directory and each block once."""
-        shard_at_hand = block_at_hand = None
-        with closing(MemberReader(self.folder)) as reader:
-            for shard, low, high in wanted:
-                if shard != shard_at_hand:
-                    first_keys, blocks = zip(*json.loads(reader.read(self.shards[shard].directory)))
-                    shard_at_hand = shard
-                # The block before the first one that starts in the range may reach into it.
-                start = max(bisect_left(first_keys, low) - 1, 0)
-                for block in blocks[start : bisect_left(first_keys, high)]:
-                    if block != block_at_hand:
-                        lines = reader.read(Member(*block)).decode().split("\n")[:-1]
-                        block_at_hand = block
-                    yield from lines[bisect_left(lines, low) : bisect_left(lines, high)]
+
+def _scan(
+    folder: str, shards: Sequence[Shard], wanted: Iterator[tuple[int, str, str]]
+) -> Iterator[str]:
+    """The lines in each range. Ranges in order read each directory and each block once."""
+    shard_at_hand = block_at_hand = None
+    with closing(MemberReader(folder)) as reader:
+        for shard, low, high in wanted:
+            if shard != shard_at_hand:
+                first_keys, blocks = zip(*json.loads(reader.read(shards[shard].directory)))
+                shard_at_hand = shard
+            # The block before the first one that starts in the range may reach into it.
+            start = max(bisect_left(first_keys, low) - 1, 0)
+            for block in blocks[start : bisect_left(first_keys, high)]:
+                if block != block_at_hand:
+                    lines = reader.read(Member(*block)).decode().split("\n")[:-1]
+                    block_at_hand = block
+                yield from lines[bisect_left(lines, low) : bisect_left(lines, high)]
 
 
 def _write_shard(lines: Iterator[str], folder: str, block_lines: int) -> Shard | None:
