@@ -4,7 +4,9 @@ Unlike a linear model it can learn that two terms are harmless apart and toxic t
 insult and the name of a group.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -48,37 +50,26 @@ def fit_toxicity(
 ) -> FactorizationMachine:
     """Fit a machine to a bounded, repeatable random sample of the labelled documents.
 
-    The sample has at most ``sample_rows`` whole texts with ``sample_terms`` terms in all. Labels
-    other than 0 and 1, null included, are ignored. An id counts once: as toxic if any of its labels
-    says so, and with the last of its texts in sort order.
+    The sample has at most ``sample_rows`` whole texts with ``sample_terms`` terms in all. Each
+    label may fill half of the rows, so that a rare one is learned too, and the bias is corrected
+    for that. Labels other than 0 and 1, null included, are ignored. An id counts once: as toxic if
+    any of its labels says so, and with the last of its texts in sort order.
     """
-    usable = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("y"))
-    sampled = (
-        usable.where(F.col("y").isin(0, 1) & F.isnotnull("id"))
-        .join(docs.select(F.col(id_column).alias("id")).distinct(), "id", "left_semi")
-        .groupBy("id")
-        .agg(F.max("y").alias("y"))
-        .withColumn("draw", F.xxhash64("id", F.lit(training.seed)))
-        .orderBy("draw")
-        .limit(sample_rows)
-    )
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    examples = texts.join(F.broadcast(settle(sampled)), "id").groupBy("draw", "y")
-
-    @F.arrow_udf("array<int>")
-    def terms_of(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([hashed_terms(part).to_arrow() for part in _parts(batch)])
-
-    terms = terms_of(F.make_valid_utf8("text")).alias("terms")
-    sample = settle(examples.agg(F.max("text").alias("text")).select("draw", "y", terms))
-    sizes = sample.select("draw", F.size("terms").alias("size")).toArrow().sort_by("draw")
-    beyond = sizes["draw"].filter(np.cumsum(sizes["size"].to_numpy()) > sample_terms)
-    if len(beyond):
-        sample = sample.where(F.col("draw") < beyond[0].as_py())
-    fetched = sample.toArrow().sort_by("draw")
-    return FactorizationMachine.fit(
-        Ragged.from_arrow(fetched["terms"]), fetched["y"].to_numpy(), training
-    )
+    texts = docs.select(id_column, text_column).toDF("id", "text")
+    given = labels.select(id_column, F.col(label_column).try_cast("int")).toDF("id", "y")
+    verdicts = given.where(F.col("y").isin(0, 1)).groupBy("id").agg(F.max("y").alias("y"))
+    labelled = settle(verdicts.join(texts.select("id").distinct(), "id"))
+    drawn = [
+        labelled.where(F.col("y") == y).orderBy(F.xxhash64("id", "y")).limit(sample_rows // 2)
+        for y in (0, 1)
+    ]
+    examples = texts.join(F.broadcast(settle(drawn[0].union(drawn[1]))), "id")
+    sample = _fetch_terms(examples, sample_terms)
+    marks = sample["y"].to_numpy()
+    model = FactorizationMachine.fit(Ragged.from_arrow(sample["terms"]), marks, training)
+    totals = dict(labelled.groupBy("y").count().collect())
+    harmless, toxic = (((marks == y).sum() + 1) / (totals.get(y, 0) + 1) for y in (0, 1))
+    return replace(model, bias=model.bias + math.log(harmless / toxic))
 
 
 def score_toxicity(
@@ -104,5 +95,21 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _fetch_terms(examples: DataFrame, max_terms: int) -> pa.Table:
+    """The label and terms of examples in a repeatable random order, as far as the bound allows."""
+
+    @F.arrow_udf("array<int>")
+    def terms_of(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([hashed_terms(part).to_arrow() for part in _parts(batch)])
+
+    single = examples.groupBy(F.xxhash64("id").alias("draw"), "y").agg(F.max("text").alias("text"))
+    hashed = settle(single.select("draw", "y", terms_of(F.make_valid_utf8("text")).alias("terms")))
+    sizes = hashed.select("draw", F.size("terms").alias("size")).toArrow().sort_by("draw")
+    beyond = sizes["draw"].filter(np.cumsum(sizes["size"].to_numpy()) > max_terms)
+    if len(beyond):
+        hashed = hashed.where(F.col("draw") < beyond[0].as_py())
+    return hashed.toArrow().sort_by("draw")
+
+
 def _parts(texts: pa.Array) -> Iterator[pa.Array]:
     return (chunk["text"] for chunk in text_chunks([pa.record_batch({"text": texts})]))
