@@ -14,7 +14,7 @@ from lapsewatch.llm.arrays import Ragged, ranges, text_chunks
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 8 << 20
 _REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 _DIVIDER = "^"
@@ -36,8 +36,9 @@ def tokenize_pieces(
     read. A null or empty text is the end id alone, and each repeated row gives its own pieces.
 
     ``tokenizer_file`` is a file of the ``tokenizers`` library on the submitting machine. Set
-    ``word_by_word`` if that tokenizer drops white space and never looks across it: each distinct
-    word is then encoded once per worker, which gives the same ids several times faster.
+    ``word_by_word`` if that tokenizer ignores case, drops white space, and never looks across it or
+    from a letter to a stop: each distinct word is then encoded once per worker, which gives the
+    same ids several times faster.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
@@ -102,7 +103,7 @@ class _WordEncoder(_TextEncoder):
         self._words, self._codes = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        split = _split_words(texts)
         words = split.flatten().dictionary_encode()
         codes = self._look_up(words.dictionary).take(words.indices)
         joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, codes), b"")
@@ -139,5 +140,25 @@ class _WordEncoder(_TextEncoder):
         return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
 
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    """Cut texts before each space or line feed, and before a full stop or comma after a letter.
+
+    A word loses its ASCII capital too, unless an accent may follow, so that fewer are distinct.
+    """
+    _, offsets, content = pa.concat_arrays([texts.cast(pa.string())]).buffers()
+    borders = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    data = np.frombuffer(content, np.uint8, borders[-1]).copy()
+    data[data == ord("\n")] = ord(" ")
+    is_space, is_stop = data == ord(" "), (data == ord(".")) | (data == ord(","))
+    is_capital = is_space[:-2] & (data[1:-1] - ord("A") < 26) & (data[2:] < 128)
+    data[1:-1][is_capital] += ord("a") - ord("A")
+    is_cut = np.append(is_space, True)
+    is_cut[1:-1] |= is_stop[1:] & (data[:-1] - ord("a") < 26)
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, borders).astype(np.int32), words)
+
+
 def _stacked(rows: list[np.ndarray]) -> Ragged:
     return Ragged(np.concatenate(rows), np.array([len(row) for row in rows]))

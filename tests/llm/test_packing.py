@@ -36,7 +36,8 @@ def assert_gapless(packed, tokens):
 @pytest.mark.parametrize("name, by_word", [(queries.TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_tokenizers_own_ids(spark, name, by_word):
     # Made-up noise, with everything that could tell encoding by word from encoding the whole text.
-    parts = [*"aZ9^.' \t\n\r\x0b\x1c\x85\xa0́ Σİß字𝒳\x00", "'s", " ^ ", "<|endoftext|>"]
+    parts = [*"aaJ9^.,\u030c' \t\n\r\x0b\x1c\x85\xa0́ Σİß字𝒳\x00"]
+    parts += ["'s", " ^ ", " J", "<|endoftext|>"]
     chance = random.Random(1)
     noise = ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(600)]
     texts = [*ODD_TEXTS, *noise, "a " * 15, "a " * 16, "many words " * 20_000]
