@@ -55,18 +55,25 @@ def test_distances_and_their_guards(spark):
     assert judged["short"].char_distance is judged["unknown"].word_distance is None
 
 
-def test_a_minority_of_junk_does_not_move_a_reference(spark):
-    rows = [*[("en", "the cat The dog.")] * 8, *[("en", "| | | 1")] * 3, ("de", "zu wenig")]
+def test_copied_and_endless_junk_does_not_take_a_reference_over(spark):
+    rows = [("en", f"the cat The {letter * 3}.") for letter in "abcdefgh"]
+    rows += [*[("en", "| | | 1")] * 100, ("en", "SPAM " * 100_000 + " " * 500_000), ("de", "wenig")]
     docs = small_table(spark, rows, "lang string, text string")
-    (reference,) = language_references(docs, common_words=2).collect()
+    references = language_references(docs, common_words=2)
+    (reference,) = references.collect()
     assert reference.class_shares == pytest.approx(np.array([11, 3, 1, 1, 0, 0, 0]) / 16, abs=0.002)
     assert reference.common == ["the", "cat"]
-    assert reference.word_shares == pytest.approx([16 / 44, 8 / 44, 20 / 44])
+    assert reference.word_shares == pytest.approx([12 / 27, 6 / 27, 9 / 27])
+    assert judge_quality(docs, references).where("kept").isEmpty()
 
 
 def test_the_sample_corpus_keeps_its_good_documents_and_loses_its_junk(spark, sample_dir):
     labels = queries.read_corpus_table(spark, sample_dir, "labels")
-    judged = queries.document_quality(spark, sample_dir).join(labels, "doc_id").toPandas()
+    docs = queries.read_corpus_table(spark, sample_dir, "documents")
+    verdicts = queries.document_quality(spark, sample_dir)
+    expected = run_sql(statements.TEXT_COUNTS, documents=docs)
+    assert_same_rows(verdicts.select(*expected.schema.names), expected)
+    judged = verdicts.join(labels, "doc_id").toPandas()
     kept = judged[~judged.base_failed].groupby("quality").kept.mean()
     assert kept[1] > 0.98 and kept[0] < 0.2 and not judged[judged.base_failed].kept.any()
 
