@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lapsewatch.session import temporary_settings
 from lapsewatch.sources.storage import materialize
@@ -42,11 +43,14 @@ def restored(frame: DataFrame, **added: Column) -> DataFrame:
     A generator unpacks the struct, because Spark 4.1 can lose fields that are picked from it one by
     one when it moves the picking below other generators.
     """
-    names = [*frame.schema["carried"].dataType.names, *added]
-    flat = frame.select(F.inline(F.array("carried")), *added.values())
-    numbered = flat.toDF(*map(str, range(len(names))))
-    last_places = {name.lower(): place for place, name in enumerate(names)}
-    return numbered.select([numbered[place].alias(names[place]) for place in last_places.values()])
+    fields = frame.schema["carried"].dataType
+    by_place = StructType([StructField(str(at), field.dataType) for at, field in enumerate(fields)])
+    further = {str(at): value for at, value in enumerate(added.values(), start=len(fields))}
+    unpacked = F.inline(F.array(F.col("carried").cast(by_place)))
+    numbered = frame.withColumns(further).select(unpacked, *further)
+    names = [*fields.names, *added]
+    last_places = {name.lower(): at for at, name in enumerate(names)}
+    return numbered.select([numbered[at].alias(names[at]) for at in last_places.values()])
 
 
 def row_key(id_column: str, content: Column | str) -> Column:

@@ -36,7 +36,10 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypat
     assert set(mixed) < set(distinct) and len(set(mixed)) < len(mixed)
     assert sorted(row.doc_id for row in packed if row.piece == 0) == sorted(mixed)
 
-    unusable = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    def refuse(*_):
+        raise AssertionError("a finished stage ran again")
+
+    unusable = [(name, refuse) for name, _ in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", unusable)
     assert ordered(corpus_pipeline.run(spark, folder, output).collect()) == ordered(packed)
 
