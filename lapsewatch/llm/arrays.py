@@ -151,6 +151,7 @@ def text_chunks(
         starts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def _powers(base: int, count: int) -> np.ndarray:

@@ -11,12 +11,17 @@ BROADCAST_BYTES = 32 << 20
 WORD = r"[^\x20\x09-\x0D]+"
 
 _ROW_OVERHEAD_BYTES = 32
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_SETTLING = {
+    # Once the checkpoint is written, nothing needs the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow batches lie outside the heap, once in the executor and once in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Checkpoint the rows to the shared folder, and free the shuffle files that led to them."""
-    with temporary_settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
+    """Checkpoint the rows to the shared folder, with little memory and no leftovers on disk."""
+    with temporary_settings(frame.sparkSession, _WHILE_SETTLING):
         return materialize(frame.select("*"))
 
 
