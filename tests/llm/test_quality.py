@@ -63,7 +63,8 @@ def test_copied_and_endless_junk_does_not_take_a_reference_over(spark):
     (reference,) = references.collect()
     assert reference.class_shares == pytest.approx(np.array([11, 3, 1, 1, 0, 0, 0]) / 16, abs=0.002)
     assert reference.common == ["the", "cat"]
-    assert reference.word_shares == pytest.approx([12 / 27, 6 / 27, 9 / 27])
+    # Eight texts have two distinct short words each, and the endless one has one.
+    assert reference.word_shares == pytest.approx([8 / 17, 4 / 17, 5 / 17])
     assert judge_quality(docs, references).where("kept").isEmpty()
 
 
