@@ -39,9 +39,9 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def query_duckdb(data_dir: str, sql: str) -> pa.Table:
+def query_duckdb(data_dir: str, sql: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql))
 
