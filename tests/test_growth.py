@@ -3,9 +3,14 @@
 import pytest
 
 from lapsewatch import concurrency
+from lapsewatch.defaults import TRAIN_DAY, VALIDATION_DAY
 from lapsewatch.models import learners, tuning
 from lapsewatch.models.encoding import FeatureLayout
-from tests.support import rows
+from lapsewatch.operators import snapshots
+from lapsewatch.operators.cleaning import CustomerTables, clean_customer_tables
+from lapsewatch.sources import keyed_table
+from lapsewatch.sources.tables import read_tables
+from tests.support import physical_plan, rows
 
 LAYOUT = FeatureLayout(["idle", "spent"], {"region": [str(number) for number in range(8)]})
 
@@ -35,3 +40,21 @@ def test_fits_run_side_by_side_only_as_far_as_their_caches_fit(spark, customers,
     assert at_once == {0: 4, 1: 1}
     assert [len(rows(trial.scores)) for trial in search.trials] == [600, 600]
     assert concurrency.cache_capacity(spark) > 100 << 20
+
+
+@pytest.mark.parametrize("days", [[TRAIN_DAY], [TRAIN_DAY, VALIDATION_DAY]])
+def test_snapshots_never_broadcast_the_customers(spark, awkward_dir, days):
+    tables = clean_customer_tables(read_tables(spark, awkward_dir, CustomerTables._fields))
+    assert "Broadcast" not in physical_plan(snapshots.snapshots(tables, days))
+
+
+def test_a_keyed_table_broadcasts_keys_only_while_they_are_few(spark, tmp_path, monkeypatch):
+    table = keyed_table.KeyedTable(spark, str(tmp_path), ["id"], buckets=2)
+    table.upsert(spark.range(40).selectExpr("id", "'old' AS value"))
+    table.upsert(spark.range(20).selectExpr("id", "'new' AS value"))
+    assert "Broadcast" in physical_plan(table.read())
+    monkeypatch.setattr(keyed_table, "BROADCAST_CHANGES", 10)
+    monkeypatch.setattr(keyed_table, "BROADCAST_ROWS", 10)
+    for found in (table.read(), table.look_up(spark.range(40))):
+        assert "Broadcast" not in physical_plan(found)
+        assert rows(found) == [(key, "new" if key < 20 else "old") for key in range(40)]
