@@ -19,7 +19,6 @@ from lapsewatch.operators.ordering import top_k
 COMMON_WORDS = 16
 SYMBOL = r"[#*$%&|<>]"
 
-_MOST_COPIED_TEXTS = 20_000
 _FULL_VOTE = 1_000_000
 _FULL_VOCABULARY = 100
 _SPACE = r"[\x20\x09-\x0D]"
@@ -65,7 +64,7 @@ def language_references(
     in lower case. ``word_shares`` holds their shares, followed by that of all other words. Null and
     languages with fewer than ``min_documents`` non-empty texts get no reference.
 
-    Junk cannot take a reference over. The most copied texts count once each, and a text weighs in
+    Junk cannot take a reference over. All copies of a text share one vote, and a text weighs in
     the word shares by its number of distinct short words, up to a limit, however long it is.
     """
     texts = docs.select(F.col(language_column).alias("language"), F.col(text_column).alias("text"))
@@ -168,12 +167,11 @@ def _shares(counts: Column) -> Column:
 
 
 def _with_votes(texts: DataFrame) -> DataFrame:
-    """Add each row's ``vote``. The copies of each of the most copied texts share a single one."""
+    """Add each row's ``vote``. The copies of a text share a single one."""
     keyed = texts.withColumn("content", F.xxhash64("text"))
-    copied = keyed.groupBy("language", "content").count().where(F.col("count") > 1)
-    most = copied.orderBy(F.desc("count"), "content", "language").limit(_MOST_COPIED_TEXTS)
+    copied = join_side(keyed.groupBy("language", "content").count().where(F.col("count") > 1))
     vote = F.ceil(_FULL_VOTE / F.coalesce("count", F.lit(1))).alias("vote")
-    return keyed.join(join_side(most), ["language", "content"], "left").select(*texts.columns, vote)
+    return keyed.join(copied, ["language", "content"], "left").select(*texts.columns, vote)
 
 
 def _whole_words(pattern: Column) -> Column:

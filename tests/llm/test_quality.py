@@ -82,3 +82,12 @@ def test_the_sample_corpus_keeps_its_good_documents_and_loses_its_junk(spark, sa
 def test_an_empty_table_has_no_verdicts(spark):
     docs = small_table(spark, [], "lang string, text string")
     assert judge_quality(docs, language_references(docs)).count() == 0
+
+
+def test_copies_count_once_however_many_texts_are_copied(spark):
+    # Made up for the test: 21,000 texts come five times each, and 7,000 others four times.
+    often = spark.range(105_000).selectExpr("'en' AS lang", "'the ' || id % 21000 AS text")
+    less_often = spark.range(28_000).selectExpr("'en' AS lang", "'buy ' || id % 7000 AS text")
+    (reference,) = language_references(often.union(less_often), common_words=2).collect()
+    assert reference.common == ["the", "buy"]
+    assert reference.word_shares == pytest.approx([3 / 8, 1 / 8, 1 / 2])
