@@ -230,3 +230,15 @@ def test_profiles_refreshed_in_steps_equal_a_rebuild(spark, sample_dir, tmp_path
     again = changes.refresh_subscription_profiles(spark, sample_dir, str(tmp_path))
     assert_same_rows(again.drop("inactive_now"), rebuilt)
     assert data_files(tmp_path) == written
+
+
+@pytest.mark.parametrize("count", [0, 120])
+def test_one_csv_file_is_printed_by_many_tasks(spark, tmp_path, count):
+    table = spark.range(0, count, 1, 12).selectExpr("id", "spark_partition_id() AS task", "'é,' a")
+    file = tmp_path / "new exports" / "table.csv"
+    csv_files.write_csv_file(table, str(file))
+    lines = ["id,task,a", *[f'{key},{key // 10},"é,"' for key in range(count)]]
+    assert list(file.parent.iterdir()) == [file]
+    with pytest.raises(FileExistsError):
+        csv_files.write_csv_file(spark.range(1), str(file))
+    assert file.read_text(encoding="utf-8").splitlines() == lines
