@@ -2,6 +2,7 @@
 
 import random
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from lapsewatch.concurrency import spread
 from lapsewatch.defaults import CUSTOMER, LABEL, PROBABILITY, SEED
 from lapsewatch.models import learners, tree_paths
 from lapsewatch.models.churn_model import ChurnModel
+from lapsewatch.models.encoding import FEATURES
 from lapsewatch.models.metrics import roc_auc
 from lapsewatch.operators.ordering import row_numbers
 from lapsewatch.sources.storage import materialize
@@ -31,19 +33,9 @@ def permutation_importance(model: ChurnModel, labelled: DataFrame, seed: int = S
     # The donors are all customers, so they are never broadcast, whatever their estimated size.
     moved_on = (F.col("place") - 1 + distance) % customers + 1
     donors = shuffled.withColumn("place", moved_on).hint("merge")
-    values = [
-        f"IF(variant = {number}, donor.`{name}`, own.`{name}`) AS `{name}`"
-        for number, name in enumerate(features)
-    ]
+    pairs = spread(shuffled, "place").alias("own").join(donors.alias("donor"), "place")
     unchanged = len(features)
-    variants = (
-        spread(shuffled, "place")
-        .alias("own")
-        .join(donors.alias("donor"), "place")
-        .withColumn("variant", F.expr(f"explode(sequence(0, {unchanged}))"))
-        .selectExpr("variant", f"own.{LABEL}", *values)
-    )
-    measured = roc_auc(model.score(variants), by=["variant"]).collect()
+    measured = roc_auc(_score_variants(model, pairs), by=["variant"]).collect()
     aucs = {row.variant: row.roc_auc for row in measured}
     results = [(name, aucs.get(unchanged), aucs.get(no)) for no, name in enumerate(features)]
     schema = "feature string, base_auc double, shuffled_auc double"
@@ -102,3 +94,28 @@ def top_reasons(model: ChurnModel, frame: DataFrame, reasons: int = 3) -> DataFr
             "reason.contribution",
         )
     )
+
+
+def _score_variants(model: ChurnModel, pairs: DataFrame) -> DataFrame:
+    """Score each ``own`` row with one feature after the other from its ``donor``, then unchanged.
+
+    A forest's variants share their encoding and the trees that do not test the feature.
+    """
+    layout, features = model.layout, model.layout.features
+    if not isinstance(model.classifier, RandomForestClassificationModel):
+        values = [
+            f"IF(variant = {number}, donor.`{name}`, own.`{name}`) AS `{name}`"
+            for number, name in enumerate(features)
+        ]
+        variants = pairs.withColumn("variant", F.expr(f"explode(sequence(0, {len(features)}))"))
+        return model.score(variants.selectExpr("variant", f"own.{LABEL}", *values))
+
+    own, donor = ([f"{side}.`{name}`" for name in features] for side in ("own", "donor"))
+    first = layout.encode(pairs.select(f"own.{LABEL}", *own, F.struct(*donor).alias("_donor")))
+    both = layout.encode(first.select(LABEL, F.col(FEATURES).alias("_own"), "_donor.*"))
+    slots = list(enumerate(layout.slots))
+    swaps = [{at for at, slot in slots if slot.feature == name} for name in features]
+    scores = tree_paths.swapped_scores(
+        pairs.sparkSession, model.classifier, F.col("_own"), F.col(FEATURES), [*swaps, ()]
+    )
+    return both.select(LABEL, F.posexplode(scores).alias("variant", PROBABILITY))

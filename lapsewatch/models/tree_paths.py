@@ -4,7 +4,8 @@ Every step from a node to its child changes the share of churners. A tree's scor
 its root plus the steps taken, so adding up steps by feature explains a score.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.models.encoding import FEATURES
@@ -34,16 +35,9 @@ class Step(NamedTuple):
 
 
 def read_steps(spark: SparkSession, forest: RandomForestClassificationModel) -> list[Step]:
-    """The steps of all trees, each tree depth first.
-
-    The nodes are read from the forest's saved form, which is the only public way to them.
-    """
-    with storage.scratch_folder(spark, "forest") as folder:
-        forest.save(f"{folder}/model")
-        nodes = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*").collect()
+    """The steps of all trees, each tree depth first."""
     steps = []
-    for _, members in groupby(sorted(nodes, key=_tree_id), key=_tree_id):
-        by_id = {node.id: node for node in members}
+    for by_id in _read_trees(spark, forest):
         steps.append(Step(0, _churn_share(by_id[0])))
         steps.extend(_steps_below(by_id, by_id[0], 1))
     return steps
@@ -78,12 +72,98 @@ def add_path_totals(
     return used.withColumn(name, path_totals(vector_to_array("_used"))).drop("_used")
 
 
+def swapped_scores(
+    spark: SparkSession,
+    forest: RandomForestClassificationModel,
+    own: Column,
+    donor: Column,
+    swaps: Sequence[Collection[int]],
+) -> Column:
+    """Per set of slots, the forest's probability for ``own`` with those slots taken from ``donor``.
+
+    A tree is walked once, and again only for the swaps that touch a slot it tests. Votes are added
+    up in the forest's own order, so each probability equals the one that it would predict.
+    """
+    trees = _read_trees(spark, forest)
+    tests = [
+        {key: (*_test(node), node.leftChild, node.rightChild) for key, node in _inner_nodes(tree)}
+        for tree in trees
+    ]
+    votes = [np.array([_votes(tree[key]) for key in range(len(tree))]) for tree in trees]
+    tested = [{slot for slot, *_ in tree.values()} for tree in tests]
+    touched = [[slots.intersection(swap) for swap in swaps] for slots in tested]
+    used = sorted(set().union(*tested))
+    # The slots that no tree tests share one spare place.
+    places = np.full(forest.numFeatures, len(used))
+    places[used] = range(len(used))
+
+    # Plain values in local functions, so that executors do not need this package.
+    def by_slot(vectors: pa.StructArray) -> dict[int, np.ndarray]:
+        _, _, indices, values = vectors.flatten()
+        lengths = values.value_lengths().to_numpy()
+        rows = np.repeat(np.arange(len(vectors)), lengths)
+        slots = np.arange(len(rows)) - (lengths.cumsum() - lengths)[rows]
+        is_sparse = indices.is_valid().to_numpy(zero_copy_only=False)
+        slots[is_sparse[rows]] = indices.flatten().to_numpy()
+        table = np.zeros((len(used) + 1, len(vectors)))
+        table[places[slots], rows] = values.flatten().to_numpy()
+        return dict(zip(used, table[:-1], strict=True))
+
+    def leaves(tree: dict, values: Mapping[int, np.ndarray], node: int = 0) -> np.ndarray:
+        if node not in tree:
+            return np.int32(node)
+        slot, threshold, left_is_above, left, right = tree[node]
+        goes_right = (values[slot] <= threshold) == left_is_above
+        on_the_left = leaves(tree, values, left)
+        return on_the_left + goes_right * (leaves(tree, values, right) - on_the_left)
+
+    @F.arrow_udf("array<double>")
+    def scores(own_batch: pa.Array, donor_batch: pa.Array) -> pa.Array:
+        kept, given, width = by_slot(own_batch), by_slot(donor_batch), len(touched[0])
+        totals = np.zeros((width, len(own_batch), 2))
+        for tree, shares, changes in zip(tests, votes, touched, strict=True):
+            unchanged = shares.take(leaves(tree, kept), axis=0)
+            for total, slots in zip(totals, changes, strict=True):
+                mixed = ChainMap({slot: given[slot] for slot in slots}, kept)
+                total += shares.take(leaves(tree, mixed), axis=0) if slots else unchanged
+        churn = totals[..., 1] / (totals[..., 0] + totals[..., 1])
+        offsets = np.arange(len(own_batch) + 1, dtype=np.int32) * width
+        return pa.ListArray.from_arrays(offsets, churn.T.ravel())
+
+    return scores(F.unwrap_udt(own), F.unwrap_udt(donor))
+
+
+def _read_trees(
+    spark: SparkSession, forest: RandomForestClassificationModel
+) -> list[dict[int, Row]]:
+    """Each tree's nodes by id, from the forest's saved form: the only public way to them."""
+    with storage.scratch_folder(spark, "forest") as folder:
+        forest.save(f"{folder}/model")
+        nodes = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*").collect()
+    trees = groupby(sorted(nodes, key=_tree_id), key=_tree_id)
+    return [{node.id: node for node in members} for _, members in trees]
+
+
+def _inner_nodes(tree: Mapping[int, Row]) -> list[tuple[int, Row]]:
+    return [(key, node) for key, node in tree.items() if node.leftChild >= 0]
+
+
+def _test(node: Row) -> tuple[int, float, bool]:
+    """The slot and threshold of a split, and whether the values above it go left."""
+    slot, (value,), categories = node.split
+    # A number goes left up to the threshold. A dummy goes left if it has the one listed value.
+    return (slot, value, False) if categories < 0 else (slot, 0.5, value == 1)
+
+
+def _votes(node: Row) -> list[float]:
+    stayers, churners = node.impurityStats
+    return [count / (stayers + churners) if count else 0.0 for count in (stayers, churners)]
+
+
 def _steps_below(nodes: Mapping[int, Row], parent: Row, depth: int) -> Iterator[Step]:
     if parent.leftChild < 0:
         return
-    slot, (value,), categories = parent.split
-    # A number goes left up to the threshold. A dummy goes left if it has the one listed value.
-    threshold, left_is_above = (value, False) if categories < 0 else (0.5, value == 1)
+    slot, threshold, left_is_above = _test(parent)
     left, right = nodes[parent.leftChild], nodes[parent.rightChild]
     for child, above in ((left, left_is_above), (right, not left_is_above)):
         yield Step(depth, _churn_share(child) - _churn_share(parent), slot, threshold, above)

@@ -4,7 +4,8 @@ import pytest
 
 from lapsewatch import concurrency
 from lapsewatch.defaults import TRAIN_DAY, VALIDATION_DAY
-from lapsewatch.models import learners, tuning
+from lapsewatch.models import explanations, learners, tuning
+from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.models.encoding import FeatureLayout
 from lapsewatch.operators import snapshots
 from lapsewatch.operators.cleaning import CustomerTables, clean_customer_tables
@@ -58,3 +59,18 @@ def test_a_keyed_table_broadcasts_keys_only_while_they_are_few(spark, tmp_path,
     for found in (table.read(), table.look_up(spark.range(40))):
         assert "Broadcast" not in physical_plan(found)
         assert rows(found) == [(key, "new" if key < 20 else "old") for key in range(40)]
+
+
+@pytest.mark.parametrize("layout", [LAYOUT, FeatureLayout(["idle", "spent"], {"region": ["2"]})])
+def test_all_variants_of_a_customer_are_scored_at_once_and_exactly(customers, layout):
+    model = ChurnModel.fit(customers, layout, learners.forest(num_trees=20))
+    donors = customers.selectExpr("(customer_id + 17) % 600 AS customer_id", *layout.features)
+    pairs = customers.alias("own").join(donors.alias("donor"), "customer_id")
+    scored = explanations._score_variants(model, pairs).select("variant", "churned", "probability")
+    expected = []
+    for variant, swapped in enumerate([*layout.features, None]):
+        values = [f"{'donor' if name == swapped else 'own'}.{name}" for name in layout.features]
+        plain = model.score(pairs.select("churned", *values)).select("churned", "probability")
+        expected += [(variant, *row) for row in rows(plain)]
+    assert "UDF" not in physical_plan(scored).split("Generate")[0]
+    assert rows(scored) == expected
