@@ -74,3 +74,15 @@ def test_all_variants_of_a_customer_are_scored_at_once_and_exactly(customers, la
         expected += [(variant, *row) for row in rows(plain)]
     assert "UDF" not in physical_plan(scored).split("Generate")[0]
     assert rows(scored) == expected
+
+
+def test_all_fits_of_a_search_read_one_cache_that_is_released_afterwards(customers, monkeypatch):
+    def record(learner, arranged):
+        inputs.append((arranged, physical_plan(arranged.select("*"))))
+        return fit(learner, arranged)
+
+    inputs, fit = [], learners.fit_arranged
+    monkeypatch.setattr(learners, "fit_arranged", record)
+    tuning.grid_search(customers, LAYOUT, [learners.boosted_trees(1, 1)], folds=2)
+    assert ["InMemoryTableScan" in plan for _, plan in inputs] == [True] * 3
+    assert not inputs[-1][0].storageLevel.useMemory
