@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -57,3 +58,12 @@ def spread(stored: DataFrame, key: str) -> DataFrame:
     if stored.rdd.getNumPartitions() >= cores:
         return stored
     return stored.repartition(cores, key).sortWithinPartitions(key)
+
+
+def deal(frame: DataFrame, key: str, rows: int, rows_per_task: int) -> DataFrame:
+    """Shuffle by a key into enough partitions for a step that holds ``rows`` in memory in all.
+
+    Spark would size them by their compressed bytes, which say little about that.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(ceil(rows / rows_per_task), cores), key)

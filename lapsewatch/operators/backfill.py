@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.concurrency import deal
 from lapsewatch.defaults import CUSTOMER, HORIZON_MONTHS, LABEL
-from lapsewatch.functions.aggregates import named, sum_if
+from lapsewatch.functions.aggregates import named
 from lapsewatch.functions.temporal import inactive_on
 from lapsewatch.operators.point_in_time import AS_OF, as_of_filter, for_each_day, with_customer
 from lapsewatch.operators.profiles import subscription_features
@@ -18,6 +19,9 @@ HISTORY_SCHEMA = """
     last_end date, inactive_now int, complaint_count bigint, churned int, as_of date
 """
 
+# What a task would write if every subscription had a customer of its own.
+HISTORY_ROWS_PER_TASK = 4_000_000
+
 
 def snapshot_history(
     subscriptions: DataFrame,
@@ -27,8 +31,8 @@ def snapshot_history(
 ) -> DataFrame:
     """One row per day and customer who had subscribed by then.
 
-    Each fact is added up once, under the first day that sees it. Only those subtotals are then
-    repeated for the later days, after their last shuffle.
+    Each fact is added up once, under the first day that sees it. A customer's running totals
+    of those subtotals are then repeated for the days on which they hold, after the last shuffle.
     """
 
     def first_seen(time: str) -> Column:
@@ -45,23 +49,35 @@ def snapshot_history(
         .groupBy(CUSTOMER, "first_seen")
         .agg(*named(measures), F.count("complaint_id").alias("complaint_count"))
     )
-    seen = f"first_seen <= {AS_OF}"
-    last_end = F.expr(f"max(CASE WHEN {seen} THEN last_end END)")
-    totals = {
-        "subscription_count": sum_if(seen, "subscription_count"),
-        "paid_count": sum_if(seen, "paid_count"),
-        "price_total": F.expr(sum_if(seen, "price_total")).cast("decimal(28,2)"),
-        "last_end": last_end,
-        "inactive_now": inactive_on(last_end, F.col(AS_OF)),
-        "complaint_count": sum_if(seen, "complaint_count"),
-        LABEL: inactive_on(F.max("last_end"), F.add_months(AS_OF, horizon_months)),
+    in_order = Window.partitionBy(CUSTOMER).orderBy(F.asc_nulls_last("first_seen"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = ("subscription_count", "paid_count", "price_total", "complaint_count")
+    running = {name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in summed} | {
+        "last_end": F.max("last_end").over(so_far),
+        "final_end": F.max("last_end").over(ever),
+        "next_seen": F.lead("first_seen").over(in_order),
     }
-    return (
-        for_each_day(subtotals.repartition(CUSTOMER), days)
-        .groupBy(AS_OF, CUSTOMER)
-        .agg(*named(totals))
+    totals = (
+        deal(subtotals, CUSTOMER, subscriptions.count() * len(days), HISTORY_ROWS_PER_TASK)
+        .select(CUSTOMER, "first_seen", *named(running))
         .where(F.col("subscription_count") > 0)
     )
+    return (
+        for_each_day(totals, days)
+        .where(f"first_seen <= {AS_OF} AND (next_seen IS NULL OR next_seen > {AS_OF})")
+        .select(
+            AS_OF,
+            CUSTOMER,
+            "subscription_count",
+            "paid_count",
+            F.col("price_total").cast("decimal(28,2)"),
+            "last_end",
+            inactive_on(F.col("last_end"), F.col(AS_OF)).alias("inactive_now"),
+            "complaint_count",
+            inactive_on(F.col("final_end"), F.add_months(AS_OF, horizon_months)).alias(LABEL),
+        )
+    )
 
 
 def backfill_history(

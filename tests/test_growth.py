@@ -1,5 +1,7 @@
 """What a task, the cache or a broadcast has to hold must not grow with the tables."""
 
+from datetime import date
+
 import pytest
 
 from lapsewatch import concurrency
@@ -7,11 +9,11 @@ from lapsewatch.defaults import TRAIN_DAY, VALIDATION_DAY
 from lapsewatch.models import explanations, learners, tuning
 from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.models.encoding import FeatureLayout
-from lapsewatch.operators import snapshots
-from lapsewatch.operators.cleaning import CustomerTables, clean_customer_tables
+from lapsewatch.operators import backfill, snapshots
+from lapsewatch.operators.cleaning import CustomerTables, clean_customer_tables, clean_subscriptions
 from lapsewatch.sources import keyed_table
 from lapsewatch.sources.tables import read_tables
-from tests.support import physical_plan, rows
+from tests.support import physical_plan, raw_table, rows
 
 LAYOUT = FeatureLayout(["idle", "spent"], {"region": [str(number) for number in range(8)]})
 
@@ -86,3 +88,19 @@ def test_all_fits_of_a_search_read_one_cache_that_is_released_afterwards(custome
     tuning.grid_search(customers, LAYOUT, [learners.boosted_trees(1, 1)], folds=2)
     assert ["InMemoryTableScan" in plan for _, plan in inputs] == [True] * 3
     assert not inputs[-1][0].storageLevel.useMemory
+
+
+def test_a_longer_history_gets_more_tasks_and_no_aggregate_per_day(spark, monkeypatch):
+    term = {"start_date": date(2018, 1, 1), "end_date": date(2018, 9, 1), "total_price": "2"}
+    terms = [term | {"subscription_id": key, "customer_id": key % 2} for key in range(300)]
+    subscriptions = clean_subscriptions(raw_table(spark, "subscriptions", *terms))
+    monkeypatch.setattr(backfill, "HISTORY_ROWS_PER_TASK", 4)
+    days = [TRAIN_DAY, VALIDATION_DAY]
+    history = backfill.snapshot_history(subscriptions, raw_table(spark, "complaints"), days)
+    assert "Aggregate" not in physical_plan(history).split("Generate")[0]
+    assert history.rdd.getNumPartitions() >= 150
+    assert rows(history) == [
+        (day, key, 150, 0, 300, date(2018, 9, 1), 0, 0, churned)
+        for churned, day in enumerate(days)
+        for key in range(2)
+    ]
