@@ -7,13 +7,12 @@ that were loaded late would all leak the future into a past snapshot's features.
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.defaults import CUSTOMER, HORIZON_MONTHS, LABEL
 from lapsewatch.functions.temporal import inactive_on
 from lapsewatch.operators.cleaning import clean_customer_tables
-from lapsewatch.operators.ordering import top_k
 from lapsewatch.operators.point_in_time import AS_OF, after, for_each_day, with_customer
 from lapsewatch.operators.snapshots import snapshots
 from lapsewatch.sources.tables import union_all
@@ -26,12 +25,16 @@ def versions_on(subscriptions: DataFrame, revisions: DataFrame, days: Sequence[d
     """Each subscription once per ``as_of`` day, as it stood at the end of that day.
 
     That is its first revision to be replaced later, or else its current row. One that has neither
-    had already been deleted.
+    had already been deleted. Each version is shuffled once, however many days are asked for.
     """
     entries = union_all([subscriptions, after(revisions, "replaced_at", min(days))])
-    lasting = for_each_day(entries, days).where(_NOT_YET_REPLACED)
-    oldest_first = [F.asc_nulls_last("replaced_at"), "revision_id"]
-    chosen = top_k(lasting, "_age", oldest_first, 1, [AS_OF, "subscription_id"])
+    oldest_first = Window.partitionBy("subscription_id").orderBy(
+        F.asc_nulls_last("replaced_at"), "revision_id"
+    )
+    # The struct tells a first version from one that follows a copy of the current row.
+    dated = entries.withColumn("_previous", F.lag(F.struct("replaced_at")).over(oldest_first))
+    has_begun = f"_previous IS NULL OR date(_previous.replaced_at) <= {AS_OF}"
+    chosen = for_each_day(dated, days).where(has_begun).where(_NOT_YET_REPLACED)
     return chosen.select(AS_OF, *subscriptions.columns)
 
 
@@ -43,10 +46,15 @@ def snapshots_as_then_known(
     ``raw`` holds the three customer tables and ``subscription_revisions``. The label alone uses
     hindsight: it comes from the subscriptions as they are now.
     """
-    versions = versions_on(raw["subscriptions"], raw["subscription_revisions"], days)
+    # A current row hides no other version, so one that was loaded too late can go at once.
+    loaded = raw["subscriptions"].where(F.isnull("loaded_on") | (F.col("loaded_on") <= max(days)))
+    versions = versions_on(loaded, raw["subscription_revisions"], days).where(_LOADED_BY_THEN)
+    # Scattered by their ids, nearly all versions would become wide subtotals of their own.
+    # Rebalancing brings a customer's together first, and still splits a very large customer.
+    gathered = with_customer(versions).hint("rebalance", CUSTOMER)
     known = {
         "customers": raw["customers"],
-        "subscriptions": versions.where(_LOADED_BY_THEN),
+        "subscriptions": gathered,
         "complaints": for_each_day(raw["complaints"], days).where(_LOADED_BY_THEN),
     }
     features = snapshots(clean_customer_tables(known), days)

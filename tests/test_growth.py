@@ -1,6 +1,6 @@
 """What a task, the cache or a broadcast has to hold must not grow with the tables."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -9,7 +9,7 @@ from lapsewatch.defaults import TRAIN_DAY, VALIDATION_DAY
 from lapsewatch.models import explanations, learners, tuning
 from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.models.encoding import FeatureLayout
-from lapsewatch.operators import backfill, snapshots
+from lapsewatch.operators import backfill, revisions, snapshots
 from lapsewatch.operators.cleaning import CustomerTables, clean_customer_tables, clean_subscriptions
 from lapsewatch.sources import keyed_table
 from lapsewatch.sources.tables import read_tables
@@ -104,3 +104,23 @@ def test_a_longer_history_gets_more_tasks_and_no_aggregate_per_day(spark, monkey
         for churned, day in enumerate(days)
         for key in range(2)
     ]
+
+
+def test_versions_are_repeated_for_their_days_only_after_the_shuffle(spark):
+    current = [{"subscription_id": 1, "payment_status": "now"}] * 2
+    earlier = [(5, 1, datetime(2018, 1, 2), "first"), (6, 1, datetime(2018, 1, 2), "tied")]
+    earlier += [(7, 1, datetime(2018, 1, 3, 23), "second"), (8, 2, datetime(2018, 1, 2), "gone")]
+    names = ("revision_id", "subscription_id", "replaced_at", "payment_status")
+    replaced = [dict(zip(names, values, strict=True)) for values in earlier * 2]
+    versions = revisions.versions_on(
+        raw_table(spark, "subscriptions", *current),
+        raw_table(spark, "subscription_revisions", *replaced),
+        [date(2018, 1, day) for day in (1, 2, 3)],
+    )
+    assert "Generate" not in physical_plan(versions).split("Exchange", 1)[1]
+    assert rows(versions.selectExpr("day(as_of)", "payment_status")) == [
+        (1, "first"),
+        (1, "gone"),
+        (2, "second"),
+        (3, "now"),
+    ]
