@@ -124,3 +124,9 @@ def test_versions_are_repeated_for_their_days_only_after_the_shuffle(spark):
         (2, "second"),
         (3, "now"),
     ]
+
+
+def test_a_training_partition_holds_about_a_hundred_thousand_rows_at_most(spark):
+    arranged = learners.arrange(spark.range(600_000).toDF("customer_id"))
+    sizes = arranged.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+    assert max(size for _, size in rows(sizes)) < 105_000
