@@ -9,7 +9,7 @@ from lapsewatch.defaults import TRAIN_DAY, VALIDATION_DAY
 from lapsewatch.models import explanations, learners, tuning
 from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.models.encoding import FeatureLayout
-from lapsewatch.operators import backfill, revisions, snapshots
+from lapsewatch.operators import backfill, changes, revisions, snapshots
 from lapsewatch.operators.cleaning import CustomerTables, clean_customer_tables, clean_subscriptions
 from lapsewatch.sources import keyed_table
 from lapsewatch.sources.tables import read_tables
@@ -130,3 +130,15 @@ def test_a_training_partition_holds_about_a_hundred_thousand_rows_at_most(spark)
     arranged = learners.arrange(spark.range(600_000).toDF("customer_id"))
     sizes = arranged.selectExpr("spark_partition_id() AS part").groupBy("part").count()
     assert max(size for _, size in rows(sizes)) < 105_000
+
+
+def test_an_extract_is_divided_by_its_size_before_copies_are_dropped(spark, tmp_path, monkeypatch):
+    table, written = changes.CurrentSubscriptions(spark, str(tmp_path)), []
+    monkeypatch.setattr(changes, "EXTRACT_ROWS_PER_TASK", 2)
+    monkeypatch.setattr(table.table, "upsert", written.append)
+    terms = [{"subscription_id": key % 100} for key in range(200)]
+    table.initialize(raw_table(spark, "subscriptions", *terms))
+    (stored,) = written
+    assert "Aggregate" not in physical_plan(stored).split("Exchange", 1)[1]
+    assert stored.rdd.getNumPartitions() >= 100
+    assert rows(stored.select("subscription_id")) == [(key,) for key in range(100)]
