@@ -242,3 +242,12 @@ def test_one_csv_file_is_printed_by_many_tasks(spark, tmp_path, count):
     with pytest.raises(FileExistsError):
         csv_files.write_csv_file(spark.range(1), str(file))
     assert file.read_text(encoding="utf-8").splitlines() == lines
+
+
+def test_a_byte_order_mark_survives_at_the_start_of_a_record(spark, tmp_path):
+    schema, path = "note string, place int", f"{tmp_path}/table"
+    texts = ["\ufeff", *["\ufeffA"] * 30, "two\nlines"]
+    written = small_table(spark, [(text, place) for place, text in enumerate(texts)], schema)
+    csv_files.write_csv(written.coalesce(1), path)
+    with temporary_settings(spark, SMALL_SPLITS):
+        assert_same_rows(csv_files.read_csv(spark, path, schema), written)
