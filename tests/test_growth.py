@@ -45,6 +45,19 @@ def test_fits_run_side_by_side_only_as_far_as_their_caches_fit(spark, customers,
     assert concurrency.cache_capacity(spark) > 100 << 20
 
 
+def test_forests_remember_their_nodes_where_memory_allows_and_stay_the_same(customers, monkeypatch):
+    def search(capacity):
+        monkeypatch.setattr(tuning, "cache_capacity", lambda session: capacity)
+        forests = tuning.forest_grid([20], [1, 3])
+        trials = tuning.grid_search(customers, LAYOUT, forests, folds=2).trials
+        caching = [fit.getCacheNodeIds() for trial in trials for fit in trial.classifiers]
+        return caching, [rows(trial.scores) for trial in trials]
+
+    (tight, plain_scores), (roomy, scores) = search(200_000), search(300_000)
+    assert (tight, roomy) == ([False] * 4, [False, False, True, True])
+    assert scores == plain_scores
+
+
 @pytest.mark.parametrize("days", [[TRAIN_DAY], [TRAIN_DAY, VALIDATION_DAY]])
 def test_snapshots_never_broadcast_the_customers(spark, awkward_dir, days):
     tables = clean_customer_tables(read_tables(spark, awkward_dir, CustomerTables._fields))
