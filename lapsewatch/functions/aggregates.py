@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lapsewatch.defaults import UNKNOWN_CODE
+from lapsewatch.functions.parsing import MONEY
 from lapsewatch.functions.temporal import SECONDS_PER_DAY
 
 Measures = Mapping[str, Column | str]
@@ -43,9 +44,21 @@ def sum_if(condition: str, value: str) -> str:
     return sum_or_zero(f"CASE WHEN {condition} THEN {value} END")
 
 
+def money_total(money: str) -> str:
+    """The exact sum of a column of amounts, equal to Spark's ``sum`` in value and type.
+
+    Spark adds decimals of up to eight digits as longs, and wider ones as far slower objects. So
+    the whole millions and the rest are added up apart.
+    """
+    is_small = f"{money} > CAST(-1000000 AS {MONEY}) AND {money} < CAST(1000000 AS {MONEY})"
+    millions = f"CAST(sum(if({is_small}, 0, {money} DIV 1000000)) AS decimal(19,0))"
+    rest = f"sum(CAST(if({is_small}, {money}, {money} % 1000000) AS decimal(8,2)))"
+    return f"CAST({millions} * 1000000 + {rest} AS decimal(28,2))"
+
+
 def exact_mean(money: str) -> str:
-    """The mean of a decimal column as a double: summed exactly and divided once."""
-    return f"try_divide(double(sum({money})), count({money}))"
+    """The mean of a column of amounts as a double: summed exactly and divided once."""
+    return f"try_divide(double({money_total(money)}), count({money}))"
 
 
 def activity_span(start: str, end: str) -> str:

@@ -18,11 +18,12 @@ from pyspark.ml.classification import (
 )
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.concurrency import cache_capacity
 from lapsewatch.defaults import SPLITS
 from lapsewatch.models import learners
 from lapsewatch.models.encoding import FEATURES, FeatureLayout
 from lapsewatch.operators.cleaning import CustomerTables
-from lapsewatch.operators.snapshots import SPLIT, out_of_time_split
+from lapsewatch.operators.snapshots import SPLIT, gather_by_customer, out_of_time_split
 from lapsewatch.sources import storage
 
 _KINDS = {
@@ -94,7 +95,8 @@ class Experiment:
         self, tables: CustomerTables, days: Mapping[str, date] = SPLITS, bounded: bool = False
     ):
         folder = storage.new_folder(tables.customers.sparkSession, "splits")
-        self.splits = storage.store(out_of_time_split(tables, days, bounded), folder, SPLIT)
+        splits = out_of_time_split(gather_by_customer(tables), days, bounded)
+        self.splits = storage.store(splits, folder, SPLIT)
         self.train = self.splits.where(f"{SPLIT} = 'train'").drop(SPLIT)
         self.validation = self.splits.where(f"{SPLIT} = 'validation'").drop(SPLIT)
 
@@ -105,4 +107,7 @@ class Experiment:
 
     def fit(self, learner: ProbabilisticClassifier | None = None) -> ChurnModel:
         """Fit a learner, by default the standard forest, to the training rows."""
-        return ChurnModel.fit(self.train, self.layout, learner or learners.forest())
+        rows, slots = self.train.count(), len(self.layout.slots)
+        capacity = cache_capacity(self.train.sparkSession)
+        prepared = learners.with_node_cache(learner or learners.forest(), rows, slots, capacity)
+        return ChurnModel.fit(self.train, self.layout, prepared)

@@ -14,6 +14,7 @@ from lapsewatch.functions.aggregates import (
     event_rate,
     exact_mean,
     group_totals,
+    money_total,
     named,
     sum_if,
 )
@@ -39,11 +40,11 @@ SUBSCRIPTION_FEATURES = {
     **conditional_counts(paid_count=IS_PAID, unpaid_count=IS_UNPAID),
     "paid_share": conditional_share(IS_PAID, "subscription_id"),
     "meal_price_mean": exact_mean("meal_price"),
-    "product_discount_total": "sum(product_discount)",
-    "plan_discount_total": "sum(plan_discount)",
-    "discount_total": "sum(total_discount)",
-    "price_total": "sum(total_price)",
-    "credit_total": "sum(total_credit)",
+    "product_discount_total": money_total("product_discount"),
+    "plan_discount_total": money_total("plan_discount"),
+    "discount_total": money_total("total_discount"),
+    "price_total": money_total("total_price"),
+    "credit_total": money_total("total_credit"),
     "subscribed_days": "sum(duration_days)",
     "duration_mean": "avg(duration_days)",
     "meals_per_day_mean": "avg(meals_per_day)",

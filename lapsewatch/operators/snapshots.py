@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from lapsewatch.operators.profiles import COMPLAINT_FEATURES, DATE_FEATURES, SUB
 
 SPLIT = "split_name"
 
+FACTS_PER_TASK = 250_000
+
 # The columns of a snapshot that a model can use.
 CATEGORICAL_FEATURES = ("region", "street_id")
 FLAGS = ("inactive_12m", "inactive_6m", "inactive_now")
@@ -85,6 +88,21 @@ def snapshots(
     return fill_null_numeric(left.join(right, keys, "full").selectExpr(*columns))
 
 
+def gather_by_customer(tables: CustomerTables) -> CustomerTables:
+    """The same stored tables, with each customer's facts brought together for :func:`snapshots`.
+
+    Facts lie in order of time, so a task that reads part of a large table meets most customers
+    only once or twice, and holds and shuffles a wide subtotal per day for each. Shuffling the
+    narrow facts first costs less. Rebalancing still splits a very large customer.
+    """
+
+    def gather(facts: DataFrame) -> DataFrame:
+        tasks = ceil(facts.count() / FACTS_PER_TASK)
+        return facts.hint("rebalance", tasks, CUSTOMER) if tasks > 1 else facts
+
+    return CustomerTables(tables.customers, gather(tables.subscriptions), gather(tables.complaints))
+
+
 def snapshot(tables: CustomerTables, as_of: date, bounded: bool = False) -> DataFrame:
     """The :func:`snapshots` of a single day."""
     return snapshots(tables, [as_of], bounded=bounded).drop(AS_OF)

@@ -3,17 +3,19 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewatch import concurrency
 from lapsewatch.defaults import TRAIN_DAY, VALIDATION_DAY
 from lapsewatch.models import explanations, learners, tuning
-from lapsewatch.models.churn_model import ChurnModel
+from lapsewatch.models.churn_model import ChurnModel, Experiment
 from lapsewatch.models.encoding import FeatureLayout
-from lapsewatch.operators import backfill, changes, revisions, snapshots
+from lapsewatch.operators import backfill, changes, profiles, revisions, snapshots
 from lapsewatch.operators.cleaning import CustomerTables, clean_customer_tables, clean_subscriptions
-from lapsewatch.sources import keyed_table
+from lapsewatch.session import temporary_settings
+from lapsewatch.sources import keyed_table, storage
 from lapsewatch.sources.tables import read_tables
-from tests.support import physical_plan, raw_table, rows
+from tests.support import assert_same_rows, physical_plan, raw_table, rows
 
 LAYOUT = FeatureLayout(["idle", "spent"], {"region": [str(number) for number in range(8)]})
 
@@ -155,3 +157,48 @@ def test_an_extract_is_divided_by_its_size_before_copies_are_dropped(spark, tmp_
     assert "Aggregate" not in physical_plan(stored).split("Exchange", 1)[1]
     assert stored.rdd.getNumPartitions() >= 100
     assert rows(stored.select("subscription_id")) == [(key,) for key in range(100)]
+
+
+def test_many_facts_are_gathered_by_customer_before_they_become_subtotals(
+    spark, awkward_dir, scattered, monkeypatch
+):
+    def record(frame, *arguments):
+        plans.append(physical_plan(frame))
+        return store(frame, *arguments)
+
+    plans, store = [], storage.store
+    monkeypatch.setattr(storage, "store", record)
+    tables = clean_customer_tables(read_tables(spark, awkward_dir, CustomerTables._fields))
+    few = Experiment(tables)
+    monkeypatch.setattr(snapshots, "FACTS_PER_TASK", 50)
+    assert_same_rows(Experiment(tables).splits, few.splits)
+    assert [plan.count("REBALANCE_PARTITIONS_BY_COL") for plan in plans] == [0, 2]
+
+
+def test_gathering_still_splits_a_very_large_customer(spark):
+    facts = spark.range(0, 400_000, 1, 8).selectExpr("id", "id % 2 * id AS customer_id")
+    gathered = snapshots.gather_by_customer(CustomerTables(facts, facts, facts)).subscriptions
+    placed = gathered.selectExpr("*", "spark_partition_id() AS task")
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        found = placed.toPandas()
+    assert len(found) == 400_000
+    assert found[found.customer_id == 0].task.value_counts().max() <= 50_000
+
+
+def test_amounts_of_any_size_are_added_exactly_without_wide_decimals(spark):
+    largest = "9999999999999999.99"
+    amounts = [[largest] * 20, [f"-{largest}", "0.01"], ["999999.99", "1e6", "-1000000.01", None]]
+    amounts += [["-999999.99", "-1e6", "999999", "-0.05"], ["0.1", "0.2"], [None, "NA"]]
+    terms = [
+        {"customer_id": key, "total_price": amount, "meal_price": amount}
+        for key, own in enumerate(amounts)
+        for amount in own
+    ]
+    cleaned = clean_subscriptions(raw_table(spark, "subscriptions", *terms))
+    profile = profiles.subscription_profile(cleaned, "price_total", "meal_price_mean")
+    plain = cleaned.groupBy("customer_id").agg(
+        F.expr("sum(total_price) AS price_total"),
+        F.expr("try_divide(double(sum(meal_price)), count(meal_price)) AS meal_price_mean"),
+    )
+    assert "sum(total_price" not in physical_plan(profile)
+    assert (profile.dtypes, rows(profile)) == (plain.dtypes, rows(plain))
