@@ -31,11 +31,12 @@ def whole_number(text: Column, data_type: str = "int") -> Column:
 
 def amount(text: Column, data_type: str = MONEY) -> Column:
     """A number with an optional decimal point and exponent; halves round away from zero."""
-    # Nearly all values pass the first pattern, which takes half the time; the cast checks the rest.
+    # Text of only digits, points and minus signs needs no pattern; the cast checks their order.
     # Rescaling a number like 1e-999999999 would stall a task, so a double sorts out the extremes.
     size = F.abs(text.try_cast("double"))
-    tame = F.when(size == 0, "0").when(size < float("inf"), text.cast("string"))
-    readable = F.when(matches(text, r"[-.0-9]++"), text.cast("string"))
+    written = text.cast("string")
+    tame = F.when(size == 0, "0").when(size < float("inf"), written)
+    readable = F.when((written != "") & (F.ltrim(written, F.lit(".0123456789-")) == ""), written)
     return readable.when(matches(text, DECIMAL_NUMBER, padded=True), tame).try_cast(data_type)
 
 

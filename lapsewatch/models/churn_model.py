@@ -1,6 +1,6 @@
 """A fitted classifier together with the feature selection and encoding that it was fitted on."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -16,11 +16,12 @@ from pyspark.ml.classification import (
     ProbabilisticClassifier,
     RandomForestClassificationModel,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import cache_capacity
-from lapsewatch.defaults import SPLITS
-from lapsewatch.models import learners
+from lapsewatch.defaults import PROBABILITY, SPLITS
+from lapsewatch.models import learners, tree_paths
 from lapsewatch.models.encoding import FEATURES, FeatureLayout
 from lapsewatch.operators.cleaning import CustomerTables
 from lapsewatch.operators.snapshots import SPLIT, gather_by_customer, out_of_time_split
@@ -75,14 +76,24 @@ class ChurnModel:
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add the ``probability`` of churn and the 0/1 ``prediction``."""
-        scored = learners.predict(self.classifier, self.layout.encode(frame)).drop(FEATURES)
-        return learners.decide(scored)
+        vectors = self.layout.encode(frame)
+        if self._batch_scorer:
+            scored = vectors.withColumn(PROBABILITY, self._batch_scorer(F.col(FEATURES)))
+        else:
+            scored = learners.predict(self.classifier, vectors)
+        return learners.decide(scored.drop(FEATURES))
 
     def importances(self, spark: SparkSession, top: int | None = None) -> DataFrame:
         """A tree model's slots by falling share of its impurity decrease: all, or the ``top``."""
         names = [slot.name for slot in self.layout.slots]
         return learners.rank_importances(spark, self.classifier, names, top)
 
+    @cached_property
+    def _batch_scorer(self) -> Callable[[Column], Column] | None:
+        if not isinstance(self.classifier, RandomForestClassificationModel):
+            return None
+        return tree_paths.batch_scorer(SparkSession.active(), self.classifier)
+
 
 class Experiment:
     """A ``train`` snapshot and, if asked for, a later ``validation`` one, computed once.

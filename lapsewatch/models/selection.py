@@ -1,19 +1,21 @@
 """Drop features that say the same as an earlier one."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapsewatch.sources.tables import small_table
 
 CORRELATION_THRESHOLD = 0.3
 
+# As in Spark ML, a column with no more variance than this counts as constant.
+_CONSTANT_VARIANCE = 1e-12
+
 SCREENING_SCHEMA = "feature string, feature_no int, kept boolean, dropped_by string, r double"
 
 
@@ -37,9 +39,13 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> np.ndarray:
     first_rows = values.head(2)
     if len(first_rows) < 2:
         return np.full((len(columns), len(columns)), np.nan)
-    shifted = ", ".join(f"`{name}` - ({first_rows[0][name]!r}D)" for name in columns)
-    vectors = values.select(array_to_vector(F.expr(f"array({shifted})")).alias("vector"))
-    return Correlation.corr(vectors, "vector").first()[0].toArray().clip(-1, 1)
+    shifted = [f"`{name}` - ({first_rows[0][name]!r}D) AS `{name}`" for name in columns]
+    covariances = _covariances(values.selectExpr(*shifted))
+    variances = covariances.diagonal()
+    deviations = np.where(variances > _CONSTANT_VARIANCE, np.sqrt(variances), np.nan)
+    matrix = covariances / np.outer(deviations, deviations)
+    np.fill_diagonal(matrix, 1)
+    return matrix.clip(-1, 1)
 
 
 def correlation_pairs(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,3 +85,34 @@ def screen_features(
 def prune(frame: DataFrame, screenings: Sequence[Screening]) -> DataFrame:
     """The table without its dropped features. Keys, categories and the label stay."""
     return frame.drop(*[screening.feature for screening in screenings if not screening.kept])
+
+
+def _covariances(values: DataFrame) -> np.ndarray:
+    """The sample covariances of columns of doubles, in one pass.
+
+    Each batch is reduced to its count, its means and the products of its deviations from them.
+    Merging those never subtracts one large sum from another.
+    """
+    width = len(values.columns)
+    nothing = (0, np.zeros(width), np.zeros(width * width))
+
+    # Local functions, so that executors do not need this package.
+    def moments(batch: pa.RecordBatch) -> tuple:
+        table = np.array([column.to_numpy() for column in batch.columns])
+        means = table.mean(axis=1)
+        table -= means[:, None]
+        return len(batch), means, (table @ table.T).ravel()
+
+    def merge(left: tuple, right: tuple) -> tuple:
+        (count, means, products), (added, added_means, added_products) = left, right
+        gap, share = np.subtract(added_means, means), added / max(count + added, 1)
+        between = np.outer(gap, gap).ravel() * (count * share)
+        return count + added, gap * share + means, between + products + added_products
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, means, products = reduce(merge, map(moments, filter(len, batches)), nothing)
+        yield pa.record_batch({"rows": [count], "means": [means], "products": [products]})
+
+    parts = values.mapInArrow(summarize, "rows long, means array<double>, products array<double>")
+    count, _, products = parts.rdd.treeAggregate(nothing, merge, merge)
+    return products.reshape(width, width) / (count - 1)

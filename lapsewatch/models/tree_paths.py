@@ -6,6 +6,7 @@ its root plus the steps taken, so adding up steps by feature explains a score.
 
 from collections import ChainMap
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from lapsewatch.models.encoding import FEATURES
 from lapsewatch.sources import storage
 
+# A batch meets every node of a forest, and a single row only those on its paths. So batches are
+# for forests of up to this many nodes, such as 500 trees of depth 3.
+_BATCH_NODES = 7_500
+
 
 class Step(NamedTuple):
     """The way into a node at some ``depth``: a slot's value lies ``above`` a threshold, or not.
@@ -72,6 +77,31 @@ def add_path_totals(
     return used.withColumn(name, path_totals(vector_to_array("_used"))).drop("_used")
 
 
+def batch_scorer(
+    spark: SparkSession, forest: RandomForestClassificationModel
+) -> Callable[[Column], Column] | None:
+    """A function from a column of vectors to exactly the probabilities that the forest predicts.
+
+    Each split is tested on a whole batch of rows at once. There is no such function for a very
+    large forest, or for one that splits on anything but numbers and dummies.
+    """
+    if forest.totalNumNodes > _BATCH_NODES:
+        return None
+    trees = _read_trees(spark, forest)
+    if any(node.split.numCategories > 2 for tree in trees for node in tree.values()):
+        return None
+    by_slot, voters, _ = _batch_walk(trees, forest.numFeatures)
+
+    @F.arrow_udf("double")
+    def churn_probability(batch: pa.Array) -> pa.Array:
+        values, totals = by_slot(batch), np.zeros((len(batch), 2))
+        for vote in voters:
+            totals += vote(values)
+        return pa.array(totals[:, 1] / (totals[:, 0] + totals[:, 1]))
+
+    return lambda vectors: churn_probability(F.unwrap_udt(vectors))
+
+
 def swapped_scores(
     spark: SparkSession,
     forest: RandomForestClassificationModel,
@@ -84,18 +114,41 @@ def swapped_scores(
     A tree is walked once, and again only for the swaps that touch a slot it tests. Votes are added
     up in the forest's own order, so each probability equals the one that it would predict.
     """
-    trees = _read_trees(spark, forest)
+    by_slot, voters, tested = _batch_walk(_read_trees(spark, forest), forest.numFeatures)
+    touched = [[slots.intersection(swap) for swap in swaps] for slots in tested]
+
+    @F.arrow_udf("array<double>")
+    def scores(own_batch: pa.Array, donor_batch: pa.Array) -> pa.Array:
+        kept, given, width = by_slot(own_batch), by_slot(donor_batch), len(touched[0])
+        totals = np.zeros((width, len(own_batch), 2))
+        for vote, changes in zip(voters, touched, strict=True):
+            unchanged = vote(kept)
+            for total, slots in zip(totals, changes, strict=True):
+                mixed = ChainMap({slot: given[slot] for slot in slots}, kept)
+                total += vote(mixed) if slots else unchanged
+        churn = totals[..., 1] / (totals[..., 0] + totals[..., 1])
+        offsets = np.arange(len(own_batch) + 1, dtype=np.int32) * width
+        return pa.ListArray.from_arrays(offsets, churn.T.ravel())
+
+    return scores(F.unwrap_udt(own), F.unwrap_udt(donor))
+
+
+def _batch_walk(
+    trees: Sequence[Mapping[int, Row]], slot_count: int
+) -> tuple[Callable, list[Callable], list[set[int]]]:
+    """A reader of a batch's values by slot; per tree, their votes and the slots that it tests."""
     tests = [
         {key: (*_test(node), node.leftChild, node.rightChild) for key, node in _inner_nodes(tree)}
         for tree in trees
     ]
     votes = [np.array([_votes(tree[key]) for key in range(len(tree))]) for tree in trees]
     tested = [{slot for slot, *_ in tree.values()} for tree in tests]
-    touched = [[slots.intersection(swap) for swap in swaps] for slots in tested]
     used = sorted(set().union(*tested))
     # The slots that no tree tests share one spare place.
-    places = np.full(forest.numFeatures, len(used))
+    places = np.full(slot_count, len(used))
     places[used] = range(len(used))
+    # Nodes are numbered depth first, so a right leaf's id less a left one's is never negative.
+    node_id = np.min_scalar_type(max(map(len, trees))).type
 
     # Plain values in local functions, so that executors do not need this package.
     def by_slot(vectors: pa.StructArray) -> dict[int, np.ndarray]:
@@ -111,26 +164,17 @@ def swapped_scores(
 
     def leaves(tree: dict, values: Mapping[int, np.ndarray], node: int = 0) -> np.ndarray:
         if node not in tree:
-            return np.int32(node)
+            return node_id(node)
         slot, threshold, left_is_above, left, right = tree[node]
-        goes_right = (values[slot] <= threshold) == left_is_above
+        at_most = values[slot] <= threshold
+        goes_right = (at_most if left_is_above else ~at_most).view(np.uint8)
         on_the_left = leaves(tree, values, left)
         return on_the_left + goes_right * (leaves(tree, values, right) - on_the_left)
 
-    @F.arrow_udf("array<double>")
-    def scores(own_batch: pa.Array, donor_batch: pa.Array) -> pa.Array:
-        kept, given, width = by_slot(own_batch), by_slot(donor_batch), len(touched[0])
-        totals = np.zeros((width, len(own_batch), 2))
-        for tree, shares, changes in zip(tests, votes, touched, strict=True):
-            unchanged = shares.take(leaves(tree, kept), axis=0)
-            for total, slots in zip(totals, changes, strict=True):
-                mixed = ChainMap({slot: given[slot] for slot in slots}, kept)
-                total += shares.take(leaves(tree, mixed), axis=0) if slots else unchanged
-        churn = totals[..., 1] / (totals[..., 0] + totals[..., 1])
-        offsets = np.arange(len(own_batch) + 1, dtype=np.int32) * width
-        return pa.ListArray.from_arrays(offsets, churn.T.ravel())
+    def vote(tree: dict, shares: np.ndarray, values: Mapping[int, np.ndarray]) -> np.ndarray:
+        return shares.take(leaves(tree, values), axis=0)
 
-    return scores(F.unwrap_udt(own), F.unwrap_udt(donor))
+    return by_slot, [partial(vote, *tree) for tree in zip(tests, votes, strict=True)], tested
 
 
 def _read_trees(

@@ -48,9 +48,12 @@ def per_day_and_customer(dated: DataFrame, days: Sequence[date], measures: Measu
     """Aggregate the rows of :func:`for_each_day`.
 
     A single day is kept out of the shuffle key, so that joins on the customer reuse the shuffle.
+    Otherwise the customer leads the key: a join sorts by it, and must fetch and compare the rows
+    themselves wherever its first column ties.
     """
     if len(set(days)) > 1:
-        return dated.groupBy(AS_OF, CUSTOMER).agg(*named(measures))
+        totals = dated.groupBy(CUSTOMER, AS_OF).agg(*named(measures))
+        return totals.select(AS_OF, CUSTOMER, *[f"`{name}`" for name in measures])
     return dated.groupBy(CUSTOMER).agg(*named(measures)).select(F.lit(days[0]).alias(AS_OF), "*")
 
 

@@ -1,13 +1,15 @@
 """What a task, the cache or a broadcast has to hold must not grow with the tables."""
 
+import re
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch import concurrency
 from lapsewatch.defaults import TRAIN_DAY, VALIDATION_DAY
-from lapsewatch.models import explanations, learners, tuning
+from lapsewatch.models import explanations, learners, selection, tree_paths, tuning
 from lapsewatch.models.churn_model import ChurnModel, Experiment
 from lapsewatch.models.encoding import FeatureLayout
 from lapsewatch.operators import backfill, changes, profiles, revisions, snapshots
@@ -202,3 +204,51 @@ def test_amounts_of_any_size_are_added_exactly_without_wide_decimals(spark):
     )
     assert "sum(total_price" not in physical_plan(profile)
     assert (profile.dtypes, rows(profile)) == (plain.dtypes, rows(plain))
+
+
+@pytest.mark.parametrize(("trees", "depth"), [(40, 3), (3, 0), (2, 15)])
+def test_a_forest_scores_whole_batches_exactly_as_it_scores_rows(spark, customers, trees, depth):
+    noisy = customers.withColumn("churned", F.expr("pmod(hash(customer_id), 2)"))
+    noisy = noisy.withColumn("spent", F.expr("if(idle = 0, 0, customer_id / 7)"))
+    model = ChurnModel.fit(noisy, LAYOUT, learners.forest(trees, depth))
+    by_row = learners.decide(learners.predict(model.classifier, LAYOUT.encode(noisy)))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "32"}):
+        scored = model.score(noisy)
+        assert physical_plan(scored).count("ArrowEvalPython") == 1
+        assert scored.dtypes == by_row.drop("features").dtypes
+        assert rows(scored) == rows(by_row.drop("features"))
+
+
+def test_other_forests_are_still_scored_row_by_row(customers, monkeypatch):
+    codes = customers.withColumn("idle", F.expr("double(idle % 7)"))
+    nominal = codes.withMetadata("idle", {"ml_attr": {"type": "nominal", "num_vals": 7}})
+    by_category = ChurnModel.fit(nominal, LAYOUT, learners.forest(10)).score(nominal)
+    monkeypatch.setattr(tree_paths, "_BATCH_NODES", 10)
+    large = ChurnModel.fit(customers, LAYOUT, learners.forest(10)).score(customers)
+    for scored in (by_category, large):
+        assert "Python" not in physical_plan(scored)
+        assert scored.where("probability BETWEEN 0 AND 1").count() == 600
+
+
+def test_correlations_take_one_pass_and_stay_precise_beside_an_outlier(spark):
+    visits = spark.sparkContext.accumulator(0)
+
+    def visit(batches):
+        for batch in batches:
+            visits.add(len(batch))
+            yield batch
+
+    # The first row is the outlier, and the last partitions are empty.
+    numbers = spark.range(0, 4_000, 1, 8).where("id < 3000")
+    table = numbers.selectExpr("id", "if(id = 0, 1e9, id % 7) AS odd", "1e12 + id % 900 AS far")
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        found = selection.correlation_matrix(table.mapInArrow(visit, table.schema), table.columns)
+    assert 3_000 <= visits.value < 6_000
+    assert found == pytest.approx(np.corrcoef(table.toPandas().T), abs=1e-12)
+
+
+def test_snapshots_of_several_days_are_sorted_by_customer_first(spark, awkward_dir):
+    tables = clean_customer_tables(read_tables(spark, awkward_dir, CustomerTables._fields))
+    both = snapshots.snapshots(tables, [TRAIN_DAY, VALIDATION_DAY])
+    assert set(re.findall(r"Sort \[(\w+)", physical_plan(both))) == {"customer_id"}
+    assert both.columns[:2] == ["as_of", "customer_id"]
